@@ -1,0 +1,70 @@
+"""The holiday calendar and the features that come from it.
+
+The tables here have at most one row per calendar day, however large the panel, so they are broadcast.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfcast.functions.dates import US_FEDERAL_HOLIDAYS, HolidayRule, holidays_of
+
+
+def date_span(rows: DataFrame) -> DataFrame:
+    """One row with the ``first_date`` and ``last_date`` of ``rows``, computed now so that reuse is free."""
+    first, last = rows.agg(F.unix_date(F.min("date")), F.unix_date(F.max("date"))).first()
+    return rows.sparkSession.range(0, 1, numPartitions=1).select(
+        F.date_from_unix_date(F.lit(first)).alias("first_date"),
+        F.date_from_unix_date(F.lit(last)).alias("last_date"),
+    )
+
+
+def observed_holidays(span: DataFrame, rules: Sequence[HolidayRule] = US_FEDERAL_HOLIDAYS) -> DataFrame:
+    """``date, holiday`` for each holiday observed within a :func:`date_span`."""
+    within = F.col("date").between(F.col("first_date"), F.col("last_date"))
+    return _holidays_around(span, rules).filter(within).select("date", "holiday")
+
+
+def with_holiday_features(
+    rows: DataFrame, span: DataFrame, rules: Sequence[HolidayRule] = US_FEDERAL_HOLIDAYS
+) -> DataFrame:
+    """Add ``is_holiday`` and ``days_to_holiday``, the signed distance to the first holiday within ``span``.
+
+    The distance falls by one every day, so to a model it is a linear trend. It is null if the span has no
+    holiday. For the distance to the coming holiday, use :func:`with_next_holiday`.
+    """
+    days = _days_with_holidays(span, rules)
+    within = F.filter("holidays", lambda day: day.between(F.col("first_date"), F.col("last_date")))
+    features = days.select(
+        "date", "is_holiday", F.datediff(F.array_min(within), "date").alias("days_to_holiday")
+    )
+    return rows.join(F.broadcast(features), "date", "left")
+
+
+def with_next_holiday(
+    rows: DataFrame, span: DataFrame, rules: Sequence[HolidayRule] = US_FEDERAL_HOLIDAYS
+) -> DataFrame:
+    """Add ``is_holiday``, ``next_holiday`` and ``days_to_next_holiday``, looking beyond the end of ``span``."""
+    upcoming = F.array_min(F.filter("holidays", lambda day: day >= F.col("date")))
+    features = _days_with_holidays(span, rules).select("date", "is_holiday", upcoming.alias("next_holiday"))
+    features = features.withColumn("days_to_next_holiday", F.datediff("next_holiday", "date"))
+    return rows.join(F.broadcast(features), "date", "left")
+
+
+def _holidays_around(span: DataFrame, rules: Sequence[HolidayRule]) -> DataFrame:
+    """The holidays of the span's years and of the next, whose New Year may be observed on 31 December."""
+    years = span.withColumn("year", F.explode(F.sequence(F.year("first_date"), F.year("last_date") + 1)))
+    return years.select("first_date", "last_date", F.inline(holidays_of("year", rules)))
+
+
+def _days_with_holidays(span: DataFrame, rules: Sequence[HolidayRule]) -> DataFrame:
+    """Every day of the span, with ``is_holiday`` and the array of all ``holidays`` around the span."""
+    calendar = _holidays_around(span, rules).groupBy("first_date", "last_date")
+    return (
+        calendar.agg(F.collect_list("date").alias("holidays"))
+        .withColumn("date", F.explode(F.sequence("first_date", "last_date")))
+        .withColumn("is_holiday", F.array_contains("holidays", F.col("date")).cast("int"))
+    )
