@@ -1,7 +1,15 @@
 """Demand forecasting for large panels of daily store and item sales, on PySpark."""
 
-from shelfcast.errors import DataQualityError, SchemaError
-from shelfcast.settings import DEEP, LIGHT, PAST_ONLY, BacktestSettings, BoosterSettings, FeatureSettings
+from shelfcast.errors import DataQualityError, NoTrainingData, SchemaError
+from shelfcast.settings import (
+    DEEP,
+    LIGHT,
+    PAST_ONLY,
+    BacktestSettings,
+    BoosterSettings,
+    FeatureSettings,
+    IdLimits,
+)
 
 __all__ = [
     "DEEP",
@@ -11,5 +19,7 @@ __all__ = [
     "BoosterSettings",
     "DataQualityError",
     "FeatureSettings",
+    "IdLimits",
+    "NoTrainingData",
     "SchemaError",
 ]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.series import SERIES, SERIES_DAY, by_date
-from shelfcast.operators.history import sales_between, with_running_sales
+from shelfcast.operators.history import row_no, sales_between
 
 # Below this variance around its trend, a series is taken to have no variation to explain.
 MIN_VARIANCE = 1e-9
@@ -58,7 +58,7 @@ def seasonal_strength(panel: DataFrame, periods: Sequence[int] = (7, 365)) -> Da
 
 def _numbered(panel: DataFrame) -> DataFrame:
     whole_series = by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return with_running_sales(panel).withColumn("n_rows", F.count("*").over(whole_series))
+    return panel.withColumns({"row_no": row_no(), "n_rows": F.count("*").over(whole_series)})
 
 
 def _trend(period: int) -> Column:
@@ -69,4 +69,4 @@ def _trend(period: int) -> Column:
     total = sales_between(-half, half)
     if period % 2 == 0:
         total = (total + sales_between(1 - half, half - 1)) / 2
-    return F.when(F.col("row_no") > half, total / period)
+    return F.when(F.expr(f"row_no BETWEEN {half + 1} AND n_rows - {half}"), total / period)

@@ -8,13 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import calendar_features
-from shelfcast.operators.history import (
-    after_warmup,
-    first_rows,
-    since_with_lead_in,
-    with_history_features,
-    with_lags,
-)
+from shelfcast.operators.history import after_warmup, around_cutoff, first_rows, with_history_features, with_lags
 from shelfcast.operators.holidays import date_span, with_holiday_features, with_next_holiday
 from shelfcast.settings import NAIVE_LAGS, STANDARD, FeatureSettings
 
@@ -59,7 +53,7 @@ def baseline_rows(panel: DataFrame, settings: FeatureSettings = STANDARD) -> Dat
 def split_at_cutoff(rows: DataFrame, settings: FeatureSettings = STANDARD) -> Split:
     """The rows before the cutoff, and each series' first ``horizon`` rows from the cutoff on."""
     is_train = F.col("date") < settings.cutoff
-    return Split(rows.filter(is_train), first_rows(rows.filter(~is_train), settings.horizon))
+    return Split(rows.filter(is_train), first_rows(rows.filter(~is_train), settings.test_rows))
 
 
 def train_features(panel: DataFrame, span: DataFrame, settings: FeatureSettings = STANDARD) -> DataFrame:
@@ -69,8 +63,7 @@ def train_features(panel: DataFrame, span: DataFrame, settings: FeatureSettings
 
 def holdout_features(panel: DataFrame, span: DataFrame, settings: FeatureSettings = STANDARD) -> DataFrame:
     """The complete feature rows of the test period, derived from just the rows that they look back to."""
-    recent = since_with_lead_in(panel, settings.cutoff, settings.warmup_rows)
-    return split_at_cutoff(complete_features(recent, span, settings), settings).test
+    return split_at_cutoff(complete_features(around_cutoff(panel, settings), span, settings), settings).test
 
 
 def split_features(panel: DataFrame, settings: FeatureSettings = STANDARD) -> Split:

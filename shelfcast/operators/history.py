@@ -6,7 +6,6 @@ All windows count rows, not days, and share one shuffle and one sort by series a
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,38 +19,35 @@ def with_lags(panel: DataFrame, lags: Sequence[int] = STANDARD.lags) -> DataFram
     return panel.withColumns({f"lag_{k}": F.lag("sales", k).over(by_date()).cast("double") for k in lags})
 
 
-def with_running_sales(panel: DataFrame) -> DataFrame:
-    """Add ``row_no``, the row's place in its series from 1, and ``running_sales``, the total up to it."""
-    so_far = by_date().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return panel.withColumns(
-        {"row_no": F.row_number().over(by_date()), "running_sales": F.sum("sales").over(so_far)}
-    )
+def row_no() -> Column:
+    """The row's place in its series, from 1."""
+    return F.row_number().over(by_date())
 
 
 def sales_between(first: int, last: int) -> Column:
     """Total sales of the rows from ``first`` to ``last`` places after this one; negative places lie before it.
 
-    Spark adds up a sliding frame anew for every row. The difference of two values of ``running_sales`` costs
-    the same for any length and is exact. A frame is cut at the start of the series and null beyond its end.
+    Spark adds up a sliding frame anew for every row. The difference of two running totals costs the same for
+    any length, and is exact for whole numbers. The frame is cut at both ends of the series.
     """
-    until_end = F.col("running_sales") if last == 0 else F.lag("running_sales", -last).over(by_date())
-    return until_end - F.lag("running_sales", 1 - first, 0).over(by_date())
+
+    def running_total(until: int) -> Column:
+        return F.sum("sales").over(by_date().rowsBetween(Window.unboundedPreceding, until))
+
+    return running_total(last) - F.zeroifnull(running_total(first - 1))
 
 
 def with_rolling(panel: DataFrame, settings: FeatureSettings = STANDARD) -> DataFrame:
     """Add rolling means and sample standard deviations of sales, each null until its window is full."""
     last = 0 if settings.include_current else -1
-
-    def when_full(n: int, statistic: Column) -> Column:
-        return F.when(F.col("row_no") + last >= n, statistic)
-
-    means = [when_full(n, sales_between(last - n + 1, last) / n) for n in settings.rolling_means]
+    available = row_no() + last
+    means = [F.when(available >= n, sales_between(last - n + 1, last) / n) for n in settings.rolling_means]
+    # A running total of squares would overflow or lose digits, so these short windows do slide.
     deviations = [
-        when_full(n, F.stddev_samp("sales").over(by_date().rowsBetween(last - n + 1, last)))
+        F.when(available >= n, F.stddev_samp("sales").over(by_date().rowsBetween(last - n + 1, last)))
         for n in settings.rolling_stds
     ]
-    statistics = dict(zip(settings.rolling_columns, means + deviations, strict=True))
-    return with_running_sales(panel).withColumns(statistics).drop("row_no", "running_sales")
+    return panel.withColumns(dict(zip(settings.rolling_columns, means + deviations, strict=True)))
 
 
 def with_history_features(panel: DataFrame, settings: FeatureSettings = STANDARD) -> DataFrame:
@@ -75,19 +71,21 @@ def features_of_latest(settings: FeatureSettings = STANDARD) -> list[Column]:
 
 def after_warmup(panel: DataFrame, n_rows: int = STANDARD.warmup_rows) -> DataFrame:
     """Keep the rows that have at least ``n_rows`` earlier rows in their series."""
-    numbered = panel.withColumn("row_no", F.row_number().over(by_date()))
-    return numbered.filter(F.col("row_no") > n_rows).drop("row_no")
-
-
-def since_with_lead_in(panel: DataFrame, start: date, n_rows: int) -> DataFrame:
-    """Keep the rows from ``start`` on, and the ``n_rows`` before them that their features look back to."""
-    reach = F.coalesce(F.lead("date", n_rows).over(by_date()), F.lit(start))
-    return panel.withColumn("reach", reach).filter(F.col("reach") >= start).drop("reach")
+    return panel.withColumn("row_no", row_no()).filter(f"row_no > {n_rows}").drop("row_no")
 
 
 def first_rows(panel: DataFrame, n_rows: int | None) -> DataFrame:
-    """Keep each series' first ``n_rows`` by date; ``None`` or a count below 1 keeps them all."""
-    if n_rows is None or n_rows < 1:
+    """Keep each series' first ``n_rows`` by date, or all of them for ``None``."""
+    if n_rows is None:
         return panel
-    numbered = panel.withColumn("row_no", F.row_number().over(by_date()))
-    return numbered.filter(F.col("row_no") <= n_rows).drop("row_no")
+    return panel.withColumn("row_no", row_no()).filter(f"row_no <= {n_rows}").drop("row_no")
+
+
+def around_cutoff(panel: DataFrame, settings: FeatureSettings = STANDARD) -> DataFrame:
+    """Keep the rows that can become test rows, and the earlier ones that their features look back to."""
+    warmup, limit = settings.warmup_rows, settings.test_rows
+    needed = F.lead("date", warmup).over(by_date()) >= settings.cutoff
+    if limit is not None:
+        needed &= (F.lag("date", limit).over(by_date()) < settings.cutoff) | (row_no() <= warmup + limit)
+    # Near the end of a series there is no row that far ahead, and the condition is null.
+    return panel.withColumn("needed", needed).filter("needed IS NOT FALSE").drop("needed")

@@ -88,6 +88,8 @@ def _best_matches(members: DataFrame, candidates: DataFrame, settings: SearchSet
         }
         return pa.table(names | pair_values(n_shared[a, b], corr[a, b]))
 
-    own, others = (side.select("block", "series_id", "days", "sales").groupBy("block") for side in (members, candidates))
+    # Both sides come from one table; naming their columns anew lets Spark tell them apart.
+    columns = ["block", "series_id", "days", "sales"]
+    own, others = (side.select(columns).toDF(*columns).groupBy("block") for side in (members, candidates))
     schema = "series_id string, position int, neighbour_id string, n_shared bigint, corr double"
     return own.cogroup(others).applyInArrow(compare, schema)

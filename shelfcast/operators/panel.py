@@ -26,6 +26,11 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
     return rows.groupBy(*keys).agg(*latest).select(*rows.columns)
 
 
+def arrival_column(sales: DataFrame) -> str:
+    """What settles a repeated day: ``row_id`` in a raw history. A prepared panel has none, so the highest wins."""
+    return "row_id" if "row_id" in sales.columns else "sales"
+
+
 def latest_reports(reports: DataFrame, arrival: str) -> DataFrame:
     """The valid report that arrived last for each series and day, with its ``arrival`` id.
 
@@ -37,7 +42,7 @@ def latest_reports(reports: DataFrame, arrival: str) -> DataFrame:
 
 def to_panel(reports: DataFrame, arrival: str = "row_id") -> DataFrame:
     """The panel of a raw sales history, in which a later report replaces an earlier one."""
-    return latest_reports(reports, arrival).drop(arrival)
+    return latest_reports(reports.withColumn("arrival", F.col(arrival)), "arrival").drop("arrival")
 
 
 def cluster_by_series(panel: DataFrame) -> DataFrame:

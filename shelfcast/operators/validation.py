@@ -11,7 +11,7 @@ from pyspark.sql.types import DataType, DateType, LongType, NumericType, StringT
 from shelfcast.errors import DataQualityError, SchemaError
 from shelfcast.functions.metrics import is_finite
 from shelfcast.functions.text import to_day, to_whole_number
-from shelfcast.settings import IdLimits
+from shelfcast.settings import ANY_ID, IdLimits
 from shelfcast.sources.tables import SALES_SCHEMA
 
 # A rule is a named condition. A row breaks it where the condition is false; null breaks nothing.
@@ -23,11 +23,11 @@ def not_null_rules(*columns: str) -> dict[str, Column]:
     return {f"{name}_not_null": F.isnotnull(name) for name in columns}
 
 
-def sales_rules(limits: IdLimits | None = None) -> Rules:
-    """The null and range rules of a sales report. Without ``limits``, ids have no upper bound."""
+def sales_rules(limits: IdLimits = ANY_ID) -> Rules:
+    """The null and range rules of a sales report."""
     return not_null_rules("date", "store", "item", "sales") | {
-        "store_range": F.expr(f"store BETWEEN 1 AND {limits.max_store}" if limits else "store >= 1"),
-        "item_range": F.expr(f"item BETWEEN 1 AND {limits.max_item}" if limits else "item >= 1"),
+        "store_range": F.expr(f"store BETWEEN 1 AND {limits.max_store}"),
+        "item_range": F.expr(f"item BETWEEN 1 AND {limits.max_item}"),
         "sales_range": F.expr("sales >= 0"),
     }
 
@@ -78,7 +78,7 @@ def enforce_schema(rows: DataFrame, schema: str) -> DataFrame:
     return rows.select([_converted(f.name, found[f.name].dataType, f.dataType).alias(f.name) for f in declared])
 
 
-def validate_sales(rows: DataFrame, limits: IdLimits | None = None, schema: str = SALES_SCHEMA) -> DataFrame:
+def validate_sales(rows: DataFrame, limits: IdLimits = ANY_ID, schema: str = SALES_SCHEMA) -> DataFrame:
     """Return a sales table with its declared types, or raise if a column, type or value is wrong."""
     typed = enforce_schema(rows, schema)
     require_no_failures(rule_failures(typed, {**not_null_rules(*typed.columns), **sales_rules(limits)}))

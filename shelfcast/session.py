@@ -13,30 +13,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+# What the jobs are tuned for. They give the same results under any other values.
+TUNING = {
+    "spark.sql.adaptive.enabled": "true",
+    # Split the join partitions of a dominant key even where that costs another shuffle.
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Delivered files are small and sales tables compress well, so by default tasks get too few or too many rows.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Folds and micro-batches repeat the same plans; these two let them reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording a call site for every column operation makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def session_builder(app_name: str = "shelfcast") -> SparkSession.Builder:
-    """Return a builder with the settings the jobs are tuned for; master and memory are left to the caller."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    )
+    """A session builder with :data:`TUNING` applied. Master, memory and partitions are left to the caller."""
+    return SparkSession.builder.appName(app_name).config(map=TUNING)
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for a block, except those that the session's owner has set."""
-    added = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in added:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in added:
-            spark.conf.unset(name)
+def derived_session(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
+    """A session with the settings of ``spark``, and with ``defaults`` for those that its owner has not set."""
+    derived = spark.newSession()
+    inherited = derived.conf.getAll
+    for name, value in {**defaults, **spark.conf.getAll}.items():
+        if inherited.get(name) != value:
+            derived.conf.set(name, value)
+    return derived
 
 
 @contextmanager

@@ -28,10 +28,10 @@ NAIVE_LAGS = (1, 7, 28)
 
 @dataclass(frozen=True)
 class IdLimits:
-    """The highest store and item ids that range checks accept. The lowest id is always 1."""
+    """The highest store and item ids that range checks accept: by default, any. The lowest is always 1."""
 
-    max_store: int
-    max_item: int
+    max_store: int = 2**63 - 1
+    max_item: int = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -74,6 +74,11 @@ class FeatureSettings:
         own_row = int(self.include_current)
         return max([0, *self.lags, *(n - own_row for n in (*self.rolling_means, *self.rolling_stds))])
 
+    @property
+    def test_rows(self) -> int | None:
+        """The most test rows that a series may have, or ``None`` for no limit."""
+        return self.horizon if self.horizon and self.horizon > 0 else None
+
     @property
     def lag_columns(self) -> list[str]:
         """Names of the lagged sales."""
@@ -146,6 +151,7 @@ class BoosterSettings:
     seed: int = 42
 
 
+ANY_ID = IdLimits()
 STANDARD = FeatureSettings()
 PAST_ONLY = FeatureSettings(include_current=False, next_holiday=True, fill_gaps=True)
 QUARTERLY = BacktestSettings()

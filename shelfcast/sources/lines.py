@@ -24,15 +24,18 @@ from pyspark.sql.streaming import DataStreamReader
 from shelfcast.functions.text import header_names, split_fields, unquote
 from shelfcast.session import cached
 
+_SPLIT = ["file", "split_start"]
+
 
 def lines_of_texts(texts: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
     """The lines of a column that holds one whole CSV file per row. The other columns are repeated."""
     others = [name for name in texts.columns if name != column]
     text = F.regexp_replace(F.coalesce(column, F.lit("")), r"^\x{FEFF}|\r\z", "")
     files = texts.select(*others, F.split(text, r"\r?\n").alias("lines"))
-    files = files.withColumn("header", F.expr("coalesce(get(array_remove(lines, ''), 0), '')"))
+    # A generator keeps later filters from being rewritten in terms of the text, which would split it many times.
+    files = files.withColumn("header", F.expr("explode(array(coalesce(get(array_remove(lines, ''), 0), '')))"))
     files = files.select(*others, "lines", F.expr("array_position(lines, header) AS header_no"), *_layout(names))
-    lines = files.select("*", F.posexplode("lines").alias("index", "line"))
+    lines = files.select("*", F.posexplode_outer("lines").alias("index", "line"))
     return _tidy(lines.withColumn("line_no", F.expr("index + 1L")), others)
 
 
@@ -53,9 +56,9 @@ def lines_of_files(scanned: DataFrame, names: Sequence[str], **per_file: Column)
     ``per_file`` adds columns derived from ``file`` and ``modified_at``. No file is gathered in one task: each
     split is reduced to its line count and first text line, and only those summaries meet per file.
     """
-    # Caching fixes the splits, and with them the ids, for the two passes.
-    with cached(scanned.withColumn("id", F.monotonically_increasing_id())) as lines:
-        splits = lines.groupBy("file", "modified_at", "split_start").agg(
+    # The shuffle packs small files into full partitions. The cache fixes the splits, and so the ids, for both uses.
+    with cached(scanned.withColumn("id", F.monotonically_increasing_id()).repartition(*_SPLIT)) as lines:
+        splits = lines.groupBy(*_SPLIT, "modified_at").agg(
             F.count("*").alias("n_lines"),
             F.min("id").alias("first_id"),
             F.expr("min(struct(id, line)) FILTER (WHERE line != '') AS first_text"),
@@ -71,8 +74,8 @@ def lines_of_files(scanned: DataFrame, names: Sequence[str], **per_file: Column)
                 **per_file,
             }
         )
-        splits = splits.select("file", "split_start", "id_to_line_no", "header_no", *per_file, *_layout(names))
-        numbered = lines.join(splits, ["file", "split_start"]).withColumn("line_no", F.expr("id + id_to_line_no"))
+        splits = splits.select(*_SPLIT, "id_to_line_no", "header_no", *per_file, *_layout(names))
+        numbered = lines.join(splits, _SPLIT).withColumn("line_no", F.expr("id + id_to_line_no"))
         yield _tidy(numbered, ["file", *per_file])
 
 

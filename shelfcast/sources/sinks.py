@@ -31,7 +31,8 @@ def write_csv(rows: DataFrame, path: str, *, multi_line: bool = False) -> DataFr
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, *, multi_line: bool = False) -> DataFrame:
     """Read CSV files, failing on any header or value that does not fit ``schema``."""
-    reader = spark.read.options(**_CSV_OPTIONS)
+    # Pruning would skip the check of unread columns. The null marker keeps a quoted empty text from becoming null.
+    reader = spark.read.options(**_CSV_OPTIONS, columnPruning=False, nullValue="\0")
     return reader.csv(path, schema=schema, enforceSchema=False, mode="FAILFAST", multiLine=multi_line)
 
 

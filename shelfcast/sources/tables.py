@@ -37,9 +37,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def read_input(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet files with the schema that :data:`SCHEMAS` declares for the table ``name``."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the tables in :data:`SCHEMAS` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one of the tables of a data folder."""
+    return read_input(spark, table_path(data_dir, name), name)
 
 
 def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,15 @@ from shelfcast.sources.tables import SCHEMAS, table_path
 PANEL = "store bigint, item bigint, date date, sales bigint"
 
 
+class Stopped(Exception):
+    """Stands for whatever ends a job early."""
+
+
+def stop(*args: object, **options: object) -> None:
+    """Replaces a step at which a job is to be stopped."""
+    raise Stopped
+
+
 def data_folder(name: str) -> str:
     """One of the folders of generated tables."""
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
@@ -63,6 +72,11 @@ def column_by_date(table: DataFrame, name: str) -> list:
     return [row[name] for row in table.orderBy("store", "item", "date").collect()]
 
 
+def text_of(folder: Path) -> str:
+    """The text of the files that Spark wrote to a folder, in name order."""
+    return "".join(path.read_text() for path in sorted(folder.glob("part-*")))
+
+
 def run_sql(data_dir: str, sql: str, **extra: pa.Table) -> pa.Table:
     """Run SQL in DuckDB over the tables of a data folder and any ``extra`` ones."""
     with duckdb.connect() as connection:
@@ -76,9 +90,7 @@ def run_sql(data_dir: str, sql: str, **extra: pa.Table) -> pa.Table:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Assert equal names, types and rows, in any row order, with doubles equal to nine digits."""
-    assert [(f.name, f.type) for f in actual.cast(_nullable(actual)).schema] == [
-        (f.name, f.type) for f in _nullable(expected)
-    ]
+    assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
     exact = [f.name for f in actual.schema if not (pa.types.is_floating(f.type) or pa.types.is_list(f.type))]
     actual, expected = (table.sort_by([(name, "ascending") for name in exact]) for table in (actual, expected))
@@ -95,8 +107,6 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             np.testing.assert_array_equal(got, wanted, err_msg=name)
 
 
-def _nullable(table: pa.Table) -> pa.Schema:
-    def plain(kind: pa.DataType) -> pa.DataType:
-        return pa.list_(kind.value_type) if pa.types.is_list(kind) else kind
-
-    return pa.schema([(field.name, plain(field.type)) for field in table.schema])
+def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
+    """Names and types, without regard to which of them may be null."""
+    return [(f.name, pa.list_(f.type.value_type) if pa.types.is_list(f.type) else f.type) for f in table.schema]
