@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.series import SERIES, series_id
 from shelfcast.operators.exploration import draw_series
+from shelfcast.operators.panel import cluster_by_series
 from shelfcast.session import ship_with_tasks
 from shelfcast.sources.storage import materialize
 
@@ -26,9 +27,9 @@ _EXACT_LIMIT = 2.0**53
 
 def series_vectors(panel: DataFrame) -> DataFrame:
     """One row per series, with its ``series_id`` and the aligned arrays ``days`` and ``sales``."""
-    points = F.expr("collect_list(struct(unix_date(date) AS day, sales)) AS points")
-    packed = panel.repartition(*SERIES).groupBy(*SERIES).agg(points)
-    return packed.select(*SERIES, series_id(), F.col("points.day").alias("days"), "points.sales")
+    # Neither column has nulls and one task sees the whole series, so the two lists are filled in step.
+    lists = [F.collect_list(F.unix_date("date")).alias("days"), F.collect_list("sales").alias("sales")]
+    return cluster_by_series(panel).groupBy(*SERIES).agg(series_id(), *lists)
 
 
 def sampled_correlation(panel: DataFrame, count: int = 10, seed: int = 42) -> DataFrame:
@@ -54,7 +55,7 @@ def item_store_correlation(panel: DataFrame, block_size: int = 256) -> DataFrame
     tile of its own, so no task holds a whole item.
     """
     stores = panel.select(*SERIES).distinct().groupBy("item").count().filter("count > 1")
-    blocks = stores.select("item", F.ceil(F.col("count") / block_size).alias("n_blocks"))
+    blocks = materialize(stores.selectExpr("item", f"ceil(count / {block_size}) AS n_blocks"), "item-blocks")
     placed = series_vectors(panel).join(blocks, "item").withColumn("block", F.expr("pmod(xxhash64(store), n_blocks)"))
     partners = placed.withColumn("partner", F.explode(F.expr("sequence(0, n_blocks - 1)")))
     tiles = partners.selectExpr(
@@ -85,7 +86,7 @@ def pearson(left: pa.Table, right: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     A correlation is NaN where fewer than two days are shared or either side is constant on them.
     """
     days = pc.unique(pc.list_flatten(left["days"]))
-    (x, has_x), (y, has_y) = _aligned(left, days), _aligned(right, days)
+    (x, has_x), (y, has_y) = aligned(left, days), aligned(right, days)
     n = has_x @ has_y.T
     sum_x, sum_y = x @ has_y.T, has_x @ y.T
     squares_x, squares_y = n * ((x * x) @ has_y.T), n * (has_x @ (y * y).T)
@@ -105,7 +106,7 @@ def _cancelled(squares: np.ndarray, spread: np.ndarray) -> np.ndarray:
     return (squares >= _EXACT_LIMIT) & (spread < 1e-4 * squares)
 
 
-def _aligned(vectors: pa.Table, days: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def aligned(vectors: pa.Table | pa.RecordBatch, days: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Sales and 0/1 presence with a row per series and a column for each of ``days``."""
     lengths = pc.list_value_length(vectors["days"]).to_numpy()
     # Other days land in an extra column, which is cut off.

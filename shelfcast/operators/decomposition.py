@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.series import SERIES, SERIES_DAY, by_date
 from shelfcast.operators.history import row_no, sales_between
+from shelfcast.operators.panel import cluster_by_series
 
 # Below this variance around its trend, a series is taken to have no variation to explain.
 MIN_VARIANCE = 1e-9
@@ -58,7 +59,7 @@ def seasonal_strength(panel: DataFrame, periods: Sequence[int] = (7, 365)) -> Da
 
 def _numbered(panel: DataFrame) -> DataFrame:
     whole_series = by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return panel.withColumns({"row_no": row_no(), "n_rows": F.count("*").over(whole_series)})
+    return cluster_by_series(panel).withColumns({"row_no": row_no(), "n_rows": F.count("*").over(whole_series)})
 
 
 def _trend(period: int) -> Column:

@@ -12,15 +12,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.metrics import (
-    absolute_error,
-    mae,
-    naive_errors,
-    pooled_errors,
-    relative_error,
-    rmse,
-    smape,
-)
+from shelfcast.functions.metrics import absolute_error, naive_errors, pooled_errors, relative_error, smape
 from shelfcast.functions.series import SERIES, SERIES_DAY
 from shelfcast.operators.folds import with_folds, with_train_sizes
 from shelfcast.operators.ordering import describe

@@ -13,7 +13,7 @@ from pyspark.sql.types import DateType, NumericType, StructField
 from shelfcast.functions.dates import month_label, weekday_label
 from shelfcast.functions.series import SERIES, is_valid_report, lot, series_id
 from shelfcast.operators.continuity import with_date_steps
-from shelfcast.operators.ordering import describe, top_rows, with_position
+from shelfcast.operators.ordering import QUARTILES, describe, top_rows, with_position
 from shelfcast.sources.storage import materialize
 
 # A normal 95% interval reaches this many standard errors to either side.
@@ -112,24 +112,33 @@ def _profile(rows: DataFrame, part: str, label: Column) -> DataFrame:
     )
 
 
-def approx_store_profile(reports: DataFrame, accuracy: int = 500) -> DataFrame:
+def approx_store_profile(reports: DataFrame) -> DataFrame:
     """A one-pass profile of the valid raw reports per store, and overall as store 0.
 
-    Counts and extremes are exact. The number of series comes from a HyperLogLog sketch, good to about 1%, and
-    the quartiles lie within 1 / ``accuracy`` of their rank. Both sketches have a fixed size and merge map-side.
+    Counts and extremes are exact. The number of series comes from a HyperLogLog sketch, good to about 1%, and the
+    quartiles from a KLL sketch, good to about 0.2% of their rank. Both are small and merge map-side, and the
+    overall row is merged from the stores' sketches.
     """
-    valid = reports.filter(is_valid_report()).select("store", "sales", F.xxhash64(*SERIES).alias("series_hash"))
-    sketched = valid.rollup("store").agg(
+    stores = reports.filter(is_valid_report()).groupBy("store")
+    sketched = stores.agg(
         F.count("*").alias("n_rows"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("series_hash", 14)).alias("n_series"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("item", 14)).alias("n_series"),
         F.min("sales").alias("min_sales"),
-        F.percentile_approx("sales", [0.25, 0.5, 0.75], accuracy).alias("q"),
+        F.expr("kll_sketch_agg_bigint(sales, 2000)").alias("sketch"),
         F.max("sales").alias("max_sales"),
     )
-    quartiles = ["q[0] AS q25", "q[1] AS median", "q[2] AS q75"]
-    return sketched.selectExpr(
-        "coalesce(store, 0) AS store", "n_rows", "n_series", "min_sales", *quartiles, "max_sales"
+    quartiles = [
+        F.expr(f"kll_sketch_get_quantile_bigint(kll_merge_agg_bigint(sketch), {share}D)").alias(name)
+        for name, share in QUARTILES.items()
+    ]
+    merged = sketched.rollup("store").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("n_series").alias("n_series"),
+        F.min("min_sales").alias("min_sales"),
+        *quartiles,
+        F.max("max_sales").alias("max_sales"),
     )
+    return merged.fillna({"store": 0})
 
 
 def slice_panel(
@@ -151,7 +160,7 @@ def draw_series(panel: DataFrame, count: int, seed: int) -> DataFrame:
 
 def sample_series(panel: DataFrame, count: int = 3, seed: int = 42) -> DataFrame:
     """All rows of ``count`` randomly drawn series."""
-    return panel.join(draw_series(panel, count, seed), SERIES, "left_semi")
+    return panel.join(F.broadcast(draw_series(panel, count, seed)), SERIES, "left_semi")
 
 
 def first_series(rows: DataFrame, count: int = 3) -> DataFrame:

@@ -1,15 +1,19 @@
-"""Complete feature rows and their split into train and test."""
+"""Complete feature rows and their split into train and test.
+
+Where a function takes a ``calendar``, that is :func:`~shelfcast.operators.calendar.calendar_of` the whole panel.
+"""
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import calendar_features
-from shelfcast.operators.history import after_warmup, around_cutoff, first_rows, with_history_features, with_lags
-from shelfcast.operators.holidays import date_span, with_holiday_features, with_next_holiday
+from shelfcast.functions.series import by_date
+from shelfcast.operators.calendar import with_date_features
+from shelfcast.operators.history import after_warmup, keep_where, row_no, with_history_features, with_lags
+from shelfcast.operators.panel import cluster_by_series
 from shelfcast.settings import NAIVE_LAGS, STANDARD, FeatureSettings
 
 
@@ -25,48 +29,47 @@ class Split(NamedTuple):
         return train.unionByName(self.test.withColumn("split", F.lit("test")))
 
 
-def with_calendar_features(rows: DataFrame) -> DataFrame:
-    """Add the calendar parts, flags and cyclic encodings of ``date``."""
-    return rows.withColumns(calendar_features())
-
-
-def with_date_features(rows: DataFrame, span: DataFrame, settings: FeatureSettings = STANDARD) -> DataFrame:
-    """Add the calendar and holiday features that are switched on. ``span`` is that of the whole panel."""
-    if settings.use_calendar:
-        rows = with_calendar_features(rows)
-    if settings.use_holidays:
-        rows = with_next_holiday(rows, span) if settings.next_holiday else with_holiday_features(rows, span)
-    return rows
-
-
-def complete_features(panel: DataFrame, span: DataFrame, settings: FeatureSettings = STANDARD) -> DataFrame:
+def complete_features(panel: DataFrame, calendar: DataFrame, settings: FeatureSettings = STANDARD) -> DataFrame:
     """Add the numeric features, and keep the rows that have all of them."""
-    rows = with_date_features(with_history_features(panel, settings), span, settings)
-    return rows.select(*panel.columns, *settings.feature_columns).dropna(subset=settings.feature_columns)
+    rows = with_date_features(with_history_features(panel, settings), calendar, settings.date_columns)
+    return rows.selectExpr(*panel.columns, *settings.feature_columns).dropna(subset=settings.feature_columns)
 
 
 def baseline_rows(panel: DataFrame, settings: FeatureSettings = STANDARD) -> DataFrame:
     """The rows that a feature build keeps, with just the lags that the naive forecasts need."""
-    return after_warmup(with_lags(panel, NAIVE_LAGS), settings.warmup_rows)
+    return after_warmup(with_lags(cluster_by_series(panel), NAIVE_LAGS), settings.warmup_rows)
 
 
 def split_at_cutoff(rows: DataFrame, settings: FeatureSettings = STANDARD) -> Split:
     """The rows before the cutoff, and each series' first ``horizon`` rows from the cutoff on."""
     is_train = F.col("date") < settings.cutoff
-    return Split(rows.filter(is_train), first_rows(rows.filter(~is_train), settings.test_rows))
+    later = rows.filter(~is_train)
+    test = later if settings.test_rows is None else keep_where(later, row_no() <= settings.test_rows)
+    return Split(rows.filter(is_train), test)
+
+
+def train_features(panel: DataFrame, calendar: DataFrame, settings: FeatureSettings = STANDARD) -> DataFrame:
+    """The train part of the complete feature rows. Features only look back, so later rows are never read."""
+    return complete_features(cluster_by_series(panel.filter(F.col("date") < settings.cutoff)), calendar, settings)
 
 
-def train_features(panel: DataFrame, span: DataFrame, settings: FeatureSettings = STANDARD) -> DataFrame:
-    """The complete feature rows before the cutoff. Features only look back, so later rows are never read."""
-    return complete_features(panel.filter(F.col("date") < settings.cutoff), span, settings)
+def holdout_features(panel: DataFrame, calendar: DataFrame, settings: FeatureSettings = STANDARD) -> DataFrame:
+    """The test part of the complete feature rows, derived from just the rows that it looks back to."""
+    cutoff = F.lit(settings.cutoff)
+    reaches_cutoff = F.coalesce(F.lead("date", settings.warmup_rows).over(by_date()), cutoff) >= cutoff
+    needed = keep_where(cluster_by_series(panel), reaches_cutoff & _within_horizon(settings))
+    return complete_features(needed, calendar, settings).filter(F.col("date") >= cutoff)
 
 
-def holdout_features(panel: DataFrame, span: DataFrame, settings: FeatureSettings = STANDARD) -> DataFrame:
-    """The complete feature rows of the test period, derived from just the rows that they look back to."""
-    return split_at_cutoff(complete_features(around_cutoff(panel, settings), span, settings), settings).test
+def labelled_features(panel: DataFrame, calendar: DataFrame, settings: FeatureSettings = STANDARD) -> DataFrame:
+    """The train and the test part from a single pass over the panel, told apart by a ``split`` column."""
+    rows = complete_features(keep_where(cluster_by_series(panel), _within_horizon(settings)), calendar, settings)
+    return rows.withColumn("split", F.when(F.col("date") < settings.cutoff, "train").otherwise("test"))
 
 
-def split_features(panel: DataFrame, settings: FeatureSettings = STANDARD) -> Split:
-    """The complete feature rows of a panel, split as by :func:`split_at_cutoff`."""
-    span = date_span(panel)
-    return Split(train_features(panel, span, settings), holdout_features(panel, span, settings))
+def _within_horizon(settings: FeatureSettings) -> Column:
+    """Whether a panel row is not past its series' test rows, which start at the cutoff or after the warm-up."""
+    if settings.test_rows is None:
+        return F.lit(True)
+    soon_after_cutoff = F.lag("date", settings.test_rows).over(by_date()) < settings.cutoff
+    return soon_after_cutoff | (row_no() <= settings.warmup_rows + settings.test_rows)

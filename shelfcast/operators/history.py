@@ -14,11 +14,6 @@ from shelfcast.functions.series import by_date
 from shelfcast.settings import STANDARD, FeatureSettings
 
 
-def with_lags(panel: DataFrame, lags: Sequence[int] = STANDARD.lags) -> DataFrame:
-    """Add ``lag_k``, the sales k rows earlier in the series, or null if there is no such row."""
-    return panel.withColumns({f"lag_{k}": F.lag("sales", k).over(by_date()).cast("double") for k in lags})
-
-
 def row_no() -> Column:
     """The row's place in its series, from 1."""
     return F.row_number().over(by_date())
@@ -30,29 +25,24 @@ def sales_between(first: int, last: int) -> Column:
     Spark adds up a sliding frame anew for every row. The difference of two running totals costs the same for
     any length, and is exact for whole numbers. The frame is cut at both ends of the series.
     """
+    total, series = F.sum("sales"), by_date()
+    until_end, before = (total.over(series.rowsBetween(Window.unboundedPreceding, n)) for n in (last, first - 1))
+    return until_end - F.zeroifnull(before)
 
-    def running_total(until: int) -> Column:
-        return F.sum("sales").over(by_date().rowsBetween(Window.unboundedPreceding, until))
 
-    return running_total(last) - F.zeroifnull(running_total(first - 1))
+def with_lags(panel: DataFrame, lags: Sequence[int] = STANDARD.lags) -> DataFrame:
+    """Add ``lag_k``, the sales k rows earlier in the series, or null if there is no such row."""
+    return panel.withColumns(_lags(lags))
 
 
 def with_rolling(panel: DataFrame, settings: FeatureSettings = STANDARD) -> DataFrame:
     """Add rolling means and sample standard deviations of sales, each null until its window is full."""
-    last = 0 if settings.include_current else -1
-    available = row_no() + last
-    means = [F.when(available >= n, sales_between(last - n + 1, last) / n) for n in settings.rolling_means]
-    # A running total of squares would overflow or lose digits, so these short windows do slide.
-    deviations = [
-        F.when(available >= n, F.stddev_samp("sales").over(by_date().rowsBetween(last - n + 1, last)))
-        for n in settings.rolling_stds
-    ]
-    return panel.withColumns(dict(zip(settings.rolling_columns, means + deviations, strict=True)))
+    return panel.withColumns(_rolling(settings))
 
 
 def with_history_features(panel: DataFrame, settings: FeatureSettings = STANDARD) -> DataFrame:
-    """Add the lags and the rolling statistics."""
-    return with_rolling(with_lags(panel, settings.lags), settings)
+    """Add the lags and the rolling statistics, in a single pass over each series."""
+    return panel.withColumns(_lags(settings.lags) | _rolling(settings))
 
 
 def features_of_latest(settings: FeatureSettings = STANDARD) -> list[Column]:
@@ -69,23 +59,28 @@ def features_of_latest(settings: FeatureSettings = STANDARD) -> list[Column]:
     return [F.expr(value).alias(name) for name, value in zip(settings.history_columns, values, strict=True)]
 
 
+def keep_where(rows: DataFrame, condition: Column) -> DataFrame:
+    """Filter on a condition that may hold window functions."""
+    return rows.withColumn("is_kept", condition).filter("is_kept").drop("is_kept")
+
+
 def after_warmup(panel: DataFrame, n_rows: int = STANDARD.warmup_rows) -> DataFrame:
     """Keep the rows that have at least ``n_rows`` earlier rows in their series."""
-    return panel.withColumn("row_no", row_no()).filter(f"row_no > {n_rows}").drop("row_no")
+    return keep_where(panel, row_no() > n_rows)
 
 
-def first_rows(panel: DataFrame, n_rows: int | None) -> DataFrame:
-    """Keep each series' first ``n_rows`` by date, or all of them for ``None``."""
-    if n_rows is None:
-        return panel
-    return panel.withColumn("row_no", row_no()).filter(f"row_no <= {n_rows}").drop("row_no")
+def _lags(lags: Sequence[int]) -> dict[str, Column]:
+    series = by_date()
+    return {f"lag_{k}": F.lag("sales", k).over(series).cast("double") for k in lags}
 
 
-def around_cutoff(panel: DataFrame, settings: FeatureSettings = STANDARD) -> DataFrame:
-    """Keep the rows that can become test rows, and the earlier ones that their features look back to."""
-    warmup, limit = settings.warmup_rows, settings.test_rows
-    needed = F.lead("date", warmup).over(by_date()) >= settings.cutoff
-    if limit is not None:
-        needed &= (F.lag("date", limit).over(by_date()) < settings.cutoff) | (row_no() <= warmup + limit)
-    # Near the end of a series there is no row that far ahead, and the condition is null.
-    return panel.withColumn("needed", needed).filter("needed IS NOT FALSE").drop("needed")
+def _rolling(settings: FeatureSettings) -> dict[str, Column]:
+    last = 0 if settings.include_current else -1
+    available = row_no() + last
+    means = [F.when(available >= n, sales_between(last - n + 1, last) / n) for n in settings.rolling_means]
+    # A running total of squares would overflow or lose digits, so these short windows do slide.
+    deviations = [
+        F.when(available >= n, F.stddev_samp("sales").over(by_date().rowsBetween(last - n + 1, last)))
+        for n in settings.rolling_stds
+    ]
+    return dict(zip(settings.rolling_columns, means + deviations, strict=True))

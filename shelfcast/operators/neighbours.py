@@ -1,12 +1,13 @@
 """Each series' most correlated other series, without forming the full correlation matrix.
 
-The search is a tournament among blocks of series. In the first pass, each block is compared with a few other
-blocks. In every further pass the series are dealt into new blocks, and each block is compared with the best
-matches that any of its members has found so far. A good match of one series is often a good match of others, so
-the reach grows by a block's size with every pass, while the work per series and pass stays the same.
-
-Every reported correlation is exact. The search itself is exact while one pass reaches all series; beyond that it
-may miss a better neighbour.
+In every pass the series are ordered by a new SimHash (Charikar, 2002), which tends to put correlated series side
+by side, and the order is cut into blocks of equal size. In the first pass a block is compared with the blocks next
+to it. In each further pass it is compared with itself and with the best matches that any of its members has found
+so far, because a good match of one series is often a good match of similar ones. The work per series and pass is
+constant, and no block is larger than another however many series are alike.
+
+Every reported correlation is exact. So is the search, up to ``exact_up_to`` series; beyond that it may miss a
+better neighbour.
 """
 
 from __future__ import annotations
@@ -20,12 +21,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.correlation import pair_values, pearson, series_vectors
+from shelfcast.operators.correlation import aligned, pair_values, pearson, series_vectors
+from shelfcast.operators.ordering import rank_rows
 from shelfcast.session import ship_with_tasks
 from shelfcast.sources.storage import materialize
 
 ship_with_tasks(__name__)
 
+_HASH_BITS = 32
+_SERIES_PER_PRODUCT = 512
+
 
 @dataclass(frozen=True)
 class SearchSettings:
@@ -34,62 +39,93 @@ class SearchSettings:
     Attributes:
         neighbours: How many neighbours to report per series.
         min_shared: Fewest dates that two series must share.
-        block_size: Series per block, on average. A task compares one block with about ten blocks' worth.
-        first_blocks: With how many blocks each block is compared in the first pass.
+        block_size: Series per block. A task compares them with ``2 * neighbours + 1`` times as many at most.
+        first_blocks: How many adjacent blocks are compared with each other in the first pass.
+        exact_up_to: Up to this many series, the first pass takes in all blocks and is the only one.
     """
 
     neighbours: int = 5
     min_shared: int = 365
     block_size: int = 256
-    first_blocks: int = 8
-
-    def further_passes(self, n_blocks: int) -> int:
-        """Enough passes for a match to travel from any block to any other, and one more to settle."""
-        if n_blocks <= self.first_blocks:
-            return 0
-        return math.ceil(math.log(n_blocks / self.first_blocks, self.block_size)) + 1
+    first_blocks: int = 4
+    exact_up_to: int = 3_000
 
 
 def nearest_series(panel: DataFrame, settings: SearchSettings = SearchSettings()) -> DataFrame:
-    """``series_id, position, neighbour_id, n_shared, corr``, by falling correlation and then ``neighbour_id``."""
+    """``series_id, position, neighbour_id, n_shared, corr``, by falling correlation, then ``neighbour_id``."""
     eligible = f"size(days) >= {settings.min_shared} AND array_min(sales) < array_max(sales)"
-    vectors = materialize(series_vectors(panel).filter(eligible), "series-vectors")
-    n_blocks = max(1, math.ceil(vectors.count() / settings.block_size))
-
-    # An item's stores tend to match each other, so they start in the same block, a bounded number at a time.
-    home = f"pmod(xxhash64(item, store DIV {settings.block_size}), {n_blocks})"
-    visited = f"transform(sequence(1, {min(settings.first_blocks, n_blocks)}), i -> ({home} + i - 1) % {n_blocks})"
-    members = vectors.withColumn("block", F.expr(home))
-    matches = _best_matches(members, vectors.withColumn("block", F.explode(F.expr(visited))), settings)
-
-    for pass_no in range(settings.further_passes(n_blocks)):
-        block = F.expr(f"pmod(xxhash64({pass_no}, series_id), {n_blocks})")
-        pooled = materialize(matches, "matches").select(block, "neighbour_id").toDF("block", "series_id").distinct()
-        matches = _best_matches(vectors.withColumn("block", block), vectors.join(pooled, "series_id"), settings)
+    vectors = materialize(series_vectors(panel).filter(eligible).select("series_id", "days", "sales"), "vectors")
+    n_series = vectors.count()
+    n_blocks = max(1, math.ceil(n_series / settings.block_size))
+    if n_series <= settings.exact_up_to:
+        blocks = vectors.withColumn("block", F.expr(f"pmod(xxhash64(series_id), {n_blocks})"))
+        matches = _best_matches(_adjacent(blocks, n_blocks), settings)
+    else:
+        # A close match gets harder to meet by chance as blocks multiply, so the passes grow with their logarithm.
+        first, *further = _blocks_by_pass(vectors, n_series, 1 + math.ceil(math.log(n_blocks, 8)), settings)
+        matches = _best_matches(_adjacent(vectors.join(first, "series_id"), settings.first_blocks), settings)
+        for blocks in further:
+            tiles = _pooled(blocks, materialize(matches, "matches"))
+            matches = _best_matches(vectors.join(tiles, "series_id"), settings)
     return matches.filter(F.col("position") <= settings.neighbours)
 
 
-def _best_matches(members: DataFrame, candidates: DataFrame, settings: SearchSettings) -> DataFrame:
-    """Each member's best candidates in its block. Twice the reported number are kept, to pass on to others."""
+def _blocks_by_pass(vectors: DataFrame, n_series: int, n_passes: int, settings: SearchSettings) -> list[DataFrame]:
+    """For each pass, a table of ``series_id, block``."""
+
+    @F.arrow_udf("array<bigint>")
+    def simhashes(days: pa.Array, sales: pa.Array) -> pa.Array:
+        parts = pa.table({"days": days, "sales": sales}).to_batches(_SERIES_PER_PRODUCT)
+        return pa.array([row for part in parts for row in _simhashes(part, n_passes)], pa.list_(pa.int64()))
+
+    hashed = materialize(vectors.select("series_id", simhashes("days", "sales").alias("hashes")), "simhashes")
+    entries = hashed.select("series_id", F.posexplode("hashes").alias("pass_no", "hash"))
+    ranked = rank_rows(entries, ["pass_no", "hash", "series_id"]).rows
+    blocks = ranked.withColumn("block", F.expr(f"offset % {n_series} DIV {settings.block_size}"))
+    return [blocks.filter(F.col("pass_no") == no).select("series_id", "block") for no in range(n_passes)]
+
+
+def _simhashes(vectors: pa.RecordBatch, count: int) -> np.ndarray:
+    """On which side of random hyperplanes each centred series lies. A day's coordinates depend only on the day."""
+    days = pc.unique(pc.list_flatten(vectors["days"]))
+    sales, present = aligned(vectors, days)
+    centred = sales - present * (sales.sum(axis=1) / present.sum(axis=1))[:, None]
+    planes = [np.random.default_rng(day % 2**32).standard_normal(count * _HASH_BITS) for day in days.to_pylist()]
+    sides = (centred @ np.array(planes) > 0).reshape(len(vectors), count, _HASH_BITS)
+    return sides @ (1 << np.arange(_HASH_BITS))
+
+
+def _adjacent(blocks: DataFrame, width: int) -> DataFrame:
+    """Offer each series to every block of its run of ``width`` blocks. It ``is_member`` of its own."""
+    run = f"sequence(block DIV {width} * {width}, block DIV {width} * {width} + {width - 1})"
+    return blocks.withColumn("tile", F.explode(F.expr(run))).withColumn("is_member", F.expr("tile = block"))
+
+
+def _pooled(blocks: DataFrame, matches: DataFrame) -> DataFrame:
+    """Offer each block its own members and all their matches so far, each once."""
+    members = blocks.selectExpr("block AS tile", "series_id", "true AS is_member")
+    offered = matches.join(blocks, "series_id").selectExpr("block", "neighbour_id", "false")
+    return members.union(offered).groupBy("tile", "series_id").agg(F.bool_or("is_member").alias("is_member"))
+
+
+def _best_matches(tiles: DataFrame, settings: SearchSettings) -> DataFrame:
+    """Each member's best matches within its tile. Twice the reported number are kept, to offer to others."""
     keep, min_shared = 2 * settings.neighbours, settings.min_shared
 
-    def compare(own: pa.Table, others: pa.Table) -> pa.Table:
-        n_shared, corr = pearson(own, others)
-        itself = pc.index_in(own["series_id"], others["series_id"].combine_chunks()).fill_null(-1).to_numpy()
-        corr[(n_shared < min_shared) | (itself[:, None] == np.arange(len(others)))] = np.nan
-        by_name = pc.sort_indices(others["series_id"]).to_numpy()
-        best = by_name[np.argsort(-corr[:, by_name], axis=1, kind="stable")[:, :keep]]
+    def compare(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("series_id")
+        members = np.flatnonzero(tile["is_member"].to_numpy())
+        n_shared, corr = pearson(tile.take(members), tile)
+        corr[(n_shared < min_shared) | (members[:, None] == np.arange(len(tile)))] = np.nan
+        best = np.argsort(-corr, axis=1, kind="stable")[:, :keep]
         a, rank = np.nonzero(~np.isnan(np.take_along_axis(corr, best, axis=1)))
         b = best[a, rank]
         names = {
-            "series_id": own["series_id"].take(a),
+            "series_id": tile["series_id"].take(members[a]),
             "position": pa.array(rank + 1, pa.int32()),
-            "neighbour_id": others["series_id"].take(b),
+            "neighbour_id": tile["series_id"].take(b),
         }
         return pa.table(names | pair_values(n_shared[a, b], corr[a, b]))
 
-    # Both sides come from one table; naming their columns anew lets Spark tell them apart.
-    columns = ["block", "series_id", "days", "sales"]
-    own, others = (side.select(columns).toDF(*columns).groupBy("block") for side in (members, candidates))
     schema = "series_id string, position int, neighbour_id string, n_shared bigint, corr double"
-    return own.cogroup(others).applyInArrow(compare, schema)
+    return tiles.groupBy("tile").applyInArrow(compare, schema)

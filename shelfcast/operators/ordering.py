@@ -65,7 +65,8 @@ def describe(rows: DataFrame, group: str, value: str) -> DataFrame:
         F.sum("count").alias("n"),
         F.expr("sum(value * count) / sum(count)").alias("mean"),
     )
-    placed = ranked.join(totals, group).withColumn("first_rank", F.expr("offset - group_start"))
+    placed = ranked.join(materialize(totals, "group-totals"), group)
+    placed = placed.withColumn("first_rank", F.expr("offset - group_start"))
     return placed.groupBy(group, "n", "mean").agg(
         F.expr("sqrt(try_divide(sum(count * pow(value - mean, 2)), n - 1))").alias("std"),
         F.min("value").alias("min"),

@@ -46,8 +46,13 @@ def to_panel(reports: DataFrame, arrival: str = "row_id") -> DataFrame:
 
 
 def cluster_by_series(panel: DataFrame) -> DataFrame:
-    """Bring each series together in date order, so that work on a cached copy needs no further shuffle."""
-    return panel.repartition(*SERIES).sortWithinPartitions(*SERIES_DAY)
+    """Bring each series together in date order, ahead of windows or aggregations by series.
+
+    This is the shuffle that they would make themselves. Sorting on one packed number lets Spark use radix sort,
+    after which their own sort on three columns finds each series in order already and takes a fraction of the time.
+    """
+    packed = F.expr("shiftleft(xxhash64(store, item), 16) | (unix_date(date) & 65535)")
+    return panel.repartition(*SERIES).sortWithinPartitions(packed)
 
 
 def keyed(panel: DataFrame, *extra: str) -> DataFrame:
@@ -66,7 +71,7 @@ def fill_gaps(panel: DataFrame) -> DataFrame:
     Every row generates the days up to its successor, so no calendar has to be joined.
     """
     last_covered = F.coalesce(F.date_sub(F.lead("date").over(by_date()), 1), "date")
-    spans = panel.select(*SERIES, "sales", F.col("date").alias("reported"), last_covered.alias("last_covered"))
+    spans = cluster_by_series(panel).withColumns({"reported": F.col("date"), "last_covered": last_covered})
     days = spans.withColumn("date", F.explode(F.sequence("reported", "last_covered")))
     is_filled = F.col("date") != F.col("reported")
     return days.select(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.series import SERIES, SERIES_DAY, is_valid_report, series_id
+from shelfcast.operators.panel import cluster_by_series
 
 
 def matrix_dates(reports: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def series_columns(reports: DataFrame, dates: DataFrame) -> DataFrame:
     Unlike a table with a column per series, this form holds any number of series.
     """
     means = reports.filter(is_valid_report()).groupBy(*SERIES_DAY).agg(F.avg("sales").alias("cell"))
-    placed = means.join(F.broadcast(dates), "date").repartition(*SERIES)
+    placed = cluster_by_series(means).join(F.broadcast(dates), "date")
     present = placed.groupBy(*SERIES).agg(F.expr("sort_array(collect_list(struct(position, cell))) AS present"))
     axis = dates.selectExpr("struct(min(date) AS first_date, int(count(*)) AS length)").scalar()
     # Each present cell brings the nulls that follow it, which builds the vector in one pass.

@@ -10,7 +10,7 @@ from shelfcast.operators.evaluation import SEASONAL_LAGS, pair_with_actuals, ser
 from shelfcast.operators.features import baseline_rows, split_at_cutoff
 from shelfcast.operators.folds import fold_shares
 from shelfcast.operators.history import after_warmup, with_lags
-from shelfcast.operators.panel import name_series
+from shelfcast.operators.panel import cluster_by_series, name_series
 from shelfcast.settings import DEEP, LIGHT
 from shelfcast.sources.sinks import write_csv
 from shelfcast.sources.storage import work_folder
@@ -19,7 +19,7 @@ from shelfcast.sources.tables import read_panel, read_table
 
 def backtest_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each series' share of the train and test window of every quarterly fold."""
-    return name_series(fold_shares(after_warmup(read_panel(spark, data_dir)), SERIES))
+    return name_series(fold_shares(after_warmup(cluster_by_series(read_panel(spark, data_dir))), SERIES))
 
 
 def naive_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def best_model_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_gain_over_naive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per logged model and series what it gains, or loses, against the 7- and 28-day naive forecasts."""
-    rows = with_lags(read_panel(spark, data_dir), SEASONAL_LAGS).dropna()
+    rows = with_lags(cluster_by_series(read_panel(spark, data_dir)), SEASONAL_LAGS).dropna()
     pairs = pair_with_actuals(read_table(spark, data_dir, "forecast_log"), rows)
     gains = evaluation.with_gain_over_naive(series_errors(pairs, SEASONAL_LAGS))
     return name_series(gains.drop("rmse", "rmse_naive7", "rmse_naive28"))

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.series import series_id
 from shelfcast.operators import manifest
+from shelfcast.operators.calendar import calendar_of, observed_holidays, with_calendar_features, with_date_features
 from shelfcast.operators.encoding import INDICATOR_COLUMNS, Vocabulary, with_design_matrix, with_indicator_names
-from shelfcast.operators.features import split_features, with_calendar_features
+from shelfcast.operators.features import labelled_features
 from shelfcast.operators.history import with_lags, with_rolling
-from shelfcast.operators.holidays import date_span, observed_holidays, with_holiday_features, with_next_holiday
-from shelfcast.operators.panel import name_series
+from shelfcast.operators.panel import cluster_by_series, name_series
 from shelfcast.plans import features
 from shelfcast.settings import PAST_ONLY, STANDARD, FeatureSettings
 from shelfcast.sources.sinks import write_json
@@ -26,36 +26,34 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def us_federal_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the observed US federal holidays from the panel's first date to its last."""
-    return observed_holidays(date_span(read_panel(spark, data_dir)))
+    return observed_holidays(read_panel(spark, data_dir))
 
 
 def holiday_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag holidays and give every panel row its signed distance to the first holiday in the data."""
-    panel = read_panel(spark, data_dir)
-    rows = with_holiday_features(panel, date_span(panel))
-    return rows.select(series_id(), "date", "sales", "is_holiday", "days_to_holiday")
+    panel, columns = read_panel(spark, data_dir), ["is_holiday", "days_to_holiday"]
+    return with_date_features(panel, calendar_of(panel), columns).select(series_id(), "date", "sales", *columns)
 
 
 def days_to_next_holiday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every panel row its next observed holiday and the days until then."""
-    panel = read_panel(spark, data_dir)
-    rows = with_next_holiday(panel, date_span(panel))
-    return rows.select(series_id(), "date", "next_holiday", "days_to_next_holiday")
+    panel, columns = read_panel(spark, data_dir), ["next_holiday", "days_to_next_holiday"]
+    return with_date_features(panel, calendar_of(panel), columns).select(series_id(), "date", *columns)
 
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the sales of 1, 7, 14 and 28 rows earlier to every panel row."""
-    return name_series(with_lags(read_panel(spark, data_dir)))
+    return name_series(with_lags(cluster_by_series(read_panel(spark, data_dir))))
 
 
 def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add rolling means and standard deviations whose windows end on the row itself."""
-    return name_series(with_rolling(read_panel(spark, data_dir)))
+    return name_series(with_rolling(cluster_by_series(read_panel(spark, data_dir))))
 
 
 def rolling_past_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add rolling means and standard deviations of earlier rows only, which cannot leak the day's sales."""
-    return name_series(with_rolling(read_panel(spark, data_dir), PAST_ONLY))
+    return name_series(with_rolling(cluster_by_series(read_panel(spark, data_dir)), PAST_ONLY))
 
 
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +75,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every train and test row its log-scale label and its feature vector, next to its keys."""
     panel = read_panel(spark, data_dir)
     vocabulary = Vocabulary.fit(panel, work_folder(spark, "vocabulary"))
-    rows = with_design_matrix(split_features(panel).stacked(), STANDARD.feature_columns, vocabulary)
+    rows = with_design_matrix(labelled_features(panel, calendar_of(panel)), STANDARD.feature_columns, vocabulary)
     return rows.select(series_id(), "date", "split", "label", "dense", "hot", "n_features")
 
 

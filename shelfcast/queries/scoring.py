@@ -9,9 +9,9 @@ from shelfcast.models import recursive
 from shelfcast.models.forecaster import score
 from shelfcast.models.means import MeanModel
 from shelfcast.models.symmetric_trees import SymmetricTrees
+from shelfcast.operators.calendar import calendar_of
 from shelfcast.operators.exploration import first_series
 from shelfcast.operators.features import baseline_rows, holdout_features, split_at_cutoff
-from shelfcast.operators.holidays import date_span
 from shelfcast.operators.panel import name_series
 from shelfcast.plans.backtest import MeanTrainer, run_backtest
 from shelfcast.plans.scoring import load_model, score_table
@@ -25,7 +25,7 @@ from shelfcast.sources.tables import read_panel, read_table, table_path
 def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the stored holdout features with the saved model ``daily_log`` and write the result as CSV."""
     panel, output = read_panel(spark, data_dir), work_folder(spark, "scoring")
-    test = write_feature_table(holdout_features(panel, date_span(panel)), f"{output}/test")
+    test = write_feature_table(holdout_features(panel, calendar_of(panel)), f"{output}/test")
     model = load_model(spark, table_path(data_dir, "model_trees"), "daily_log")
     return score_table(model, test, f"{output}/forecasts")
 
@@ -34,7 +34,7 @@ def actual_vs_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set actual sales against the forecasts of ``daily_log`` for the first three holdout series."""
     panel = read_panel(spark, data_dir)
     chosen = panel.join(first_series(split_at_cutoff(baseline_rows(panel)).test), SERIES, "left_semi")
-    scored = _saved_model(spark, data_dir, "daily_log").predict(holdout_features(chosen, date_span(panel)), "pred")
+    scored = _saved_model(spark, data_dir, "daily_log").predict(holdout_features(chosen, calendar_of(panel)), "pred")
     return scored.select(series_id(), "date", "sales", "pred")
 
 
@@ -42,7 +42,7 @@ def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the saved log-scale and raw-scale models on the holdout and write their reports."""
     panel = read_panel(spark, data_dir)
     models = [_saved_model(spark, data_dir, "daily_log"), _saved_model(spark, data_dir, "daily_raw", log_target=False)]
-    test = holdout_features(panel, date_span(panel))
+    test = holdout_features(panel, calendar_of(panel))
     return evaluate_on_holdout(test, models, work_folder(spark, "saved-models")).metrics
 
 

@@ -97,12 +97,16 @@ class FeatureSettings:
         return self.lag_columns + self.rolling_columns
 
     @property
-    def feature_columns(self) -> list[str]:
-        """Names of all numeric features, in table order. The store and item indicators follow them."""
+    def date_columns(self) -> list[str]:
+        """Names of the calendar and holiday features that are switched on."""
         calendar = list(CALENDAR_COLUMNS) if self.use_calendar else []
         distance = "days_to_next_holiday" if self.next_holiday else "days_to_holiday"
-        holidays = ["is_holiday", distance] if self.use_holidays else []
-        return calendar + holidays + self.history_columns
+        return calendar + (["is_holiday", distance] if self.use_holidays else [])
+
+    @property
+    def feature_columns(self) -> list[str]:
+        """Names of all numeric features, in table order. The store and item indicators follow them."""
+        return self.date_columns + self.history_columns
 
 
 @dataclass(frozen=True)
@@ -146,7 +150,7 @@ class BoosterSettings:
     max_depth: int = 6
     learning_rate: float = 0.1
     min_rows_per_leaf: int = 30
-    max_bins: int = 64
+    max_bins: int = 32
     log_target: bool = True
     seed: int = 42
 

@@ -40,10 +40,13 @@ def enable_checkpoints(spark: SparkSession) -> None:
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to the work folder and read them from there.
 
-    The result survives the loss of executors, and the planner knows its true size when it picks a join.
+    The result survives the loss of executors, and the planner knows its true size when it picks a join. The
+    folder is new, and is removed when the application ends.
     """
     path = work_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)
+    file_system, location = _resolve(rows.sparkSession, path)
+    file_system.deleteOnExit(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

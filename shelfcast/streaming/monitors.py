@@ -60,13 +60,14 @@ class GapMonitor(StreamJob):
 
     def store_history(self, reports: DataFrame) -> None:
         """Start from the days of a sales history. Does nothing if the job has been started."""
-        self.process(reports, HISTORY_LOAD)
+        if self.series.last_load() < HISTORY_LOAD:
+            self.process(reports, HISTORY_LOAD)
 
     def process(self, batch: DataFrame, load: int) -> None:
         """Merge the batch's valid days into the runs of their series."""
         valid = batch.filter(is_valid_report())
         days = valid.select(*SERIES_DAY).distinct().selectExpr(*SERIES, "date AS first_date", "date AS last_date")
-        known = self.series.read(only=valid.select(*SERIES).distinct()).select(*SERIES, F.inline("runs"))
+        known = self.series.read(only=valid.select(*SERIES)).select(*SERIES, F.inline("runs"))
         merged = merge_runs(known.union(days)).groupBy(*SERIES)
         runs = merged.agg(F.expr("sort_array(collect_list(struct(first_date, last_date))) AS runs"))
         gaps = F.expr(

@@ -22,7 +22,8 @@ def many_ranges(configure):
 
 def test_errors_worked_out_by_hand(spark):
     rows = [("a", 10, 13.0), ("a", 20, 16.0), ("nothing sold", 0, 0.0)]
-    first, second = rows_of(evaluation.forecast_errors(frame(spark, "model string, sales bigint, forecast double", rows)))
+    scored = frame(spark, "model string, sales bigint, forecast double", rows)
+    first, second = rows_of(evaluation.forecast_errors(scored))
     assert first[1:] == pytest.approx((2, 3.5, math.sqrt(12.5), 70 / 3, 100 * (3 / 23 + 4 / 36)))
     assert second[1:] == (1, 0, 0, None, 0)
 

@@ -19,6 +19,8 @@ from shelfcast.queries.exploration_sql import ITEM_STORE_CORRELATION, MONTH_PROF
 from shelfcast.sources.tables import read_panel
 from tests.helpers import assert_same_table, column_by_date, data_folder, panel_of, rows_of, run_sql
 
+SMALL_BLOCKS = SearchSettings(block_size=8, first_blocks=2, exact_up_to=0)
+
 
 def all_correlations(folder: str) -> tuple[pd.DataFrame, pd.DataFrame]:
     panel = run_sql(folder, f"WITH {PANEL} SELECT * FROM panel").to_pandas()
@@ -39,11 +41,11 @@ def test_neighbours_are_exact_while_one_pass_reaches_every_series(spark, request
     assert rows_of(queries.nearest_series(spark, folder)) == expected != []
 
 
-def test_the_tournament_finds_good_neighbours_beyond_the_first_pass(spark):
+def test_the_search_in_blocks_finds_good_neighbours(spark):
     folder = data_folder("sf0.01")
     corr, shared = all_correlations(folder)
     best = {series: corr[series].dropna().nlargest(5) for series in corr}
-    found = nearest_series(read_panel(spark, folder), SearchSettings(block_size=8, first_blocks=2)).collect()
+    found = nearest_series(read_panel(spark, folder), SMALL_BLOCKS).collect()
     assert len({(row.series_id, row.neighbour_id) for row in found}) == len(found)
     assert len(found) >= 0.95 * sum(map(len, best.values()))
     for row in found:
@@ -52,6 +54,15 @@ def test_the_tournament_finds_good_neighbours_beyond_the_first_pass(spark):
     assert np.mean([row.corr >= best[row.series_id].min() - 0.02 for row in found]) >= 0.9
 
 
+def test_copies_find_each_other_even_when_one_pattern_fills_a_third_of_the_series(spark):
+    patterns = np.random.default_rng(2).poisson(20, (31, 365))
+    series = {(store, item): patterns[item] for item in range(1, 31) for store in range(1, 7)}
+    series |= {(store, 99): patterns[0] for store in range(1, 91)}
+    found = nearest_series(panel_of(spark, series), SMALL_BLOCKS).collect()
+    assert len(found) == 5 * len(series)
+    assert np.mean([row.corr > 0.999 for row in found]) >= 0.9
+
+
 def test_splitting_an_item_into_tiles_changes_nothing(spark, generated_data):
     tiled = item_store_correlation(read_panel(spark, generated_data), block_size=2)
     assert_same_table(tiled.toArrow(), run_sql(generated_data, ITEM_STORE_CORRELATION))
@@ -76,9 +87,8 @@ def test_decomposition_recovers_a_line_plus_a_season_for_odd_and_even_periods(sp
 
 
 def test_bootstrap_intervals_are_near_the_normal_ones_and_repeat(spark, configure, generated_data):
-    normal = {
-        row["label"]: row for sql in (WEEKDAY_PROFILE, MONTH_PROFILE) for row in run_sql(generated_data, sql).to_pylist()
-    }
+    profiles = [run_sql(generated_data, sql).to_pylist() for sql in (WEEKDAY_PROFILE, MONTH_PROFILE)]
+    normal = {row["label"]: row for profile in profiles for row in profile}
     intervals = rows_of(queries.bootstrap_profiles(spark, generated_data))
     assert len(intervals) == len(normal)
     for _, label, n_rows, mean, low, high in intervals:

@@ -11,10 +11,17 @@ from pyspark.sql import functions as F
 
 from shelfcast import PAST_ONLY, DataQualityError, FeatureSettings, SchemaError
 from shelfcast.operators import encoding, manifest
+from shelfcast.operators.calendar import calendar_of, observed_holidays, with_calendar_features
 from shelfcast.operators.encoding import Vocabulary
-from shelfcast.operators.features import complete_features, split_at_cutoff, split_features, with_calendar_features
+from shelfcast.operators.features import (
+    Split,
+    complete_features,
+    holdout_features,
+    labelled_features,
+    split_at_cutoff,
+    train_features,
+)
 from shelfcast.operators.history import with_lags, with_rolling
-from shelfcast.operators.holidays import date_span, observed_holidays, with_holiday_features, with_next_holiday
 from shelfcast.operators.panel import keyed
 from shelfcast.plans.features import build_features
 from shelfcast.settings import STANDARD
@@ -51,7 +58,7 @@ def test_past_only_features_ignore_a_days_own_and_later_sales(spark):
 
     def features_until_the_fifth(sales):
         panel = panel_of(spark, {(1, 1): sales})
-        rows = complete_features(panel, date_span(panel), settings).filter("date <= '2017-01-05'")
+        rows = complete_features(panel, calendar_of(panel), settings).filter("date <= '2017-01-05'")
         return rows_of(rows.drop("sales"))
 
     assert features_until_the_fifth([1, 2, 3, 4, 5, 6]) == features_until_the_fifth([1, 2, 3, 4, 50, 60]) != []
@@ -65,29 +72,34 @@ def test_calendar_features_at_the_edges_of_weeks_months_and_years(spark):
 
 
 def test_holidays_agree_with_pandas_over_fifty_years(spark):
-    holidays = observed_holidays(date_span(days(spark, "1980-01-01", "2030-12-31")))
+    holidays = observed_holidays(days(spark, "1980-01-01", "2030-12-31"))
     expected = USFederalHolidayCalendar().holidays(pd.Timestamp("1980-01-01"), pd.Timestamp("2030-12-31"))
     assert rows_of(holidays, "date") == [(holiday.date(),) for holiday in expected]
 
 
 def test_distances_to_the_first_and_to_the_next_holiday(spark):
-    rows = days(spark, "2017-01-01", "2017-01-02", "2017-01-15")
-    first, upcoming = with_holiday_features(rows, date_span(rows)), with_next_holiday(rows, date_span(rows))
-    assert [row[1:] for row in rows_of(first)] == [(0, 1), (1, 0), (0, -13)]
-    assert [row[-1] for row in rows_of(upcoming)] == [1, 0, 1]
+    calendar = calendar_of(days(spark, "2017-01-01", "2017-01-02", "2017-01-15"))
+    rows = rows_of(calendar, "date", "is_holiday", "days_to_holiday", "days_to_next_holiday")
+    assert [row[1:] for row in rows] == [(0, 1, 1), (1, 0, 0), (0, -13, 1)]
+
+
+def test_a_placeholder_date_adds_just_one_row_to_the_calendar(spark):
+    assert rows_of(calendar_of(days(spark, "2017-01-03", "9999-12-31")), "days_to_next_holiday") == [(0,), (13,)]
 
 
 def test_a_span_without_a_holiday_has_no_distance_to_the_first(spark):
-    rows = days(spark, "2017-03-01", "2017-03-31")
-    assert [row[1:] for row in rows_of(with_holiday_features(rows, date_span(rows)))] == [(0, None)] * 2
+    calendar = calendar_of(days(spark, "2017-03-01", "2017-03-31"))
+    assert rows_of(calendar, "is_holiday", "days_to_holiday") == [(0, None)] * 2
 
 
 @pytest.mark.parametrize("horizon", [None, 0, 2])
 def test_trimming_the_panel_does_not_change_the_split(spark, horizon):
     settings = replace(SHORT, horizon=horizon)
     panel = panel_of(spark, {(1, start + 1): [None] * start + list(range(12 - start)) for start in range(11)})
-    untrimmed = split_at_cutoff(complete_features(panel, date_span(panel), settings), settings)
-    assert rows_of(split_features(panel, settings).stacked()) == rows_of(untrimmed.stacked())
+    inputs = panel, calendar_of(panel), settings
+    untrimmed = rows_of(split_at_cutoff(complete_features(*inputs), settings).stacked())
+    assert rows_of(Split(train_features(*inputs), holdout_features(*inputs)).stacked()) == untrimmed
+    assert rows_of(labelled_features(*inputs)) == untrimmed
 
 
 def test_a_saved_vocabulary_orders_ids_as_numbers_and_leaves_unseen_ones_out(spark, tmp_path):
@@ -111,7 +123,10 @@ def test_a_vocabulary_too_large_for_one_row_stays_a_table(spark, tmp_path, monke
 
 def test_five_years_of_500_series_give_the_expected_tables(spark, tmp_path):
     panel = spark.range(500 * 1826).selectExpr(
-        "DATE'2013-01-01' + int(id DIV 500) AS date", "id % 10 + 1 AS store", "id DIV 10 % 50 + 1 AS item", "id % 97 AS sales"
+        "DATE'2013-01-01' + int(id DIV 500) AS date",
+        "id % 10 + 1 AS store",
+        "id DIV 10 % 50 + 1 AS item",
+        "id % 97 AS sales",
     )
     train, test = build_features(keyed(panel), str(tmp_path), strict=True, wide_indicators=True)
     described = json.loads(text_of(tmp_path / "manifest"))

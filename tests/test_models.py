@@ -74,7 +74,7 @@ def test_a_symmetric_tree_sets_one_bit_per_split(spark, monkeypatch):
 
 def test_ahead_features_see_nothing_of_their_own_block(spark):
     def features(sales):
-        wanted = frame(spark, "store bigint, item bigint, date date", [(store, 1, day("2017-01-11")) for store in (1, 2)])
+        wanted = panel_of(spark, {(1, 1): [0], (2, 1): [0]}, "2017-01-11").drop("sales")
         return ahead_features(panel_of(spark, {(1, 1): sales}), wanted, day("2017-01-10"), horizon=3)
 
     rows = features(range(1, 10))
