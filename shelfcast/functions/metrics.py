@@ -35,6 +35,11 @@ def relative_error(forecast: str = "forecast") -> Column:
     return F.try_divide(100 * mae(forecast), F.avg("sales"))
 
 
+def bias(forecast: str = "forecast") -> Column:
+    """The signed error as a percentage of sales, or null where nothing was sold."""
+    return F.expr(f"try_divide(100 * sum({forecast} - sales), sum(sales))")
+
+
 def smape(forecast: str = "forecast") -> Column:
     """Symmetric mean absolute percentage error, from 0 to 200. Forecasting 0 for 0 counts as no error."""
     share = F.try_divide(absolute_error(forecast), F.abs("sales") + F.abs(forecast))

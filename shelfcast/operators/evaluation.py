@@ -6,31 +6,25 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.metrics import absolute_error, naive_errors, pooled_errors, relative_error, smape
+from shelfcast.functions.metrics import absolute_error, bias, naive_errors, pooled_errors, relative_error, smape
 from shelfcast.functions.series import SERIES, SERIES_DAY
 from shelfcast.operators.folds import with_folds, with_train_sizes
 from shelfcast.operators.ordering import describe
 from shelfcast.operators.panel import latest_per_key
-from shelfcast.operators.validation import forecast_rules
+from shelfcast.operators.validation import compliant, forecast_rules
+from shelfcast.schemas import FOLD_COLUMNS, NAIVE_COLUMNS
 from shelfcast.settings import NAIVE_LAGS, QUARTERLY, BacktestSettings
 
-NAIVE_COLUMNS = [f"{metric}_naive{k}" for k in NAIVE_LAGS for metric in ("mae", "rmse")]
-FOLD_DATES = ["cutoff", "train_end", "test_start", "test_end"]
-FOLD_COUNTS = ["n_train_rows", "n_test_rows"]
-FOLD_ERRORS = ["mae", "rmse", "error", *NAIVE_COLUMNS]
-FOLD_COLUMNS = [*FOLD_DATES, *FOLD_COUNTS, *FOLD_ERRORS]
 SEASONAL_LAGS = (7, 28)
 
 
 def usable_forecasts(log: DataFrame) -> DataFrame:
     """The logged forecasts without nulls and with a finite value."""
-    return log.filter(reduce(and_, forecast_rules().values()))
+    return compliant(log, forecast_rules())
 
 
 def current_forecasts(log: DataFrame) -> DataFrame:
@@ -56,6 +50,25 @@ def forecast_errors(scored: DataFrame, by: Sequence[str] = ("model",)) -> DataFr
     )
 
 
+def errors_by_level(scored: DataFrame) -> DataFrame:
+    """Each model's errors on daily totals per ``series``, ``store``, ``item`` and for the whole ``chain``.
+
+    Noise cancels out as forecasts are added up, but a lean to one side does not. ``bias`` is that lean as a
+    percentage of sales, positive where the model forecasts too much.
+    """
+    levels = {"series": "store, item", "store": "store, 0L", "item": "0L, item", "chain": "0L, 0L"}
+    cells = ", ".join(f"'{level}', {ids}" for level, ids in levels.items())
+    repeated = scored.selectExpr(
+        "model", "cutoff", "date", "sales", "forecast", f"stack({len(levels)}, {cells}) AS (level, store, item)"
+    )
+    totals = repeated.groupBy("model", "level", "cutoff", *SERIES_DAY).agg(
+        F.sum("sales").alias("sales"), F.sum("forecast").alias("forecast")
+    )
+    return totals.groupBy("model", "level").agg(
+        F.count("*").alias("n_totals"), *pooled_errors(), relative_error().alias("error"), bias().alias("bias")
+    )
+
+
 def error_by_horizon(scored: DataFrame, horizon: int = QUARTERLY.horizon) -> DataFrame:
     """Errors per model and ``step``, the day counted from 1 at the forecast's ``cutoff``."""
     steps = scored.withColumn("step", F.datediff("date", "cutoff") + 1).filter(F.col("step").between(1, horizon))

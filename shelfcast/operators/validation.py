@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +13,8 @@ from pyspark.sql.types import DataType, DateType, LongType, NumericType, StringT
 from shelfcast.errors import DataQualityError, SchemaError
 from shelfcast.functions.metrics import is_finite
 from shelfcast.functions.text import to_day, to_whole_number
+from shelfcast.schemas import SALES_SCHEMA
 from shelfcast.settings import ANY_ID, IdLimits
-from shelfcast.sources.tables import SALES_SCHEMA
 
 # A rule is a named condition. A row breaks it where the condition is false; null breaks nothing.
 Rules = Mapping[str, Column]
@@ -38,6 +40,11 @@ def forecast_rules() -> Rules:
     return complete | {"forecast_finite": is_finite(F.col("forecast"))}
 
 
+def compliant(rows: DataFrame, rules: Rules) -> DataFrame:
+    """The rows for which every rule holds."""
+    return rows.filter(reduce(and_, rules.values()))
+
+
 def offenders(rows: DataFrame, rules: Rules) -> DataFrame:
     """The rows that break any rule, with the names of the ``broken_rules``."""
     names = [F.when(~holds, name) for name, holds in rules.items()]

@@ -60,6 +60,11 @@ def error_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.error_by_horizon(_logged_pairs(spark, data_dir))
 
 
+def errors_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each logged model's error and bias once its forecasts are added up per store, item and chain."""
+    return evaluation.errors_by_level(_logged_pairs(spark, data_dir))
+
+
 def best_model_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the better of the light and the deep model for each series, on the days that both forecast."""
     return name_series(evaluation.better_model(_logged_pairs(spark, data_dir), LIGHT.name, DEEP.name))

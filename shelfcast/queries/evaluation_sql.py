@@ -48,6 +48,17 @@ WITH {PAIRS}
 SELECT model, (date - cutoff + 1)::INT AS step, count(*) AS n_pairs, {ERRORS}
 FROM pairs WHERE step BETWEEN 1 AND 28 GROUP BY ALL"""
 
+ERRORS_BY_LEVEL = f"""
+WITH {PAIRS},
+totals AS (
+    SELECT model, ['series', 'store', 'item', 'chain'][grouping(store, item) + 1] AS level,
+        sum(sales) AS sales, sum(forecast) AS forecast
+    FROM pairs GROUP BY model, cutoff, date, CUBE (store, item)
+)
+SELECT model, level, count(*) AS n_totals, {ERRORS}, {RELATIVE_ERROR},
+    100 * (sum(forecast) / nullif(sum(sales), 0) - 1) AS bias
+FROM totals GROUP BY model, level"""
+
 BEST_MODEL_PER_SERIES = f"""
 WITH {PAIRS}
 SELECT series_id, count(*) AS n_pairs, avg(l.miss) AS mae_light, avg(d.miss) AS mae_deep,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.series import SERIES, series_id
-from shelfcast.operators import bootstrap, correlation, decomposition, exploration, neighbours, pivot
+from shelfcast.operators import bootstrap, correlation, decomposition, demand, exploration, neighbours, pivot
 from shelfcast.operators.panel import keyed, name_series
 from shelfcast.sources.sinks import write_csv
 from shelfcast.sources.storage import work_folder
@@ -116,3 +116,8 @@ def seasonal_decompose(spark: SparkSession, data_dir: str) -> DataFrame:
 def seasonal_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how much of each series' variation its weekly and its yearly season explain."""
     return name_series(decomposition.seasonal_strength(read_panel(spark, data_dir)))
+
+
+def demand_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class every series by how often and how evenly it sells, to see where the shared model fits."""
+    return name_series(demand.demand_classes(read_panel(spark, data_dir)))

@@ -135,3 +135,15 @@ SEASONAL_STRENGTH = f"WITH {PANEL} " + " UNION ALL ".join(
     FROM {_decomposed(period)} GROUP BY series_id"""
     for period in (7, 365)
 )
+
+DEMAND_CLASSES = f"""
+WITH {PANEL}
+SELECT series_id, count(*) AS n_rows, count(*) / nullif(count(*) FILTER (sales > 0), 0) AS demand_interval,
+    var_pop(sales) FILTER (sales > 0) / (avg(sales) FILTER (sales > 0)) ** 2 AS size_variation,
+    coalesce(
+        ['smooth', 'erratic', 'intermittent', 'lumpy'][
+            1 + (size_variation > 0.49)::INT + 2 * (demand_interval > 1.32)::INT
+        ],
+        'none'
+    ) AS demand_class
+FROM panel GROUP BY series_id"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators import continuity, panel, sales_files
+from shelfcast.operators import continuity, demand, panel, sales_files
 from shelfcast.operators.panel import keyed, name_series
 from shelfcast.plans import ingest
 from shelfcast.sources.landing import land_files
@@ -69,3 +69,8 @@ def continuity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make every series continuous by adding its missing days with zero sales."""
     return keyed(panel.fill_gaps(read_panel(spark, data_dir)), "is_filled")
+
+
+def sales_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the days that sold far more than the four weeks before: bulk orders, or errors to check."""
+    return name_series(demand.sales_spikes(read_panel(spark, data_dir)))

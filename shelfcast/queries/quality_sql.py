@@ -1,6 +1,6 @@
 """The results of :mod:`shelfcast.queries.quality`, stated in DuckDB's SQL."""
 
-from shelfcast.queries.common_sql import FILLED, IS_VALID, PANEL, gaps_of
+from shelfcast.queries.common_sql import FILLED, HISTORY, IS_VALID, PANEL, gaps_of
 
 SALES_LINES = r"""
 lines AS (
@@ -122,3 +122,8 @@ SELECT series.*, coalesce(n_backward, 0) AS n_backward, coalesce(n, 0) AS n_gaps
 FROM series LEFT JOIN backward USING (series_id) LEFT JOIN breaks USING (series_id)"""
 
 FILL_GAPS = f"WITH {PANEL}, {FILLED} SELECT * FROM filled"
+
+SALES_SPIKES = f"""
+WITH {HISTORY}
+SELECT series_id, date, sales, past_mean_28 AS usual_sales, (sales - past_mean_28) / greatest(past_std_28, 1) AS score
+FROM history WHERE score > 6"""

@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import StorageLevel, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
@@ -45,9 +45,9 @@ def derived_session(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSe
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for a block. Their lineage stays, so lost parts are recomputed."""
-    rows.persist()
+    rows.persist(level)
     try:
         yield rows
     finally:
@@ -59,8 +59,7 @@ def run_together(
 ) -> list[Result]:
     """Submit independent Spark actions side by side and return their results in order.
 
-    A tree fit is a long chain of short jobs that leaves executors idle in between; running several fills
-    those pauses. The threads inherit the caller's job group, so cancelling it cancels them all.
+    The threads inherit the caller's job group, so cancelling it cancels them all.
     """
     with ThreadPoolExecutor(parallelism) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

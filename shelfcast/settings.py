@@ -116,12 +116,12 @@ class BacktestSettings:
     Attributes:
         cutoffs: First test day of each fold; by default the quarter starts of 2015 and 2016.
         horizon: Length of each test window, in days.
-        parallelism: How many folds are submitted to the cluster at the same time.
+        parallelism: The most folds to run at the same time. Large folds run one by one.
     """
 
     cutoffs: tuple[date, ...] = tuple(date(year, month, 1) for year in (2015, 2016) for month in (1, 4, 7, 10))
     horizon: int = 28
-    parallelism: int = 4
+    parallelism: int = 8
 
     def __post_init__(self) -> None:
         if not self.cutoffs or len(set(self.cutoffs)) != len(self.cutoffs):

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.text import json_members, json_number, to_day, to_finite_number, to_whole_number
-from shelfcast.operators.evaluation import FOLD_COLUMNS, FOLD_COUNTS, FOLD_DATES
 from shelfcast.operators.panel import latest_per_key
+from shelfcast.schemas import FOLD_COLUMNS, FOLD_TYPES
 from shelfcast.sources.lines import lines_of_texts, with_fields
 
 RUN = ["experiment", "model"]
@@ -54,5 +54,5 @@ def saved_metrics(reports: DataFrame) -> DataFrame:
 
 
 def _typed(name: str) -> Column:
-    convert = to_day if name in FOLD_DATES else to_whole_number if name in FOLD_COUNTS else to_finite_number
+    convert = {"date": to_day, "bigint": to_whole_number, "double": to_finite_number}[FOLD_TYPES[name]]
     return convert(F.col(name))

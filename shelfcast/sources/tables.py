@@ -6,31 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.panel import to_panel
+from shelfcast.schemas import SCHEMAS
 from shelfcast.settings import IdLimits
 
-SALES_SCHEMA = "date date, store bigint, item bigint, sales bigint"
-PANEL_SCHEMA = "date date, series_id string, store bigint, item bigint, sales bigint"
-
-SCHEMAS = {
-    "daily_sales": f"row_id bigint, {SALES_SCHEMA}, loaded_at timestamp",
-    "sales_feed": f"msg_id bigint, {SALES_SCHEMA}, sent_at timestamp",
-    "sales_files": "file_id bigint, file_name string, delivered_at timestamp, content string",
-    "forecast_log": (
-        "forecast_id bigint, model string, cutoff date, date date, store bigint, item bigint, forecast double"
-    ),
-    "forecast_requests": "request_id bigint, date date, store bigint, item bigint",
-    "run_reports": (
-        "report_id bigint, experiment bigint, model string, saved_at timestamp,"
-        " fold_csv string, metrics_json string"
-    ),
-    "model_trees": (
-        "tree_id bigint, model string, splits array<struct<feature: string, threshold: double>>,"
-        " leaves array<double>"
-    ),
-    "store_list": "store bigint, store_name string",
-    "item_list": "item bigint, item_name string",
-}
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps one of its tables."""

@@ -15,7 +15,7 @@ from shelfcast.operators.continuity import merge_runs
 from shelfcast.operators.evaluation import current_forecasts
 from shelfcast.operators.panel import latest_reports
 from shelfcast.plans.incremental import HISTORY_LOAD, StoredPanel
-from shelfcast.sources.tables import SALES_SCHEMA
+from shelfcast.schemas import SALES_SCHEMA
 from shelfcast.sources.upsert_table import UpsertTable
 from shelfcast.streaming.job import StreamJob
 

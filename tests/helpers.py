@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfcast.sources.tables import SCHEMAS, table_path
+from shelfcast.schemas import SCHEMAS
+from shelfcast.sources.tables import table_path
 
 PANEL = "store bigint, item bigint, date date, sales bigint"
 

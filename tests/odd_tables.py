@@ -8,7 +8,8 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from shelfcast.sources.tables import SCHEMAS, table_path
+from shelfcast.schemas import SCHEMAS
+from shelfcast.sources.tables import table_path
 from tests.helpers import arrow_table, day
 
 NOON = datetime(2018, 1, 2, 12, tzinfo=UTC)

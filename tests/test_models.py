@@ -17,8 +17,8 @@ from shelfcast.models.symmetric_trees import SymmetricTrees
 from shelfcast.operators.ahead import ahead_features
 from shelfcast.queries import scoring as queries
 from shelfcast.queries.common_sql import PANEL
+from shelfcast.schemas import SCHEMAS
 from shelfcast.settings import QUARTERLY
-from shelfcast.sources.tables import SCHEMAS
 from tests.helpers import column_by_date, day, frame, panel_of, rows_of, run_sql
 
 STUMPS = replace(LIGHT, n_trees=1, max_depth=1, min_rows_per_leaf=1)

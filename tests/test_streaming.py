@@ -9,8 +9,9 @@ from pyspark.errors import StreamingQueryException
 from shelfcast import LIGHT, PAST_ONLY
 from shelfcast.models.means import MeanModel
 from shelfcast.queries import streams_sql
+from shelfcast.schemas import SCHEMAS
 from shelfcast.sources.landing import land_files
-from shelfcast.sources.tables import SCHEMAS, read_id_limits, read_panel, read_table
+from shelfcast.sources.tables import read_id_limits, read_panel, read_table
 from shelfcast.sources.upsert_table import UpsertTable
 from shelfcast.streaming.monitors import DailyTotals, ErrorMonitor, GapMonitor
 from shelfcast.streaming.panel import FeedValidation, FileIngest, PanelUpsert

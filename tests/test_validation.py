@@ -11,7 +11,8 @@ from shelfcast.operators import continuity
 from shelfcast.operators.panel import fill_gaps, to_panel
 from shelfcast.operators.validation import enforce_schema, validate_sales
 from shelfcast.plans import ingest
-from shelfcast.sources.tables import PANEL_SCHEMA, SALES_SCHEMA, read_table
+from shelfcast.schemas import PANEL_SCHEMA, SALES_SCHEMA
+from shelfcast.sources.tables import read_table
 from tests.helpers import day, frame, panel_of, rows_of
 
 LIMITS = IdLimits(max_store=10, max_item=50)
