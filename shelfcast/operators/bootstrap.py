@@ -34,6 +34,8 @@ def bootstrap_profiles(panel: DataFrame, resamples: int = 1_000, seed: int = 42)
     )
     counts = (
         cells.select(F.explode(labels).alias(*GROUP), "sales", "count")
+        # The counts are few bytes but much work, so they are spread over all cores.
+        .repartition(panel.sparkSession.sparkContext.defaultParallelism, "sales")
         .groupBy(*GROUP, "sales")
         .agg(F.sum("count").alias("count"))
         .withColumn("stream", F.shiftrightunsigned(F.xxhash64(F.lit(seed), *GROUP, "sales"), 1))

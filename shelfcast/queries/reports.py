@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import comparison, evaluation
+from shelfcast.schemas import FOLD_ERRORS
 from shelfcast.settings import DEEP, LIGHT
 from shelfcast.sources.reports import RUN, latest_saves, saved_folds, saved_metrics
 from shelfcast.sources.sinks import write_json
@@ -45,7 +46,7 @@ def backtest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize each saved backtest report over its cutoffs and write the summaries as JSON."""
     reports = _reports(spark, data_dir)
     # A row without values per report keeps the reports that have no cutoff.
-    folds = saved_folds(reports, evaluation.FOLD_ERRORS).unionByName(reports.select(*RUN), allowMissingColumns=True)
+    folds = saved_folds(reports, FOLD_ERRORS).unionByName(reports.select(*RUN), allowMissingColumns=True)
     return write_json(evaluation.backtest_summary(folds, RUN), work_folder(spark, "backtest-summary"))
 
 

@@ -9,7 +9,7 @@ import pytest
 from pandas.tseries.holiday import USFederalHolidayCalendar
 from pyspark.sql import functions as F
 
-from shelfcast import PAST_ONLY, DataQualityError, FeatureSettings, SchemaError
+from shelfcast import PAST_ONLY, DataQualityError, FeatureSettings, IdLimits, SchemaError
 from shelfcast.operators import encoding, manifest
 from shelfcast.operators.calendar import calendar_of, observed_holidays, with_calendar_features
 from shelfcast.operators.encoding import Vocabulary
@@ -161,6 +161,12 @@ def test_a_strict_build_reports_and_stops_on_repeats_and_gaps(spark, tmp_path):
     assert column_by_date(filled.train, "sales") == [0, 1, 1]
 
 
+def test_a_strict_build_stops_on_ids_beyond_the_limits(spark, tmp_path):
+    panel = keyed(panel_of(spark, {(1, 1): [1], (11, 1): [1, 1]}))
+    with pytest.raises(DataQualityError, match="has invalid_rows: 2$"):
+        build_features(panel, str(tmp_path), SHORT, IdLimits(max_store=10), strict=True)
+
+
 def test_a_build_refuses_unknown_columns(spark, tmp_path):
     with pytest.raises(SchemaError):
         build_features(keyed(panel_of(spark, {(1, 1): [1]})).withColumn("promo", F.lit(1)), str(tmp_path))

@@ -1,12 +1,18 @@
 """Reading delivered CSV files, and writing and reading back tables and reports."""
 
+import csv
+import io
 import json
 import os
+import random
+from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from shelfcast import DataQualityError, IdLimits
+from shelfcast.functions.text import header_names
 from shelfcast.plans.ingest import prepare_panel
 from shelfcast.sources.landing import land_files
 from shelfcast.sources.panel_files import read_panel_csv, write_panel_csv
@@ -24,6 +30,17 @@ def inbox(tmp_path):
     return folder
 
 
+def test_fields_come_back_as_a_standard_csv_writer_wrote_them(spark):
+    noise, lines = random.Random(7), []
+    for _ in range(500):
+        fields = ["".join(noise.choices('a1 ,";é\\', k=noise.randrange(5))) for _ in range(noise.randrange(1, 5))]
+        text = io.StringIO()
+        csv.writer(text, quoting=noise.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]), lineterminator="").writerow(fields)
+        lines.append((text.getvalue(), fields))
+    table = frame(spark, "line string, fields array<string>", lines)
+    assert rows_of(table.filter(header_names(F.col("line")) != F.col("fields"))) == []
+
+
 def test_rejected_lines_are_quarantined_with_their_place_and_reason(spark, inbox, tmp_path):
     # Made-up files with deliberate faults.
     (inbox / "a.csv").write_text(f"\n{HEADER}\n2017-01-01,1,1,1\n\nx,1,1,1\n2017-01-01,3,1,1\n2017-01-01,1\n")
@@ -112,3 +129,9 @@ def test_work_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = work_folder(spark, "x"), work_folder(spark, "x")
     assert first != second
     assert first.startswith(spark.conf.get(WORK_FOLDER_SETTING))
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match=WORK_FOLDER_SETTING):
+        work_folder(cluster, "x")
