@@ -27,7 +27,7 @@ def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     panel, output = read_panel(spark, data_dir), work_folder(spark, "scoring")
     test = write_feature_table(holdout_features(panel, calendar_of(panel)), f"{output}/test")
     model = load_model(spark, table_path(data_dir, "model_trees"), "daily_log")
-    return score_table(model, test, f"{output}/forecasts")
+    return score_table(model, test, output)
 
 
 def actual_vs_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,15 @@
-"""Writers for tables and reports. Each replaces an earlier output and returns the rows as read back."""
+"""Writers for tables and reports. Each returns the rows as read back.
+
+A writer replaces a table that an earlier run left at its path, but refuses a path that holds anything else.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from shelfcast.sources.storage import is_occupied, matching_paths
+
 # Standard CSV quoting, and no trimming, so that text comes back as it was written.
 _CSV_OPTIONS = {
     "header": True,
@@ -16,7 +21,7 @@ _CSV_OPTIONS = {
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table."""
-    rows.write.parquet(path, mode="overwrite")
+    _replacing(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -25,7 +30,7 @@ def write_csv(rows: DataFrame, path: str, *, multi_line: bool = False) -> DataFr
 
     Set ``multi_line`` if a text column may hold line breaks; such files cannot be split when read.
     """
-    rows.write.options(**_CSV_OPTIONS).csv(path, mode="overwrite")
+    _replacing(rows, path).options(**_CSV_OPTIONS).csv(path)
     return read_csv(rows.sparkSession, path, rows.schema, multi_line=multi_line)
 
 
@@ -38,5 +43,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, *, multi_
 
 def write_json(rows: DataFrame, path: str) -> DataFrame:
     """Write one JSON object per row, null fields included."""
-    rows.write.json(path, mode="overwrite", ignoreNullFields=False)
+    _replacing(rows, path).json(path, ignoreNullFields=False)
     return rows.sparkSession.read.json(path, schema=rows.schema, mode="FAILFAST")
+
+
+def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    spark = rows.sparkSession
+    if is_occupied(spark, path) and not matching_paths(spark, path + "/{_SUCCESS,_temporary,part-00000*}"):
+        raise FileExistsError(f"{path} holds something other than an earlier output, so it is not replaced")
+    return rows.write.mode("overwrite")

@@ -62,6 +62,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def is_occupied(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file, or a folder with anything in it."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location) and file_system.listStatusIterator(location).hasNext()
+
+
 def folder_state(spark: SparkSession, path: str) -> str:
     """The number and total size of the files under ``path``, as a text that changes when files arrive."""
     file_system, location = _resolve(spark, path)

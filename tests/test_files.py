@@ -125,6 +125,14 @@ def test_json_keeps_null_fields(spark, tmp_path):
     assert json.loads(text_of(tmp_path)) == {"mae": 1.5, "mae_std": None}
 
 
+def test_a_writer_leaves_other_files_and_folders_alone(spark, inbox):
+    (inbox / "notes.txt").write_text("keep")
+    for path in (inbox, inbox / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            write_csv(spark.range(1), str(path))
+    assert (inbox / "notes.txt").read_text() == "keep"
+
+
 def test_work_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = work_folder(spark, "x"), work_folder(spark, "x")
     assert first != second

@@ -1,5 +1,6 @@
 """Streams that get their input out of order and fail in the middle of a batch must still end up right."""
 
+import os
 from dataclasses import replace
 from datetime import UTC, datetime
 
@@ -18,6 +19,7 @@ from shelfcast.streaming.panel import FeedValidation, FileIngest, PanelUpsert
 from shelfcast.streaming.replay import append_parquet, waves
 from shelfcast.streaming.serving import LatestFeatures, ModelRefresh, RequestScoring
 from tests.helpers import Stopped, assert_same_table, day, frame, panel_of, rows_of, run_sql
+from tests.odd_tables import HEADER
 
 
 @pytest.fixture
@@ -51,6 +53,17 @@ def test_file_ingest(spark, odd_data, tmp_path, survives):
     assert rows_of(refused) == [(file_id,) for file_id in (-3, -2, -1, 1, 2, 3, 4, 5)]
 
 
+def test_a_file_that_arrives_years_late_is_still_read(spark, tmp_path):
+    job, inbox = FileIngest(spark, f"{tmp_path}/job"), tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "new.csv").write_text(f"{HEADER}\n2017-01-01,1,1,1\n")
+    job.catch_up(str(inbox))
+    (inbox / "old.csv").write_text(f"{HEADER}\n2017-01-01,1,1,9\n2017-01-02,1,1,2\n")
+    os.utime(inbox / "old.csv", (1_000, 1_000))
+    job.catch_up(str(inbox))
+    assert rows_of(job.result(), "sales") == [(1,), (2,)]
+
+
 def test_feed_validation_passes_each_message_on_once(spark, odd_data, tmp_path, survives):
     job, feed = FeedValidation(spark, str(tmp_path)), read_table(spark, odd_data, "sales_feed")
     survives(job, "sales_feed", streams_sql.STREAM_VALIDATE_FEED)
