@@ -26,12 +26,13 @@ class MeanModel:
 
     @classmethod
     def fit(cls, train: DataFrame, path: str) -> MeanModel:
-        """Fit the weekday model in one aggregation and save it under ``path``."""
-        weekdays = ", ".join(f"avg(level) FILTER (WHERE dow = {dow})" for dow in range(len(WEEKDAY_LABELS)))
-        levels = train.selectExpr(*SERIES, "weekday(date) AS dow", "log1p(sales) AS level")
-        means = levels.groupBy(*SERIES).agg(
-            F.count("*").alias("n_rows"),
-            F.avg("level").alias("series_mean"),
+        """Fit the weekday model in one pass and save it under ``path``."""
+        cells = train.groupBy(*SERIES, F.weekday("date").alias("dow"))
+        sums = cells.agg(F.count("*").alias("n"), F.sum(F.log1p("sales")).alias("total"))
+        weekdays = ", ".join(f"max(total / n) FILTER (WHERE dow = {dow})" for dow in range(len(WEEKDAY_LABELS)))
+        means = sums.groupBy(*SERIES).agg(
+            F.sum("n").alias("n_rows"),
+            F.expr("sum(total) / sum(n)").alias("series_mean"),
             F.expr(f"array({weekdays})").alias("weekday_means"),
         )
         return cls._of(write_parquet(means, path))

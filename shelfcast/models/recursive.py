@@ -16,6 +16,7 @@ from shelfcast.functions.metrics import mae, pooled_errors
 from shelfcast.functions.series import SERIES, by_date
 from shelfcast.models.symmetric_trees import SymmetricTrees
 from shelfcast.operators.folds import date_array
+from shelfcast.operators.history import last_rows
 from shelfcast.operators.panel import cluster_by_series
 from shelfcast.session import ship_with_tasks
 from shelfcast.settings import QUARTERLY, STANDARD, BacktestSettings
@@ -30,7 +31,7 @@ HISTORY_ROWS = max(*LAGS, *PAST_MEANS)
 
 def recursive_forecast(panel: DataFrame, model: SymmetricTrees, horizon: int = QUARTERLY.horizon) -> DataFrame:
     """``step, date, forecast`` for the days after each series' last row. Short series are left out."""
-    recent = _with_expiry(panel).filter("pushed_out_on IS NULL")
+    recent = last_rows(cluster_by_series(panel), HISTORY_ROWS)
     origins = recent.groupBy(*SERIES).agg(
         F.expr("sort_array(collect_list(struct(date, sales))).sales AS history"),
         F.date_add(F.max("date"), 1).alias("start"),
@@ -45,7 +46,9 @@ def recursive_backtest(panel: DataFrame, model: SymmetricTrees, settings: Backte
 
     ``mae_last`` is the error of carrying the last value before the cutoff forward instead.
     """
-    near = _with_expiry(panel).withColumn("cutoff", F.explode(date_array(settings.cutoffs))).filter(
+    # A row is in a cutoff's history unless the later row that pushes it out also lies before the cutoff.
+    rows = cluster_by_series(panel).withColumn("pushed_out_on", F.lead("date", HISTORY_ROWS).over(by_date()))
+    near = rows.withColumn("cutoff", F.explode(date_array(settings.cutoffs))).filter(
         f"date < cutoff + {settings.horizon} AND (pushed_out_on IS NULL OR pushed_out_on >= cutoff)"
     )
     windows = near.groupBy(*SERIES, "cutoff").agg(
@@ -63,11 +66,6 @@ def recursive_backtest(panel: DataFrame, model: SymmetricTrees, settings: Backte
     )
 
 
-def _with_expiry(panel: DataFrame) -> DataFrame:
-    """Add ``pushed_out_on``, the date of the later row that pushes this one out of the history, if any."""
-    return cluster_by_series(panel).withColumn("pushed_out_on", F.lead("date", HISTORY_ROWS).over(by_date()))
-
-
 def _path(model: SymmetricTrees, start: str, horizon: int) -> Column:
     """The array of forecasts that continues ``history`` from the date in the column ``start``."""
 

@@ -69,6 +69,11 @@ def after_warmup(panel: DataFrame, n_rows: int = STANDARD.warmup_rows) -> DataFr
     return keep_where(panel, row_no() > n_rows)
 
 
+def last_rows(panel: DataFrame, n_rows: int) -> DataFrame:
+    """Keep each series' newest ``n_rows``."""
+    return keep_where(panel, F.lead("date", n_rows).over(by_date()).isNull())
+
+
 def _lags(lags: Sequence[int]) -> dict[str, Column]:
     series = by_date()
     return {f"lag_{k}": F.lag("sales", k).over(series).cast("double") for k in lags}

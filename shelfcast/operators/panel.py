@@ -45,13 +45,13 @@ def to_panel(reports: DataFrame, arrival: str = "row_id") -> DataFrame:
     return latest_reports(reports.withColumn("arrival", F.col(arrival)), "arrival").drop("arrival")
 
 
-def cluster_by_series(panel: DataFrame) -> DataFrame:
+def cluster_by_series(panel: DataFrame, day: str = "date") -> DataFrame:
     """Bring each series together in date order, ahead of windows or aggregations by series.
 
     This is the shuffle that they would make themselves. Sorting on one packed number lets Spark use radix sort,
     after which their own sort on three columns finds each series in order already and takes a fraction of the time.
     """
-    packed = F.expr("shiftleft(xxhash64(store, item), 16) | (unix_date(date) & 65535)")
+    packed = F.expr(f"shiftleft(xxhash64(store, item), 16) | (unix_date({day}) & 65535)")
     return panel.repartition(*SERIES).sortWithinPartitions(packed)
 
 

@@ -21,6 +21,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "3")
         .config("spark.driver.memory", "4g")
+        # The suite runs thousands of tiny jobs, whose time goes mostly into allocating buffers.
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
+        .config("spark.buffer.pageSize", "1m")
+        .config("spark.broadcast.blockSize", "256k")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("work")))
         # Far from UTC, so that any dependence on the time zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
