@@ -39,7 +39,8 @@ def derived_session(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSe
     derived = spark.newSession()
     inherited = derived.conf.getAll
     for name, value in {**defaults, **spark.conf.getAll}.items():
-        if inherited.get(name) != value:
+        is_fixed = name.startswith("spark.") and not derived.conf.isModifiable(name)
+        if inherited.get(name) != value and not is_fixed:
             derived.conf.set(name, value)
     return derived
 
@@ -54,9 +55,7 @@ def cached(rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_D
         rows.unpersist()
 
 
-def run_together(
-    spark: SparkSession, actions: Iterable[Callable[[], Result]], parallelism: int = 4
-) -> list[Result]:
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]], parallelism: int = 4) -> list[Result]:
     """Submit independent Spark actions side by side and return their results in order.
 
     The threads inherit the caller's job group, so cancelling it cancels them all.

@@ -11,6 +11,7 @@ from shelfcast import LIGHT, PAST_ONLY
 from shelfcast.models.means import MeanModel
 from shelfcast.queries import streams_sql
 from shelfcast.schemas import SCHEMAS
+from shelfcast.session import derived_session
 from shelfcast.sources.landing import land_files
 from shelfcast.sources.tables import read_id_limits, read_panel, read_table
 from shelfcast.sources.upsert_table import UpsertTable
@@ -74,6 +75,27 @@ def test_feed_validation_passes_each_message_on_once(spark, odd_data, tmp_path,
     assert job.result().groupBy().sum("n_deliveries", "n_messages").first() == (2 * feed.count(), written.count())
 
 
+def test_a_streams_session_keeps_the_callers_settings_and_leaves_them_alone(spark, configure):
+    listing = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    configure("spark.sql.shuffle.partitions", 5)
+    # A second builder call puts even settings that can no longer change into the session.
+    spark.builder.config("spark.executor.memory", "3g").getOrCreate()
+    derived = derived_session(spark, {"spark.sql.shuffle.partitions": "9", listing: "2"})
+    assert (derived.conf.get("spark.sql.shuffle.partitions"), derived.conf.get(listing)) == ("5", "2")
+    assert spark.conf.get(listing, None) is None
+
+
+def test_totals_and_counts_stay_right_across_snapshots(spark, odd_data, tmp_path):
+    feed = read_table(spark, odd_data, "sales_feed")
+    totals, validation = DailyTotals(spark, f"{tmp_path}/totals"), FeedValidation(spark, f"{tmp_path}/validation")
+    totals.panel.table = replace(totals.panel.table, snapshot_every=1)
+    validation.valid = replace(validation.valid, snapshot_every=1)
+    for job, sql in ((totals, streams_sql.STREAM_DAILY_TOTALS), (validation, streams_sql.STREAM_VALIDATE_FEED)):
+        append_parquet(feed.repartition(3), f"{job.output}/inbox")
+        job.start(f"{job.output}/inbox", max_files=1).awaitTermination()
+        assert_same_table(job.result().toArrow(), run_sql(odd_data, sql))
+
+
 def test_panel_upsert(spark, tmp_path, survives):
     survives(PanelUpsert(spark, str(tmp_path)), "sales_feed", streams_sql.STREAM_UPSERT_PANEL)
 
