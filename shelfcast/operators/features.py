@@ -10,10 +10,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.series import by_date
+from shelfcast.functions.series import SERIES, by_date
 from shelfcast.operators.calendar import with_date_features
 from shelfcast.operators.history import after_warmup, keep_where, row_no, with_history_features, with_lags
-from shelfcast.operators.panel import cluster_by_series
+from shelfcast.operators.panel import cluster_by_series, fill_gaps
 from shelfcast.settings import NAIVE_LAGS, STANDARD, FeatureSettings
 
 
@@ -29,6 +29,11 @@ class Split(NamedTuple):
         return train.unionByName(self.test.withColumn("split", F.lit("test")))
 
 
+def apply_gap_setting(panel: DataFrame, settings: FeatureSettings) -> DataFrame:
+    """The panel with its missing days filled, if the settings ask for that."""
+    return fill_gaps(panel).drop("is_filled") if settings.fill_gaps else panel
+
+
 def complete_features(panel: DataFrame, calendar: DataFrame, settings: FeatureSettings = STANDARD) -> DataFrame:
     """Add the numeric features, and keep the rows that have all of them."""
     rows = with_date_features(with_history_features(panel, settings), calendar, settings.date_columns)
@@ -48,6 +53,12 @@ def split_at_cutoff(rows: DataFrame, settings: FeatureSettings = STANDARD) -> Sp
     return Split(rows.filter(is_train), test)
 
 
+def holdout_series(panel: DataFrame, settings: FeatureSettings = STANDARD) -> DataFrame:
+    """``store, item`` of the series that have test rows: they outlast the warm-up and reach the cutoff."""
+    has_test_rows = (F.count("*") > settings.warmup_rows) & (F.max("date") >= settings.cutoff)
+    return panel.groupBy(*SERIES).agg(has_test_rows.alias("is_tested")).filter("is_tested").select(*SERIES)
+
+
 def train_features(panel: DataFrame, calendar: DataFrame, settings: FeatureSettings = STANDARD) -> DataFrame:
     """The train part of the complete feature rows. Features only look back, so later rows are never read."""
     return complete_features(cluster_by_series(panel.filter(F.col("date") < settings.cutoff)), calendar, settings)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.functions.series import SERIES, series_id
 from shelfcast.models import recursive
@@ -11,7 +12,7 @@ from shelfcast.models.means import MeanModel
 from shelfcast.models.symmetric_trees import SymmetricTrees
 from shelfcast.operators.calendar import calendar_of
 from shelfcast.operators.exploration import first_series
-from shelfcast.operators.features import baseline_rows, holdout_features, split_at_cutoff
+from shelfcast.operators.features import baseline_rows, holdout_features, holdout_series, split_at_cutoff
 from shelfcast.operators.panel import name_series
 from shelfcast.plans.backtest import MeanTrainer, run_backtest
 from shelfcast.plans.scoring import load_model, score_table
@@ -33,7 +34,7 @@ def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def actual_vs_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set actual sales against the forecasts of ``daily_log`` for the first three holdout series."""
     panel = read_panel(spark, data_dir)
-    chosen = panel.join(first_series(split_at_cutoff(baseline_rows(panel)).test), SERIES, "left_semi")
+    chosen = panel.join(F.broadcast(first_series(holdout_series(panel))), SERIES, "left_semi")
     scored = _saved_model(spark, data_dir, "daily_log").predict(holdout_features(chosen, calendar_of(panel)), "pred")
     return scored.select(series_id(), "date", "sales", "pred")
 

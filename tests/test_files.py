@@ -15,6 +15,7 @@ from shelfcast import DataQualityError, IdLimits
 from shelfcast.functions.text import header_names
 from shelfcast.plans.ingest import prepare_panel
 from shelfcast.sources.landing import land_files
+from shelfcast.sources.lines import lines_of_files, scan_lines
 from shelfcast.sources.panel_files import read_panel_csv, write_panel_csv
 from shelfcast.sources.sinks import write_csv, write_json
 from shelfcast.sources.storage import WORK_FOLDER_SETTING, work_folder
@@ -76,6 +77,17 @@ def test_a_file_read_in_many_splits_keeps_its_header_and_line_numbers(spark, con
     assert bad_lines == [(200,), (250,), (300,), (350,)]
 
 
+def test_line_numbers_survive_the_loss_of_cached_lines(spark, configure, inbox):
+    configure("spark.sql.files.maxPartitionBytes", 200)
+    (inbox / "numbers.csv").write_text("\n".join(str(no) for no in range(1, 400)))
+    with lines_of_files(scan_lines(spark.read, str(inbox)), ["sales"]) as lines:
+        for _ in range(2):
+            assert rows_of(lines, "line_no", "line") == [(no, str(no)) for no in range(1, 400)]
+            for rdd_id in spark._jsc.getPersistentRDDs():
+                spark._jsc.sc().env().blockManager().master().removeRdd(rdd_id, True)
+            configure("spark.sql.files.maxPartitionBytes", 300)
+
+
 def test_among_plain_files_the_one_modified_last_wins(spark, inbox, tmp_path):
     for name, modified in (("a", 2_000), ("b", 3_000), ("c", 1_000)):
         (inbox / f"{name}.csv").write_text(f"{HEADER}\n2017-01-01,1,1,{modified}\n")
