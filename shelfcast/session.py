@@ -45,6 +45,22 @@ def derived_session(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSe
     return derived
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings to the actions of a block, and restore the earlier ones after it."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 @contextmanager
 def cached(rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for a block. Their lineage stays, so lost parts are recomputed."""

@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +32,18 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder in the shared work folder, which is removed when the block ends."""
+    path = work_folder(spark, purpose)
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
 def enable_checkpoints(spark: SparkSession) -> None:
     """Let long iterative fits cut their lineage in the shared work folder."""
     root = work_root(spark)
