@@ -65,6 +65,21 @@ def find_sorted(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(table[places] == keys, places, -1)
 
 
+class HashSet:
+    """Sorted 64-bit hashes, behind a table of their first bits that turns most other hashes away at once."""
+
+    def __init__(self, members: np.ndarray) -> None:
+        n_bits = min(len(members).bit_length() + 8, 24)
+        self._members, self._shift, self._is_used = members, 64 - n_bits, np.zeros(1 << n_bits, bool)
+        self._is_used[members >> self._shift] = True
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions in ``hashes`` of those that are members, and their places among the members."""
+        likely = np.flatnonzero(self._is_used.take((hashes >> self._shift).view(np.int64)))
+        places = find_sorted(self._members, hashes[likely])
+        return likely[places >= 0], places[places >= 0]
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers, one to one."""
     mixed = values.astype(np.uint64)

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import find_sorted, hash_spans, mix, offsets_of, owners, ranges, sums
+from shelfcast.llm.arrays import HashSet, hash_spans, mix, owners, ranges, sums
 from shelfcast.llm.counting import add_up
 from shelfcast.llm.tables import steps
 from shelfcast.llm.texts import CharacterTable, Kernel, Texts, Words, annotate, histograms, pieces
@@ -111,7 +111,7 @@ def judge_quality(
       from it. A row's own ``lang`` is not trusted. All three are null for too short a text, or without any profile.
     - ``kept``: the text passes the base rules and neither distance is too large.
 
-    A null text is empty, and so fails. Words and lines are compared by 64-bit hashes. Rows are never merged or shuffled.
+    A null text is empty, and so fails. Words and lines are compared by 64-bit hashes. Repeated rows all stay.
     """
 
     def start_task() -> Kernel:
@@ -172,13 +172,8 @@ def _chance_divergence(n_bins: np.ndarray | int, n_drawn: np.ndarray) -> np.ndar
 
 
 def _divergences(by_class: np.ndarray, words: Words, profile: LanguageProfile) -> tuple[np.ndarray, np.ndarray]:
-    n_bins = len(profile.word_shares)
-    # Most words are not common, which their hash's first bits already show.
-    may_be_common = np.zeros(1 << 12, bool)
-    may_be_common[profile.common_words >> 52] = True
-    likely = np.flatnonzero(may_be_common[(words.hashes >> 52).view(np.int64)])
-    bins = find_sorted(profile.common_words, words.hashes[likely]) % n_bins
-    by_word = histograms(bins, np.searchsorted(likely, words.offsets), n_bins)
+    positions, bins = HashSet(profile.common_words).find(words.hashes)
+    by_word = histograms(bins, np.searchsorted(positions, words.offsets), len(profile.word_shares))
     by_word[:, -1] = words.counts - by_word[:, :-1].sum(axis=1)
     return jensen_shannon(by_class, profile.class_shares), jensen_shannon(by_word, profile.word_shares)
 
@@ -226,4 +221,4 @@ def _repeated_words(words: Words) -> np.ndarray:
     is_repeated = np.zeros(len(words.hashes), bool)
     for place in range(3):
         is_repeated[first_words + place] = True
-    return sums(is_repeated, offsets_of(words.counts))
+    return sums(is_repeated, words.offsets)

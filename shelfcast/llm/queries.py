@@ -9,9 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.bpe import Tokenizer, encode_documents
+from shelfcast.llm.extraction import extract_main_text
+from shelfcast.llm.jaccard import similarity_classes
 from shelfcast.llm.language import LanguageIdentifier
 from shelfcast.llm.mixing import cyclic_weights, mix_sources, plan_mix, word_count
+from shelfcast.llm.multi_index import MultiIndex
 from shelfcast.llm.quality import judge_quality, learn_profiles
+from shelfcast.llm.repeats import find_repeats
+from shelfcast.llm.templates import deduce_templates
+from shelfcast.llm.toxicity import ToxicityModel
 from shelfcast.sources.tables import table_path
 
 
@@ -28,6 +34,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return copies.agg(F.expr("size * count(copy_no) AS taken"), F.expr("count(copy_no) AS n_copies")).drop("row_no")
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class, where a Jaccard similarity of 0.8 on five-word shingles links two documents."""
+    return similarity_classes(_read(spark, data_dir, "documents"))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its token ids and of the bytes that they decode to."""
     documents = _read(spark, data_dir, "documents")
@@ -37,6 +48,38 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether it reaches 0.7. A third of the documents is ``held_out`` of training."""
+    documents, held_out = _read(spark, data_dir, "documents"), _in_fold(1, of=3)
+    model = ToxicityModel.fit(documents, _read(spark, data_dir, "labels").filter(~held_out))
+    predicted = F.expr("int(score >= 0.7D) AS predicted")
+    return model.score(documents).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth id, the 20 vectors with the largest inner product, and the recall that was measured."""
+    embeddings = _read(spark, data_dir, "embeddings")
+    search = MultiIndex.build(embeddings).search(embeddings.filter("vec_id % 20 = 0"), k=20)
+    return search.neighbours.withColumn("measured_recall", F.lit(search.recall))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without its host's template."""
+    pages = _read(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages, deduce_templates(pages)).selectExpr("*", "bigint(length(text)) AS n_chars")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 50-byte strings of earlier documents, and a digest of the rest."""
+    return find_repeats(_read(spark, data_dir, "documents").select("doc_id", "text")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's repetition counts, its distances from the nearest language, and whether it is kept."""
     documents = _read(spark, data_dir, "documents")

@@ -63,6 +63,16 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, spread: Column, entry_b
     return salted.join(copies, [key, "salt"], "left").drop("salt")
 
 
+def highest(rows: DataFrame, column: str, limit: int) -> DataFrame:
+    """All of the stored ``rows`` if they are within ``limit``; otherwise those above a cut that leaves at most that many.
+
+    The cut comes from a quantile sketch. A sort with a limit would send that many rows of every partition to one task.
+    """
+    if (share := limit / max(rows.count(), 1)) >= 1:
+        return rows
+    return rows.filter(F.col(column) > rows.approxQuantile(column, [1 - 0.9 * share], 0.1 * share)[0])
+
+
 def unpack(rows: DataFrame, *added: str) -> DataFrame:
     """The caller's columns, which travelled in the struct ``row``, followed or replaced by the ``added`` ones."""
     kept = [name for name in rows.schema["row"].dataType.names if name.lower() not in added]

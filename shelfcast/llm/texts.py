@@ -141,10 +141,12 @@ def piece_bounds(column: pa.Array | pa.ChunkedArray, limit: int = PIECE_BYTES) -
     return pairwise(run_offsets((np.cumsum(sizes) - sizes) // limit).tolist())
 
 
-def pieces(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+def pieces(
+    batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = PIECE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """A task's batches, cut down to pieces by the size of ``column``."""
     for batch in batches:
-        for start, end in piece_bounds(batch[column]):
+        for start, end in piece_bounds(batch[column], limit):
             yield batch[start:end]
 
 
