@@ -131,7 +131,7 @@ class MultiIndex:
         n_queries = queries.count()
         budget, recall = self._calibrate(*_pick(queries, n_queries, self.settings.n_trial_queries, length), k)
         probes = materialize(self._probes(queries, n_queries, budget), "probes")
-        entries = self._sharded().join(probes.select("shard", "block").distinct(), "shard")
+        entries = self._sharded().join(materialize(probes.select("shard", "block").distinct(), "tiles"), "shard")
         tiles = probes.groupBy("shard", "block").cogroup(entries.groupBy("shard", "block"))
         found = tiles.applyInArrow(lambda asked, held: _rank_tile(asked, held, k), _FOUND)
         return Search(_top(found, k).select("query_id", "rank", "vec_id", "score"), budget, recall)
