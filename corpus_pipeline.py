@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.bpe import Tokenizer, encode_documents
 from shelfcast.llm.jaccard import drop_near_duplicates
-from shelfcast.llm.language import LanguageIdentifier
+from shelfcast.llm.language import identify_out_of_fold
 from shelfcast.llm.queries import standard_mix
 from shelfcast.llm.repeats import remove_repeats
 from shelfcast.llm.tables import unpack
@@ -25,7 +25,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Texts that are null or have no letter are rejected, as is every text if no document has a label. A document
     without a label is judged like any other, and repeated rows all stay.
     """
-    judged = LanguageIdentifier.fit(docs).identify(docs.select("text", F.struct("*").alias("row")))
+    judged = identify_out_of_fold(docs.select("text", "lang", F.struct("*").alias("row")))
     relabelled = F.col("row").withField("lang", F.col("lang_pred"))
     # Generating the kept rows, rather than filtering, keeps the optimizer from running the models a second time.
     return unpack(judged.select(F.explode(F.when(~F.col("rejected"), F.array(relabelled))).alias("row")))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import find_sorted, list_column, mix, offsets_of, sums
 from shelfcast.llm.counting import add_up
-from shelfcast.llm.tables import steps
+from shelfcast.llm.tables import highest, steps
 from shelfcast.llm.texts import CharacterTable, Kernel, Texts, annotate, pieces
 
 UNDETERMINED = "und"
@@ -33,6 +33,9 @@ _CALIBRATION_FOLDS = 8
 # The calibration text must have this many symbols to say something about its language.
 _MIN_CALIBRATION_SYMBOLS = 100
 
+# A language needs this many documents to spare half of them. Only so many of the largest languages are asked to.
+_MIN_SPLIT_DOCUMENTS, _MAX_SPLIT_LANGUAGES = 20, 1000
+
 
 @dataclass(frozen=True)
 class _Level:
@@ -105,8 +108,8 @@ class LanguageIdentifier:
         largest share of their language, and leave any others to the lower orders.
 
         A language's limit is calibrated on texts that its model has not seen. It lies halfway between the median
-        cross-entropy of its own texts and that of the other languages' texts. Where there are too few for that, the
-        limit is what the language costs when no context is used.
+        cross-entropy of its own texts and that of the other languages' texts, which is taken as no less than what
+        the language costs when no context is used. Where there are too few texts, that cost is the limit.
         """
         rows = labelled.filter("lang IS NOT NULL AND text IS NOT NULL").select(
             "lang",
@@ -165,7 +168,7 @@ class LanguageIdentifier:
         return cls(tuple(languages), tuple(models), np.array(limits))
 
     def _calibrate(self, held: DataFrame) -> dict[str, float]:
-        if len(models := self.models) < 2:
+        if not (models := self.models):
             return {}
 
         def start_task() -> Kernel:
@@ -184,7 +187,25 @@ class LanguageIdentifier:
             F.expr("percentile_approx(col, 0.5) FILTER (WHERE lang = model)"),
             F.expr("percentile_approx(col, 0.5) FILTER (WHERE lang != model)"),
         )
-        return {name: (own + other) / 2 for name, own, other in medians.collect() if own and other and own < other}
+        context_free = dict(zip(self.languages, self.limits, strict=True))
+        return {name: (own + max(other or 0, context_free[name])) / 2 for name, own, other in medians.collect() if own}
+
+
+def identify_out_of_fold(documents: DataFrame) -> DataFrame:
+    """Learn from the documents' own ``lang`` and :meth:`~LanguageIdentifier.identify` every one of them.
+
+    A model would recognise a mislabelled or foreign text that it was trained on. The texts are therefore dealt into two
+    halves, copies together, and each half is judged by the other's models. A language with very few documents is learned
+    from all of them.
+    """
+    sizes = documents.groupBy("lang").count().filter(f"lang IS NOT NULL AND count >= {_MIN_SPLIT_DOCUMENTS}")
+    largest = sizes.orderBy(F.desc("count"), "lang").take(_MAX_SPLIT_LANGUAGES)
+    is_split = F.col("lang").isin([row.lang for row in largest])
+    first, second = (
+        LanguageIdentifier.fit(documents.filter(~(in_half & is_split))).identify(documents.filter(in_half))
+        for in_half in (F.xxhash64("text") < 0, F.xxhash64("text") >= 0)
+    )
+    return first.union(second)
 
 
 class _Measurer:
@@ -257,5 +278,6 @@ def _ngram_counts(rows: DataFrame, max_ngrams: int) -> pa.Table:
         partial = add_up(rows, count_pieces, "lang string, is_held boolean, gram bigint, n bigint")
         totals = F.expr("sum(n) AS n"), F.expr("sum(if(is_held, 0, n)) AS n_not_held")
         counts = store(partial.groupBy("lang", "gram").agg(*totals))
-        shares = counts.join(counts.groupBy("lang").agg(F.sum("n").alias("n_symbols")), "lang")
-        return shares.orderBy(F.desc(F.expr("n / n_symbols")), "lang", "gram").limit(max_ngrams).toArrow()
+        sized = counts.join(counts.groupBy("lang").agg(F.sum("n").alias("n_symbols")), "lang")
+        shares = sized.withColumn("share", F.expr("n / n_symbols"))
+        return highest(shares, "share", max_ngrams).select(counts.columns).toArrow()

@@ -64,7 +64,7 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, spread: Column, entry_b
 
 
 def highest(rows: DataFrame, column: str, limit: int) -> DataFrame:
-    """All of the stored ``rows`` if they are within ``limit``; otherwise those above a cut that leaves at most that many.
+    """All ``rows`` if they are within ``limit``; otherwise those above a cut that leaves at most that many.
 
     The cut comes from a quantile sketch. A sort with a limit would send that many rows of every partition to one task.
     """
