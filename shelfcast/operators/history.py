@@ -23,11 +23,16 @@ def sales_between(first: int, last: int) -> Column:
     """Total sales of the rows from ``first`` to ``last`` places after this one; negative places lie before it.
 
     Spark adds up a sliding frame anew for every row. The difference of two running totals costs the same for
-    any length, and is exact for whole numbers. The frame is cut at both ends of the series.
+    any length, and is exact for whole numbers. The high and low 32 bits are totalled apart, so that no series can
+    overflow. The frame is cut at both ends of the series.
     """
-    total, series = F.sum("sales"), by_date()
-    until_end, before = (total.over(series.rowsBetween(Window.unboundedPreceding, n)) for n in (last, first - 1))
-    return until_end - F.zeroifnull(before)
+
+    def total(half: str) -> Column:
+        frames = (by_date().rowsBetween(Window.unboundedPreceding, n) for n in (last, first - 1))
+        until_end, before = (F.sum(F.expr(half)).over(frame) for frame in frames)
+        return until_end - F.zeroifnull(before)
+
+    return total("shiftright(bigint(sales), 32)") * float(1 << 32) + total("sales & 4294967295")
 
 
 def with_lags(panel: DataFrame, lags: Sequence[int] = STANDARD.lags) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.text import json_members, json_number, to_day, to_finite_number, to_whole_number
+from shelfcast.functions.text import json_members, to_day, to_finite_number, to_whole_number
 from shelfcast.operators.panel import latest_per_key
 from shelfcast.schemas import FOLD_COLUMNS, FOLD_TYPES
 from shelfcast.sources.lines import lines_of_texts, with_fields
@@ -44,8 +44,8 @@ def saved_metrics(reports: DataFrame) -> DataFrame:
     A repeated key keeps its first place and its last value. A value that is no finite number is null, and an
     invalid text has no keys.
     """
-    members = F.posexplode(json_members(F.col("metrics_json"))).alias("index", "metric", "member")
-    numbers = reports.select(*RUN, members).withColumn("value", json_number(F.col("member")))
+    members = reports.select(*RUN, F.posexplode(json_members(F.col("metrics_json"))).alias("index", "member"))
+    numbers = members.selectExpr(*RUN, "index", "member.key AS metric", "member.number AS value")
     metrics = numbers.groupBy(*RUN, "metric").agg(
         F.min("index").alias("first_index"), F.max_by("value", "index").alias("value")
     )
