@@ -6,8 +6,7 @@ to it. In each further pass it is compared with itself and with the best matches
 so far, because a good match of one series is often a good match of similar ones. The work per series and pass is
 constant, and no block is larger than another however many series are alike.
 
-Every reported correlation is exact. So is the search, up to ``exact_up_to`` series; beyond that it may miss a
-better neighbour.
+Every reported correlation is exact, but the search may miss a better neighbour.
 """
 
 from __future__ import annotations
@@ -41,14 +40,12 @@ class SearchSettings:
         min_shared: Fewest dates that two series must share.
         block_size: Series per block. A task compares them with ``2 * neighbours + 1`` times as many at most.
         first_blocks: How many adjacent blocks are compared with each other in the first pass.
-        exact_up_to: Up to this many series, the first pass takes in all blocks and is the only one.
     """
 
     neighbours: int = 5
     min_shared: int = 365
     block_size: int = 256
     first_blocks: int = 4
-    exact_up_to: int = 3_000
 
 
 def nearest_series(panel: DataFrame, settings: SearchSettings = SearchSettings()) -> DataFrame:
@@ -57,16 +54,12 @@ def nearest_series(panel: DataFrame, settings: SearchSettings = SearchSettings()
     vectors = materialize(series_vectors(panel).filter(eligible).select("series_id", "days", "sales"), "vectors")
     n_series = vectors.count()
     n_blocks = max(1, math.ceil(n_series / settings.block_size))
-    if n_series <= settings.exact_up_to:
-        blocks = vectors.withColumn("block", F.expr(f"pmod(xxhash64(series_id), {n_blocks})"))
-        matches = _best_matches(_adjacent(blocks, n_blocks), settings)
-    else:
-        # A close match gets harder to meet by chance as blocks multiply, so the passes grow with their logarithm.
-        first, *further = _blocks_by_pass(vectors, n_series, 1 + math.ceil(math.log(n_blocks, 8)), settings)
-        matches = _best_matches(_adjacent(vectors.join(first, "series_id"), settings.first_blocks), settings)
-        for blocks in further:
-            tiles = _pooled(blocks, materialize(matches, "matches"))
-            matches = _best_matches(vectors.join(tiles, "series_id"), settings)
+    # A close match gets harder to meet by chance as blocks multiply, so the passes grow with their logarithm.
+    first, *further = _blocks_by_pass(vectors, n_series, 1 + math.ceil(math.log(n_blocks + 1, 8)), settings)
+    matches = _best_matches(_adjacent(vectors.join(first, "series_id"), settings.first_blocks), settings)
+    for blocks in further:
+        tiles = _pooled(blocks, materialize(matches, "matches"))
+        matches = _best_matches(vectors.join(tiles, "series_id"), settings)
     return matches.filter(F.col("position") <= settings.neighbours)
 
 

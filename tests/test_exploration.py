@@ -19,7 +19,7 @@ from shelfcast.queries.exploration_sql import ITEM_STORE_CORRELATION, MONTH_PROF
 from shelfcast.sources.tables import read_panel
 from tests.helpers import assert_same_table, column_by_date, data_folder, panel_of, rows_of, run_sql
 
-SMALL_BLOCKS = SearchSettings(block_size=8, first_blocks=2, exact_up_to=0)
+SMALL_BLOCKS = SearchSettings(block_size=8, first_blocks=2)
 
 
 def all_correlations(folder: str) -> tuple[pd.DataFrame, pd.DataFrame]:
@@ -41,11 +41,18 @@ def test_neighbours_are_exact_while_one_pass_reaches_every_series(spark, request
     assert rows_of(queries.nearest_series(spark, folder)) == expected != []
 
 
-def test_the_search_in_blocks_finds_good_neighbours(spark):
-    folder = data_folder("sf0.01")
+@pytest.mark.parametrize(
+    ("data", "search"),
+    [
+        ("sf0.01", lambda spark, folder: nearest_series(read_panel(spark, folder), SMALL_BLOCKS)),
+        ("sf0.1", queries.nearest_series),
+    ],
+)
+def test_the_search_in_blocks_finds_good_neighbours(spark, data, search):
+    folder = data_folder(data)
     corr, shared = all_correlations(folder)
     best = {series: corr[series].dropna().nlargest(5) for series in corr}
-    found = nearest_series(read_panel(spark, folder), SMALL_BLOCKS).collect()
+    found = search(spark, folder).collect()
     assert len({(row.series_id, row.neighbour_id) for row in found}) == len(found)
     assert len(found) >= 0.95 * sum(map(len, best.values()))
     for row in found:
