@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
@@ -44,6 +44,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
+class OwnFolders(set):
+    """The folders that a writer has made in this run, which are the only ones that it may remove."""
+
+    def remove_among(self, spark: SparkSession, paths: Iterable[str]) -> None:
+        """Remove those of ``paths`` that are, or lie directly in, one of these folders."""
+        for path in paths:
+            if path in self or path.rpartition("/")[0] in self:
+                file_system, location = _resolve(spark, path)
+                file_system.delete(location, True)
+                self.discard(path)
+
+
 def enable_checkpoints(spark: SparkSession) -> None:
     """Let long iterative fits cut their lineage in the shared work folder."""
     root = work_root(spark)
@@ -83,10 +95,10 @@ def is_occupied(spark: SparkSession, path: str) -> bool:
 
 
 def folder_state(spark: SparkSession, path: str) -> str:
-    """The number and total size of the files under ``path``, as a text that changes when files arrive."""
-    file_system, location = _resolve(spark, path)
-    summary = file_system.getContentSummary(location)
-    return f"{path}: {summary.getFileCount()} files, {summary.getLength()} bytes"
+    """A text that changes whenever a file under ``path`` is added, removed, renamed, resized or written again."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    n_files, digest = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+    return f"{path}: {n_files} files, digest {digest}"
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:

@@ -6,6 +6,8 @@ touches, so their tables always equal a batch computation over the same rows.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from shelfcast.operators.evaluation import current_forecasts
 from shelfcast.operators.panel import latest_reports
 from shelfcast.plans.incremental import HISTORY_LOAD, StoredPanel
 from shelfcast.schemas import SALES_SCHEMA
-from shelfcast.sources.upsert_table import UpsertTable
+from shelfcast.sources.upsert_table import BY_QUARTER, UpsertTable, by_series
 from shelfcast.streaming.job import StreamJob
 
 STORE_DAY = ["store", "date"]
@@ -27,9 +29,9 @@ class DailyTotals(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        self.panel = StoredPanel(spark, output)
+        self.panel = StoredPanel(spark, output, BY_QUARTER)
         schema = "store bigint, date date, total_sales bigint, n_items bigint, load int"
-        self.totals = UpsertTable(spark, f"{output}/totals", schema, STORE_DAY, ["load"])
+        self.totals = UpsertTable(spark, f"{output}/totals", schema, STORE_DAY, ["load"], partitioning=BY_QUARTER)
 
     def process(self, batch: DataFrame, load: int) -> None:
         """Merge the messages, then add up the store days that they touch."""
@@ -50,13 +52,13 @@ class GapMonitor(StreamJob):
     gaps between neighbouring runs are stored in the same row, so the two change together.
     """
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
+    def __init__(self, spark: SparkSession, output: str, n_buckets: int = 16) -> None:
         super().__init__(spark, output)
         schema = (
             "store bigint, item bigint, runs array<struct<first_date: date, last_date: date>>,"
             " gaps array<struct<date: date, prev_date: date>>, load int"
         )
-        self.series = UpsertTable(spark, f"{output}/gaps", schema, SERIES, ["load"])
+        self.series = UpsertTable(spark, f"{output}/gaps", schema, SERIES, ["load"], partitioning=by_series(n_buckets))
 
     def store_history(self, reports: DataFrame) -> None:
         """Start from the days of a sales history. Does nothing if the job has been started."""
@@ -95,8 +97,10 @@ class ErrorMonitor(StreamJob):
         super().__init__(spark, output)
         forecasts = "model string, cutoff date, date date, store bigint, item bigint, forecast double"
         forecast_key = ["model", "cutoff", *SERIES_DAY]
-        self.forecasts = UpsertTable(spark, f"{output}/forecasts", forecasts, forecast_key, ["forecast"])
-        self.actuals = UpsertTable(spark, f"{output}/actuals", f"{SALES_SCHEMA}, row_id bigint", SERIES_DAY, ["row_id"])
+        by_day = partial(UpsertTable, spark, partitioning=BY_QUARTER)
+        self.forecasts = by_day(f"{output}/forecasts", forecasts, forecast_key, ["forecast"])
+        self.days = UpsertTable(spark, f"{output}/days", "date date", ["date"], ["date"])
+        self.actuals = by_day(f"{output}/actuals", f"{SALES_SCHEMA}, row_id bigint", SERIES_DAY, ["row_id"])
         sums = "model string, store bigint, date date, n_pairs bigint, absolute double, squared double, load int"
         self.sums = UpsertTable(spark, f"{output}/sums", sums, ["model", *STORE_DAY], ["load"])
         errors = "model string, store bigint, n_pairs bigint, mae double, rmse double, load int"
@@ -105,13 +109,14 @@ class ErrorMonitor(StreamJob):
     def store_forecasts(self, log: DataFrame) -> None:
         """Store the current forecasts of a log, before the stream starts. Does nothing the second time."""
         self.forecasts.upsert(current_forecasts(log), HISTORY_LOAD)
+        self.days.upsert(self.forecasts.read().select("date").distinct(), HISTORY_LOAD)
 
     def process(self, batch: DataFrame, load: int) -> None:
         """Store the sales of forecast days, then renew the sums and totals that they affect."""
-        forecasts = self.forecasts.read()
-        forecast_days = F.broadcast(forecasts.select("date").distinct())
+        forecast_days = F.broadcast(self.days.read())
         self.actuals.upsert(latest_reports(batch.join(forecast_days, "date", "left_semi"), "row_id"), load)
-        pairs = forecasts.join(self.actuals.read_touched(STORE_DAY, load), SERIES_DAY)
+        touched = self.actuals.written_since(load - 1).select(*STORE_DAY)
+        pairs = self.forecasts.read(only=touched).join(self.actuals.read(only=touched), SERIES_DAY)
         sums = pairs.groupBy("model", *STORE_DAY).agg(
             F.count("*").alias("n_pairs"),
             F.sum(absolute_error()).alias("absolute"),

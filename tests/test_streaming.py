@@ -1,6 +1,7 @@
 """Streams that get their input out of order and fail in the middle of a batch must still end up right."""
 
 import os
+import shutil
 from dataclasses import replace
 from datetime import UTC, datetime
 
@@ -96,6 +97,15 @@ def test_totals_and_counts_stay_right_across_snapshots(spark, odd_data, tmp_path
         assert_same_table(job.result().toArrow(), run_sql(odd_data, sql))
 
 
+def test_progress_lost_after_exactly_one_batch_is_noticed(spark, tmp_path):
+    job, inbox = PanelUpsert(spark, f"{tmp_path}/job"), f"{tmp_path}/inbox"
+    append_parquet(frame(spark, SCHEMAS["sales_feed"], [(1, day("2017-01-01"), 1, 1, 5, datetime.now(UTC))]), inbox)
+    job.catch_up(inbox)
+    shutil.copytree(job.output, tmp_path / "restored", ignore=shutil.ignore_patterns("progress"))
+    with pytest.raises(ValueError, match="progress"):
+        PanelUpsert(spark, f"{tmp_path}/restored").catch_up(inbox)
+
+
 def test_panel_upsert(spark, tmp_path, survives):
     survives(PanelUpsert(spark, str(tmp_path)), "sales_feed", streams_sql.STREAM_UPSERT_PANEL)
 
