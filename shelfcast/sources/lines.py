@@ -41,7 +41,7 @@ def lines_of_texts(texts: DataFrame, column: str, names: Sequence[str]) -> DataF
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """The raw lines of a CSV file or folder, as a batch or a stream. Large files are read in parallel splits."""
-    return reader.text(path, lineSep="\n").selectExpr(
+    return reader.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_modification_time AS modified_at",
         "_metadata.file_block_start AS split_start",

@@ -17,6 +17,7 @@ from shelfcast.plans.ingest import prepare_panel
 from shelfcast.sources.landing import land_files
 from shelfcast.sources.lines import lines_of_files, scan_lines
 from shelfcast.sources.panel_files import read_panel_csv, write_panel_csv
+from shelfcast.sources.reports import saved_metrics
 from shelfcast.sources.sinks import write_csv, write_json
 from shelfcast.sources.storage import WORK_FOLDER_SETTING, work_folder
 from shelfcast.sources.tables import read_table
@@ -98,7 +99,7 @@ def test_among_plain_files_the_one_modified_last_wins(spark, inbox, tmp_path):
 def test_landing_writes_each_delivery_once_and_byte_for_byte(spark, odd_data, inbox):
     for _ in range(2):
         land_files(read_table(spark, odd_data, "sales_files"), str(inbox))
-    landed = sorted(path.read_bytes() for path in inbox.iterdir())
+    landed = sorted(path.read_bytes() for path in inbox.glob("*/*"))
     assert landed == sorted((text or "\n").encode() for _, text in FILES)
 
 
@@ -132,6 +133,22 @@ def test_csv_keeps_odd_text_and_exact_doubles(spark, tmp_path):
     assert rows_of(write_csv(frame(spark, "text string, x double", rows), str(tmp_path), multi_line=True)) == rows
 
 
+@pytest.mark.parametrize(
+    ("text", "members"),
+    [
+        ('{"mae":1,"n":{"x":1,"x":2},"rmse":2}', [("mae", 1), ("n", None), ("rmse", 2)]),
+        ('{"a":"1","b\\"":-2.5e1,"c":true,"d":NaN,"e":[3]}', [("a", None), ('b"', -25), *zip("cde", [None] * 3)]),
+        ('{"a":1},{"b":2}]', []),
+        ('{"a":1},{}]', []),
+        ('{"a":1},{"b":2}', []),
+        ("[1]", []),
+    ],
+)
+def test_saved_metrics_read_exactly_one_whole_object(spark, text, members):
+    report = frame(spark, "experiment bigint, model string, metrics_json string", [(1, "light", text)])
+    assert [row[1:] for row in rows_of(saved_metrics(report), "position", "metric", "value")] == members
+
+
 def test_json_keeps_null_fields(spark, tmp_path):
     write_json(frame(spark, "mae double, mae_std double", [(1.5, None)]), str(tmp_path))
     assert json.loads(text_of(tmp_path)) == {"mae": 1.5, "mae_std": None}
