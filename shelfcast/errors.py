@@ -1,5 +1,7 @@
 """Errors that stop a job because of its input."""
 
+from pyspark.sql import DataFrame
+
 
 class DataQualityError(ValueError):
     """The input breaks a rule that the job was told to enforce."""
@@ -11,3 +13,11 @@ class SchemaError(DataQualityError):
 
 class NoTrainingData(DataQualityError):
     """No row is left to fit a model on."""
+
+
+class ChecksFailed(DataQualityError):
+    """A strict feature build found bad rows. ``offenders`` is the table of those that the message names."""
+
+    def __init__(self, message: str, offenders: DataFrame) -> None:
+        super().__init__(message)
+        self.offenders = offenders

@@ -31,7 +31,7 @@ class Split(NamedTuple):
 
 def apply_gap_setting(panel: DataFrame, settings: FeatureSettings) -> DataFrame:
     """The panel with its missing days filled, if the settings ask for that."""
-    return fill_gaps(panel).drop("is_filled") if settings.fill_gaps else panel
+    return fill_gaps(panel, settings.frequency_days).drop("is_filled") if settings.fill_gaps else panel
 
 
 def complete_features(panel: DataFrame, calendar: DataFrame, settings: FeatureSettings = STANDARD) -> DataFrame:
@@ -61,15 +61,17 @@ def holdout_series(panel: DataFrame, settings: FeatureSettings = STANDARD) -> Da
 
 def train_features(panel: DataFrame, calendar: DataFrame, settings: FeatureSettings = STANDARD) -> DataFrame:
     """The train part of the complete feature rows. Features only look back, so later rows are never read."""
-    return complete_features(cluster_by_series(panel.filter(F.col("date") < settings.cutoff)), calendar, settings)
+    return _train_part(cluster_by_series(panel), calendar, settings)
 
 
 def holdout_features(panel: DataFrame, calendar: DataFrame, settings: FeatureSettings = STANDARD) -> DataFrame:
     """The test part of the complete feature rows, derived from just the rows that it looks back to."""
-    cutoff = F.lit(settings.cutoff)
-    reaches_cutoff = F.coalesce(F.lead("date", settings.warmup_rows).over(by_date()), cutoff) >= cutoff
-    needed = keep_where(cluster_by_series(panel), reaches_cutoff & _within_horizon(settings))
-    return complete_features(needed, calendar, settings).filter(F.col("date") >= cutoff)
+    return _test_part(cluster_by_series(panel), calendar, settings)
+
+
+def split_features(ordered: DataFrame, calendar: DataFrame, settings: FeatureSettings = STANDARD) -> Split:
+    """Both parts from a cached panel that is already sorted by series and date, with no further shuffle or sort."""
+    return Split(_train_part(ordered, calendar, settings), _test_part(ordered, calendar, settings))
 
 
 def labelled_features(panel: DataFrame, calendar: DataFrame, settings: FeatureSettings = STANDARD) -> DataFrame:
@@ -78,6 +80,17 @@ def labelled_features(panel: DataFrame, calendar: DataFrame, settings: FeatureSe
     return rows.withColumn("split", F.when(F.col("date") < settings.cutoff, "train").otherwise("test"))
 
 
+def _train_part(panel: DataFrame, calendar: DataFrame, settings: FeatureSettings) -> DataFrame:
+    return complete_features(panel.filter(F.col("date") < settings.cutoff), calendar, settings)
+
+
+def _test_part(panel: DataFrame, calendar: DataFrame, settings: FeatureSettings) -> DataFrame:
+    cutoff = F.lit(settings.cutoff)
+    reaches_cutoff = F.coalesce(F.lead("date", settings.warmup_rows).over(by_date()), cutoff) >= cutoff
+    needed = keep_where(panel, reaches_cutoff & _within_horizon(settings))
+    return complete_features(needed, calendar, settings).filter(F.col("date") >= cutoff)
+
+
 def _within_horizon(settings: FeatureSettings) -> Column:
     """Whether a panel row is not past its series' test rows, which start at the cutoff or after the warm-up."""
     if settings.test_rows is None:

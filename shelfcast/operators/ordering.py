@@ -52,31 +52,41 @@ def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> Data
     return rows.orderBy(*order).limit(count).select(position.alias("position"), "*")
 
 
-def describe(rows: DataFrame, group: str, value: str) -> DataFrame:
-    """Per ``group``: ``n, mean, std, min, q25, median, q75, max`` of the non-null values.
+def ranked_values(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """Each group's distinct non-null ``value``, its ``count`` and ``first_rank`` from 0, and the group's ``n, mean``.
 
-    Quartiles are exact and interpolate linearly at position p * (n - 1). Spark's own ``percentile`` holds all
-    distinct values of a group in one task; here they are counted, ranked and picked by rank.
+    Grouped again by ``group`` and ``n``, the rows answer :func:`value_at` and :func:`quantile`. Spark's own
+    ``percentile`` would hold all distinct values of a group in one task.
     """
-    values = rows.select(group, F.col(value).cast("double").alias("value")).filter("value IS NOT NULL")
-    ranked = rank_rows(values.groupBy(group, "value").count(), [group, "value"], "count").rows
-    totals = ranked.groupBy(group).agg(
+    values = rows.select(*group, F.col(value).cast("double").alias("value")).filter("value IS NOT NULL")
+    ranked = rank_rows(values.groupBy(*group, "value").count(), [*group, "value"], "count").rows
+    totals = ranked.groupBy(*group).agg(
         F.min("offset").alias("group_start"),
         F.sum("count").alias("n"),
         F.expr("sum(value * count) / sum(count)").alias("mean"),
     )
-    placed = ranked.join(materialize(totals, "group-totals"), group)
-    placed = placed.withColumn("first_rank", F.expr("offset - group_start"))
-    return placed.groupBy(group, "n", "mean").agg(
+    placed = ranked.join(materialize(totals, "group-totals"), list(group))
+    return placed.withColumn("first_rank", F.expr("offset - group_start"))
+
+
+def value_at(rank: str) -> Column:
+    """The aggregate of :func:`ranked_values` that gives the sorted value at a rank, which is SQL in terms of ``n``."""
+    return F.expr(f"max(value) FILTER (WHERE first_rank <= {rank})")
+
+
+def quantile(share: float) -> Column:
+    """The aggregate of :func:`ranked_values` that interpolates linearly at position ``share * (n - 1)``."""
+    position = f"({share}D * (n - 1))"
+    below, above = value_at(f"floor({position})"), value_at(f"ceil({position})")
+    return below + F.expr(f"{position} - floor({position})") * (above - below)
+
+
+def describe(rows: DataFrame, group: str, value: str) -> DataFrame:
+    """Per ``group``: ``n, mean, std, min, q25, median, q75, max`` of the non-null values. Quartiles are exact."""
+    groups = ranked_values(rows, [group], value).groupBy(group, "n", "mean")
+    return groups.agg(
         F.expr("sqrt(try_divide(sum(count * pow(value - mean, 2)), n - 1))").alias("std"),
         F.min("value").alias("min"),
-        *[_quantile(share).alias(name) for name, share in QUARTILES.items()],
+        *[quantile(share).alias(name) for name, share in QUARTILES.items()],
         F.max("value").alias("max"),
     )
-
-
-def _quantile(share: float) -> Column:
-    position = f"({share}D * (n - 1))"
-    below = f"max(value) FILTER (WHERE first_rank <= floor({position}))"
-    above = f"max(value) FILTER (WHERE first_rank <= ceil({position}))"
-    return F.expr(f"{below} + ({position} - floor({position})) * ({above} - {below})")

@@ -26,11 +26,6 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
     return rows.groupBy(*keys).agg(*latest).select(*rows.columns)
 
 
-def arrival_column(sales: DataFrame) -> str:
-    """What settles a repeated day: ``row_id`` in a raw history. A prepared panel has none, so the highest wins."""
-    return "row_id" if "row_id" in sales.columns else "sales"
-
-
 def latest_reports(reports: DataFrame, arrival: str) -> DataFrame:
     """The valid report that arrived last for each series and day, with its ``arrival`` id.
 
@@ -65,14 +60,25 @@ def name_series(rows: DataFrame) -> DataFrame:
     return rows.select([series_id() if name == "store" else name for name in rows.columns if name != "item"])
 
 
-def fill_gaps(panel: DataFrame) -> DataFrame:
-    """Add each series' missing days with zero sales, marked by ``is_filled``.
+def roll_up(panel: DataFrame, frequency_days: int) -> DataFrame:
+    """One row per series and period that has any day: its last ``date``, its total ``sales`` and its ``n_days``.
+
+    Periods are counted from Sunday, 4 January 1970, so those of seven days run from Monday to Sunday.
+    """
+    last_day = F.expr(f"date + pmod(datediff(DATE'1970-01-04', date), {frequency_days}) AS date")
+    periods = panel.repartition(*SERIES).groupBy(*SERIES, last_day)
+    return periods.agg(F.sum("sales").alias("sales"), F.expr("int(count(*)) AS n_days"))
+
+
+def fill_gaps(panel: DataFrame, frequency_days: int = 1) -> DataFrame:
+    """Add each series' missing days, or periods, with zero sales, marked by ``is_filled``.
 
     Every row generates the days up to its successor, so no calendar has to be joined.
     """
     last_covered = F.coalesce(F.date_sub(F.lead("date").over(by_date()), 1), "date")
     spans = cluster_by_series(panel).withColumns({"reported": F.col("date"), "last_covered": last_covered})
-    days = spans.withColumn("date", F.explode(F.sequence("reported", "last_covered")))
+    steps = f"explode(sequence(unix_date(reported), unix_date(last_covered), {frequency_days}))"
+    days = spans.withColumn("day_no", F.expr(steps)).withColumn("date", F.date_from_unix_date("day_no"))
     is_filled = F.col("date") != F.col("reported")
     return days.select(
         *SERIES_DAY, F.when(is_filled, 0).otherwise(F.col("sales")).alias("sales"), is_filled.alias("is_filled")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping
 from functools import reduce
 from operator import and_
@@ -12,8 +13,9 @@ from pyspark.sql.types import DataType, DateType, LongType, NumericType, StringT
 
 from shelfcast.errors import DataQualityError, SchemaError
 from shelfcast.functions.metrics import is_finite
+from shelfcast.functions.series import SERIES_DAY, series_id
 from shelfcast.functions.text import to_day, to_whole_number
-from shelfcast.schemas import SALES_SCHEMA
+from shelfcast.schemas import PANEL_SCHEMA, SALES_SCHEMA, SCHEMAS
 from shelfcast.settings import ANY_ID, IdLimits
 
 # A rule is a named condition. A row breaks it where the condition is false; null breaks nothing.
@@ -80,11 +82,40 @@ def enforce_schema(rows: DataFrame, schema: str) -> DataFrame:
     """
     declared = StructType.fromDDL(schema)
     if sorted(rows.columns) != sorted(declared.names):
-        raise SchemaError(f"Expected exactly the columns {declared.names}, found {rows.columns}")
+        missing = [name for name in declared.names if name not in rows.columns]
+        extra = list((Counter(rows.columns) - Counter(declared.names)).elements())
+        raise SchemaError(f"Expected exactly the columns {declared.names}; missing {missing}, extra {extra}")
     found = rows.schema
     return rows.select([_converted(f.name, found[f.name].dataType, f.dataType).alias(f.name) for f in declared])
 
 
+def sales_schema_of(rows: DataFrame) -> str:
+    """What a table of sales is meant to be: a prepared panel if it has ``series_id``, or else a raw history."""
+    return PANEL_SCHEMA if "series_id" in rows.columns else SCHEMAS["daily_sales"]
+
+
+def typed_sales(rows: DataFrame) -> DataFrame:
+    """A raw history or a prepared panel with its declared types, or a :class:`SchemaError`."""
+    return enforce_schema(rows, sales_schema_of(rows))
+
+
+def settled_days(valid: DataFrame) -> DataFrame:
+    """The panel of valid sales reports, with the ``n_rows`` that reported each day.
+
+    In a raw history the highest ``row_id`` counts. A prepared panel does not say which of two rows came later, so
+    repeats that disagree raise a :class:`DataQualityError` that names up to ten of them.
+    """
+    days, n_rows = valid.groupBy(*SERIES_DAY), F.count("*").alias("n_rows")
+    if "row_id" in valid.columns:
+        return days.agg(F.max_by("sales", "row_id").alias("sales"), n_rows)
+    settled = days.agg(F.max("sales").alias("sales"), n_rows, F.min("sales").alias("lowest"))
+    disputed = settled.filter("lowest < sales").select(series_id(), "date").orderBy("series_id", "date").take(10)
+    if disputed:
+        shown = ", ".join(f"{row.series_id} on {row.date}" for row in disputed)
+        raise DataQualityError(f"Rows without an arrival order disagree: {shown}. Prepare the panel with latest_only")
+    return settled.drop("lowest")
+
+
 def validate_sales(rows: DataFrame, limits: IdLimits = ANY_ID, schema: str = SALES_SCHEMA) -> DataFrame:
     """Return a sales table with its declared types, or raise if a column, type or value is wrong."""
     typed = enforce_schema(rows, schema)

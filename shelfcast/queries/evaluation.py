@@ -11,6 +11,7 @@ from shelfcast.operators.features import baseline_rows, split_at_cutoff
 from shelfcast.operators.folds import fold_shares
 from shelfcast.operators.history import after_warmup, with_lags
 from shelfcast.operators.panel import cluster_by_series, name_series
+from shelfcast.plans.intervals import write_intervals
 from shelfcast.settings import DEEP, LIGHT
 from shelfcast.sources.sinks import write_csv
 from shelfcast.sources.storage import work_folder
@@ -60,6 +61,12 @@ def error_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.error_by_horizon(_logged_pairs(spark, data_dir))
 
 
+def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the logged forecasts 95% intervals from earlier errors at the same step, and measure their coverage."""
+    log = read_table(spark, data_dir, "forecast_log")
+    return write_intervals(log, read_panel(spark, data_dir), work_folder(spark, "intervals"))
+
+
 def errors_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each logged model's error and bias once its forecasts are added up per store, item and chain."""
     return evaluation.errors_by_level(_logged_pairs(spark, data_dir))

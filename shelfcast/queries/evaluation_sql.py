@@ -73,3 +73,19 @@ SELECT model, series_id, count(*) AS n_pairs, avg(miss) AS mae, avg(abs(lag_7 -
     avg(abs(lag_28 - sales)) AS mae_naive28, mae_naive7 - mae AS improve_vs_naive7,
     mae_naive28 - mae AS improve_vs_naive28
 FROM pairs WHERE row_no > 28 GROUP BY model, series_id"""
+
+FORECAST_INTERVALS = f"""
+WITH {PAIRS},
+stepped AS (SELECT *, (date - cutoff + 1)::INT AS step FROM pairs),
+wanted AS (
+    SELECT model, cutoff, (date - cutoff + 1)::INT AS step, count(DISTINCT (store, item)) AS n_forecasts
+    FROM usable WHERE step BETWEEN 1 AND 28 GROUP BY ALL
+),
+offsets AS (
+    SELECT model, wanted.cutoff, step, n_forecasts, count(*) AS n_past_pairs,
+        quantile_cont(sales - forecast, 0.025) AS lower_offset, quantile_cont(sales - forecast, 0.975) AS upper_offset
+    FROM wanted JOIN stepped USING (model, step) WHERE date < wanted.cutoff GROUP BY ALL
+)
+SELECT offsets.*, count(sales) AS n_pairs,
+    avg((sales BETWEEN forecast + lower_offset - 1e-9 AND forecast + upper_offset + 1e-9)::INT) AS coverage
+FROM offsets LEFT JOIN stepped USING (model, cutoff, step) GROUP BY ALL"""

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.errors import ChecksFailed, NoTrainingData
 from shelfcast.functions.series import series_id
-from shelfcast.operators import manifest
+from shelfcast.operators import drift, manifest
 from shelfcast.operators.calendar import calendar_of, observed_holidays, with_calendar_features, with_date_features
 from shelfcast.operators.encoding import INDICATOR_COLUMNS, Vocabulary, with_design_matrix, with_indicator_names
 from shelfcast.operators.features import labelled_features
 from shelfcast.operators.history import with_lags, with_rolling
 from shelfcast.operators.panel import cluster_by_series, name_series
 from shelfcast.plans import features
-from shelfcast.settings import PAST_ONLY, STANDARD, FeatureSettings
+from shelfcast.settings import PAST_ONLY, STANDARD, WEEKLY, FeatureSettings
 from shelfcast.sources.sinks import write_json
 from shelfcast.sources.storage import work_folder
-from shelfcast.sources.tables import read_panel, read_table
+from shelfcast.sources.tables import empty_table, read_as_stored, read_panel, read_table
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +92,29 @@ def build_features_past_only(spark: SparkSession, data_dir: str) -> DataFrame:
     return _built(spark, data_dir, PAST_ONLY)
 
 
+def weekly_feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature build on weekly totals, with each week's number of days and the weeks missing before it."""
+    reports = read_as_stored(spark, data_dir, "daily_sales")
+    rows = features.build_features(reports, work_folder(spark, "weekly-features"), WEEKLY).stacked()
+    return rows.select(*manifest.KEY_COLUMNS, "split", "n_days", "missing_steps", *WEEKLY.feature_columns)
+
+
+def strict_build_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the feature build strictly, and return the offenders that its failure names; none if the checks pass."""
+    reports = read_as_stored(spark, data_dir, "daily_sales")
+    try:
+        with suppress(NoTrainingData):
+            features.build_features(reports, work_folder(spark, "strict-features"), strict=True)
+    except ChecksFailed as failure:
+        return failure.offenders
+    return empty_table(spark, features.OFFENDER_SCHEMA)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure, month by month, how far sales and their lag and rolling features have moved from the train rows."""
+    return drift.feature_drift(read_panel(spark, data_dir))
+
+
 def preview_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the train and test tables, and show their shapes and first five rows."""
     panel, output = read_panel(spark, data_dir), work_folder(spark, "features")
@@ -103,11 +129,11 @@ def feature_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the feature build in one saved JSON object: settings, counts, dates and ordered columns."""
     panel, output = read_panel(spark, data_dir), work_folder(spark, "manifest")
     vocabulary = Vocabulary.fit(panel, f"{output}/vocabulary")
-    return write_json(manifest.feature_manifest(panel, vocabulary), f"{output}/manifest")
+    return write_json(manifest.feature_manifest(cluster_by_series(panel), vocabulary), f"{output}/manifest")
 
 
 def _built(spark: SparkSession, data_dir: str, settings: FeatureSettings) -> DataFrame:
-    reports = read_table(spark, data_dir, "daily_sales")
+    reports = read_as_stored(spark, data_dir, "daily_sales")
     rows = features.build_features(reports, work_folder(spark, "features"), settings).stacked()
     indicators = F.array(*INDICATOR_COLUMNS).alias("indicators")
     return rows.select(*manifest.KEY_COLUMNS, "split", *settings.feature_columns, indicators)

@@ -6,11 +6,13 @@ from shelfcast.queries.common_sql import (
     FILLED,
     HISTORY,
     HOLIDAYS,
+    IS_VALID,
     LAGS,
     PANEL,
     PAST,
     ROLLING,
     SPLIT,
+    gaps_of,
     history_of,
     split_after,
 )
@@ -71,6 +73,56 @@ SELECT date, series_id, sales, split, {CALENDAR}, (next_holiday = date)::INT AS
     (next_holiday - date)::INT AS days_to_next_holiday, {LAGS}, {PAST}, {_INDICATORS}
 FROM split JOIN calendar USING (date)"""
 
+WEEKLY_FEATURE_BUILD = f"""
+WITH {PANEL},
+weeks AS (
+    SELECT series_id, date + (7 - isodow(date))::INT AS date, sum(sales)::BIGINT AS sales, count(*)::INT AS n_days
+    FROM panel GROUP BY 1, 2
+),
+complete AS (
+    SELECT date, series_id, sales, if(date < '2017-01-01', 'train', 'test') AS split, n_days,
+        ((date - lag(date) OVER w) // 7 - 1)::INT AS missing_steps, (lag(sales, 1) OVER w)::DOUBLE AS lag_1,
+        (lag(sales, 2) OVER w)::DOUBLE AS lag_2, (lag(sales, 4) OVER w)::DOUBLE AS lag_4,
+        avg(sales) OVER (w ROWS 3 PRECEDING) AS roll_mean_4, avg(sales) OVER (w ROWS 25 PRECEDING) AS roll_mean_26,
+        stddev_samp(sales) OVER (w ROWS 3 PRECEDING) AS roll_std_4
+    FROM weeks WINDOW w AS (PARTITION BY series_id ORDER BY date) QUALIFY row_number() OVER w > 25
+)
+SELECT * FROM complete QUALIFY split = 'train' OR row_number() OVER (PARTITION BY series_id, split ORDER BY date) <= 4"""
+
+STRICT_BUILD_REPORT = f"""
+WITH {PANEL}, {gaps_of("panel")}
+SELECT 'invalid_row' AS check_name, row_number() OVER (ORDER BY row_id)::INT AS position,
+    count(*) OVER () AS n_offenders, row_id
+FROM daily_sales WHERE ({IS_VALID}) IS NOT TRUE QUALIFY position <= 10
+UNION ALL BY NAME
+SELECT 'repeated_key' AS check_name, row_number() OVER (ORDER BY series_id, date)::INT AS position,
+    count(*) OVER () AS n_offenders, series_id, date, count(*) AS n_rows
+FROM valid GROUP BY series_id, date HAVING n_rows > 1 QUALIFY position <= 10
+UNION ALL BY NAME
+SELECT 'gap' AS check_name, row_number() OVER (ORDER BY missing_steps DESC, series_id, date)::INT AS position,
+    count(*) OVER () AS n_offenders, *, (sum(missing_steps) OVER ())::BIGINT AS total_missing_steps
+FROM gaps QUALIFY position <= 5"""
+
+FEATURE_DRIFT = f"""
+WITH {HISTORY},
+cells AS (
+    UNPIVOT (
+        SELECT if(date >= '2017-01-01', date_trunc('month', date)::DATE, NULL) AS month_start,
+            sales::DOUBLE AS sales, {LAGS}, {ROLLING}
+        FROM history WHERE row_no >= 180
+    ) ON COLUMNS(* EXCLUDE month_start) INTO NAME feature VALUE value
+),
+sorted AS (SELECT feature, list(value ORDER BY value) AS train FROM cells WHERE month_start IS NULL GROUP BY feature),
+edges AS (SELECT feature, list_transform(range(1, 10), lambda k: train[(k * len(train) + 9) // 10]) AS cuts FROM sorted),
+shares AS (
+    SELECT feature, month_start, bin, count(*) AS n_rows,
+        (count(*) FILTER (len(list_filter(cuts, lambda cut: value - cut > 1e-6)) = bin) + 0.5) / (n_rows + 5) AS share
+    FROM cells JOIN edges USING (feature), range(10) bins(bin) GROUP BY feature, month_start, bin
+)
+SELECT feature, a.month_start, b.n_rows AS n_train_rows, a.n_rows,
+    sum((a.share - b.share) * ln(a.share / b.share)) AS psi
+FROM shares a JOIN shares b USING (feature, bin) WHERE a.month_start IS NOT NULL AND b.month_start IS NULL GROUP BY ALL"""
+
 PREVIEW_FEATURES = f"""
 WITH {SPLIT}, {_VOCABULARY}
 SELECT split, row_number() OVER (PARTITION BY split ORDER BY series_id, date)::INT AS position,

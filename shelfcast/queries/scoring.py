@@ -14,9 +14,11 @@ from shelfcast.operators.calendar import calendar_of
 from shelfcast.operators.exploration import first_series
 from shelfcast.operators.features import baseline_rows, holdout_features, holdout_series, split_at_cutoff
 from shelfcast.operators.panel import name_series
+from shelfcast.plans import scoring
 from shelfcast.plans.backtest import MeanTrainer, run_backtest
-from shelfcast.plans.scoring import load_model, score_table
+from shelfcast.plans.features import store_features
 from shelfcast.plans.training import evaluate_on_holdout
+from shelfcast.settings import STANDARD
 from shelfcast.sources.feature_tables import write_feature_table
 from shelfcast.sources.sinks import write_csv, write_parquet
 from shelfcast.sources.storage import work_folder
@@ -27,8 +29,8 @@ def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the stored holdout features with the saved model ``daily_log`` and write the result as CSV."""
     panel, output = read_panel(spark, data_dir), work_folder(spark, "scoring")
     test = write_feature_table(holdout_features(panel, calendar_of(panel)), f"{output}/test")
-    model = load_model(spark, table_path(data_dir, "model_trees"), "daily_log")
-    return score_table(model, test, output)
+    model = scoring.load_model(spark, table_path(data_dir, "model_trees"), "daily_log")
+    return scoring.score_table(model, test, output)
 
 
 def actual_vs_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +41,18 @@ def actual_vs_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(series_id(), "date", "sales", "pred")
 
 
+def explain_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each holdout output of ``daily_log`` into the exact Shapley values of its features."""
+    output = work_folder(spark, "explanations")
+    tables = store_features(read_panel(spark, data_dir), f"{output}/features")
+    return scoring.explain_forecasts(_saved_model(spark, data_dir, "daily_log"), tables, output)
+
+
+def per_series_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast the 28 days from the cutoff with a separate trend, season and holiday model for each series."""
+    return scoring.forecast_each_series(read_panel(spark, data_dir), work_folder(spark, "per-series"), STANDARD.cutoff)
+
+
 def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the saved log-scale and raw-scale models on the holdout and write their reports."""
     panel = read_panel(spark, data_dir)

@@ -49,6 +49,7 @@ class FeatureSettings:
         include_current: Whether rolling windows end on the row itself, which leaks its sales into them.
         next_holiday: Whether to count days to the next holiday rather than to the first one in the data.
         fill_gaps: Whether to add missing days with zero sales first, so that rows equal days.
+        frequency_days: Days per row. Above 1, the feature build first rolls the panel up; weeks end on Sunday.
     """
 
     cutoff: date = date(2017, 1, 1)
@@ -61,8 +62,11 @@ class FeatureSettings:
     include_current: bool = True
     next_holiday: bool = False
     fill_gaps: bool = False
+    frequency_days: int = 1
 
     def __post_init__(self) -> None:
+        if self.frequency_days < 1:
+            raise ValueError(f"frequency_days must be at least 1, got {self.frequency_days}")
         for name, smallest in (("lags", 1), ("rolling_means", 1), ("rolling_stds", 2)):
             windows = getattr(self, name)
             if len(set(windows)) != len(windows) or any(window < smallest for window in windows):
@@ -74,6 +78,11 @@ class FeatureSettings:
         own_row = int(self.include_current)
         return max([0, *self.lags, *(n - own_row for n in (*self.rolling_means, *self.rolling_stds))])
 
+    @property
+    def frequency(self) -> str:
+        """The frequency as a manifest names it: ``D``, ``W``, or a number of days such as ``14D``."""
+        return {1: "D", 7: "W"}.get(self.frequency_days, f"{self.frequency_days}D")
+
     @property
     def test_rows(self) -> int | None:
         """The most test rows that a series may have, or ``None`` for no limit."""
@@ -142,6 +151,7 @@ class BoosterSettings:
         min_rows_per_leaf: Fewest train rows that a leaf may hold.
         max_bins: Number of bins into which each feature is cut to find splits.
         log_target: Whether the trees learn ln(1 + sales) rather than sales.
+        from_mean: Whether boosting starts from the first rolling mean and sees other sales features as ratios to it.
         seed: Seed of the sample from which the bins are chosen.
     """
 
@@ -150,14 +160,24 @@ class BoosterSettings:
     max_depth: int = 6
     learning_rate: float = 0.1
     min_rows_per_leaf: int = 30
-    max_bins: int = 32
+    max_bins: int = 128
     log_target: bool = True
+    from_mean: bool = True
     seed: int = 42
 
 
 ANY_ID = IdLimits()
 STANDARD = FeatureSettings()
 PAST_ONLY = FeatureSettings(include_current=False, next_holiday=True, fill_gaps=True)
+WEEKLY = FeatureSettings(
+    horizon=4,
+    lags=(1, 2, 4),
+    rolling_means=(4, 26),
+    rolling_stds=(4,),
+    use_calendar=False,
+    use_holidays=False,
+    frequency_days=7,
+)
 QUARTERLY = BacktestSettings()
 LIGHT = BoosterSettings()
-DEEP = BoosterSettings(name="deep", n_trees=2000, max_depth=8, learning_rate=0.05, min_rows_per_leaf=1)
+DEEP = BoosterSettings(name="deep", n_trees=2000, max_depth=8, learning_rate=0.05, min_rows_per_leaf=1, max_bins=64)

@@ -46,6 +46,6 @@ def read_feature_tables(spark: SparkSession, folder: str) -> Split:
 
 
 def numeric_features(table: DataFrame) -> list[str]:
-    """The numeric features of a feature table, in order: never its keys or its sales."""
+    """The numeric features of a feature table, in order: never its keys, its sales or how complete a period is."""
     numbers = [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
-    return [name for name in numbers if name not in (*SERIES, "sales")]
+    return [name for name in numbers if name not in (*SERIES, "sales", "n_days", "missing_steps")]

@@ -25,6 +25,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_input(spark, table_path(data_dir, name), name)
 
 
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table with the columns that its files really have, for a job that checks them."""
+    return spark.read.parquet(table_path(data_dir, name), mergeSchema=True)
+
+
 def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel of a data folder's sales history."""
     return to_panel(read_table(spark, data_dir, "daily_sales"))

@@ -9,7 +9,7 @@ import pytest
 from pandas.tseries.holiday import USFederalHolidayCalendar
 from pyspark.sql import functions as F
 
-from shelfcast import PAST_ONLY, DataQualityError, FeatureSettings, IdLimits, SchemaError
+from shelfcast import PAST_ONLY, WEEKLY, DataQualityError, FeatureSettings, IdLimits, NoTrainingData, SchemaError
 from shelfcast.operators import encoding, manifest
 from shelfcast.operators.calendar import calendar_of, observed_holidays, with_calendar_features
 from shelfcast.operators.encoding import Vocabulary
@@ -24,8 +24,10 @@ from shelfcast.operators.features import (
 from shelfcast.operators.history import with_lags, with_rolling
 from shelfcast.operators.panel import keyed
 from shelfcast.plans.features import build_features
+from shelfcast.queries import features as queries
 from shelfcast.settings import STANDARD
 from shelfcast.sources.feature_tables import numeric_features
+from shelfcast.sources.tables import read_table, table_path
 from tests.helpers import column_by_date, day, frame, panel_of, rows_of, text_of
 
 SHORT = FeatureSettings(cutoff=day("2017-01-06"), horizon=2, lags=(1,), rolling_means=(3,), rolling_stds=(3,))
@@ -53,6 +55,12 @@ def test_a_huge_value_leaves_no_trace_once_it_is_out_of_the_window(spark):
     assert (column_by_date(rows, "roll_mean_3")[-1], column_by_date(rows, "roll_std_3")[-1]) == (5, 0)
 
 
+def test_huge_values_whose_total_would_overflow_still_give_means(spark):
+    huge = 10**18 - 1
+    means = column_by_date(with_rolling(panel_of(spark, {(1, 1): [huge, 3, 3, 3] * 20}), SHORT), "roll_mean_3")
+    assert means[-2:] == [pytest.approx((huge + 6) / 3), 3]
+
+
 def test_past_only_features_ignore_a_days_own_and_later_sales(spark):
     settings = replace(SHORT, include_current=False, next_holiday=True)
 
@@ -113,12 +121,20 @@ def test_a_saved_vocabulary_orders_ids_as_numbers_and_leaves_unseen_ones_out(spa
 
 def test_a_vocabulary_too_large_for_one_row_stays_a_table(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(encoding, "MAX_WIDE_COLUMNS", 1)
-    monkeypatch.setattr(manifest, "MAX_LISTED_INDICATORS", 1)
     panel = panel_of(spark, {(1, 1): [1]})
     vocabulary = Vocabulary.fit(panel, str(tmp_path))
     with pytest.raises(ValueError, match="too many"):
         vocabulary.expand(panel)
-    assert manifest.feature_manifest(panel, vocabulary).first().feature_cols[-2:] == ["store_*", "item_*"]
+
+
+def test_the_manifest_lists_over_a_million_indicators_in_order(spark):
+    n_items = 1_000_005
+    items = spark.range(n_items, 0, -1).selectExpr("id AS item", "int(id) AS item_pos")
+    vocabulary = Vocabulary({"store": frame(spark, "store long, store_pos int", [(7, 0)]), "item": items}, n_items + 1)
+    described = manifest.feature_manifest(panel_of(spark, {(7, 1): [1]}), vocabulary)
+    assert "Subquery" not in described._jdf.queryExecution().executedPlan().toString()
+    listed = described.select("feature_cols").toArrow()[0][0].as_py()
+    assert listed == [*STANDARD.feature_columns, "store_7", *(f"item_{no}" for no in range(1, n_items + 1))]
 
 
 def test_five_years_of_500_series_give_the_expected_tables(spark, tmp_path):
@@ -153,8 +169,14 @@ def test_a_rerun_with_features_switched_off_replaces_the_tables(spark, tmp_path)
 
 def test_a_strict_build_reports_and_stops_on_repeats_and_gaps(spark, tmp_path):
     panel = keyed(panel_of(spark, {(1, 1): [1, None, None, 1, 1]}))
-    with pytest.raises(DataQualityError, match="repeated_keys: 3, gaps: 1, missing_days: 2$"):
+    with pytest.raises(DataQualityError) as failure:
         build_features(panel.union(panel), str(tmp_path), SHORT, strict=True)
+    assert str(failure.value).splitlines() == [
+        "The panel has repeated_keys: 3, gaps: 1, missing_steps: 2",
+        "  gap: series_id 1_1, date 2017-01-04, prev_date 2017-01-01, missing_steps 2",
+        *(f"  repeated_key: series_id 1_1, date 2017-01-0{no}, n_rows 2" for no in (1, 4, 5)),
+        f"All offenders are in {tmp_path}/repeated_keys, {tmp_path}/gaps",
+    ]
     assert json.loads(text_of(tmp_path / "checks"))["repeated_keys"] == 3
     assert not (tmp_path / "train").exists()
     filled = build_features(panel, str(tmp_path), replace(SHORT, fill_gaps=True), strict=True)
@@ -163,7 +185,7 @@ def test_a_strict_build_reports_and_stops_on_repeats_and_gaps(spark, tmp_path):
 
 def test_a_strict_build_stops_on_ids_beyond_the_limits(spark, tmp_path):
     panel = keyed(panel_of(spark, {(1, 1): [1], (11, 1): [1, 1]}))
-    with pytest.raises(DataQualityError, match="has invalid_rows: 2$"):
+    with pytest.raises(DataQualityError, match="has invalid_rows: 2\n  invalid_row: series_id 11_1"):
         build_features(panel, str(tmp_path), SHORT, IdLimits(max_store=10), strict=True)
 
 
@@ -172,6 +194,42 @@ def test_a_build_refuses_unknown_columns(spark, tmp_path):
         build_features(keyed(panel_of(spark, {(1, 1): [1]})).withColumn("promo", F.lit(1)), str(tmp_path))
 
 
+def test_the_query_checks_the_columns_that_the_files_really_have(spark, odd_data, tmp_path):
+    history = read_table(spark, odd_data, "daily_sales").withColumnRenamed("sales", "units")
+    history.write.parquet(table_path(str(tmp_path), "daily_sales"))
+    for query in (queries.build_features, queries.strict_build_report):
+        with pytest.raises(SchemaError, match=r"missing \['sales'\], extra \['units'\]"):
+            query(spark, str(tmp_path))
+
+
+def test_a_strict_build_stops_when_nothing_is_left_to_train_on(spark, tmp_path):
+    with pytest.raises(NoTrainingData):
+        build_features(keyed(panel_of(spark, {(1, 1): [1, 2]})), str(tmp_path), SHORT, strict=True)
+
+
+def test_repeats_that_disagree_and_have_no_arrival_order_are_refused(spark, tmp_path):
+    panel = keyed(panel_of(spark, {(1, 1): [900, 5]}).union(panel_of(spark, {(1, 1): [9, 5]})))
+    with pytest.raises(DataQualityError, match="disagree: 1_1 on 2017-01-01. "):
+        build_features(panel, str(tmp_path), SHORT)
+
+
+def test_a_weekly_build_counts_windows_and_gaps_in_weeks(spark, tmp_path):
+    # From a Saturday: two days, a full week, no week, and the Monday and Wednesday of the next.
+    panel = keyed(panel_of(spark, {(1, 1): [1, 2, *[10] * 7, *[None] * 7, 4, None, 5]}, "2016-12-10"))
+    settings = replace(WEEKLY, lags=(1,), rolling_means=(2,), rolling_stds=())
+    with pytest.raises(DataQualityError, match="has gaps: 1, missing_steps: 1\n"):
+        build_features(panel, str(tmp_path), settings, strict=True)
+    tables = build_features(panel, str(tmp_path), settings)
+    assert rows_of(tables.stacked(), "date", "split", "sales", "n_days", "missing_steps", "lag_1", "roll_mean_2") == [
+        (day("2016-12-18"), "train", 70, 7, 0, 3, 36.5),
+        (day("2017-01-01"), "test", 9, 2, 1, 70, 39.5),
+    ]
+    assert numeric_features(tables.train) == ["lag_1", "roll_mean_2"]
+    assert json.loads(text_of(tmp_path / "manifest"))["freq"] == "W"
+    filled = build_features(panel, str(tmp_path), replace(settings, fill_gaps=True), strict=True)
+    assert column_by_date(filled.stacked(), "sales") == [70, 0, 9]
+
+
 def test_settings_know_their_warmup_and_refuse_impossible_windows():
     assert (STANDARD.warmup_rows, PAST_ONLY.warmup_rows) == (179, 180)
     for wrong in ({"lags": (0,)}, {"rolling_means": (7, 7)}, {"rolling_stds": (1,)}):

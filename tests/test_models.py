@@ -4,22 +4,26 @@ import math
 from collections import defaultdict
 from dataclasses import replace
 from datetime import timedelta
+from itertools import permutations
 
 import numpy as np
+import pandas as pd
 import pytest
+from pandas.tseries.holiday import USFederalHolidayCalendar
 from pyspark.sql import functions as F
 
 from shelfcast import DEEP, LIGHT, NoTrainingData
 from shelfcast.models import symmetric_trees
-from shelfcast.models.booster import DESCRIPTION_FILE, BoostedModel
+from shelfcast.models.booster import CHECKPOINT_TREES, DESCRIPTION_FILE, BoostedModel
 from shelfcast.models.means import MeanModel
 from shelfcast.models.symmetric_trees import SymmetricTrees
 from shelfcast.operators.ahead import ahead_features
 from shelfcast.queries import scoring as queries
 from shelfcast.queries.common_sql import PANEL
+from shelfcast.queries.scoring_sql import SCORE_SAVED_MODEL
 from shelfcast.schemas import SCHEMAS
 from shelfcast.settings import QUARTERLY
-from tests.helpers import column_by_date, day, frame, panel_of, rows_of, run_sql
+from tests.helpers import assert_same_table, column_by_date, day, frame, panel_of, rows_of, run_sql
 
 STUMPS = replace(LIGHT, n_trees=1, max_depth=1, min_rows_per_leaf=1)
 
@@ -49,6 +53,21 @@ def test_a_reloaded_booster_tells_items_apart_and_scores_unseen_ones(spark, tmp_
         BoostedModel.load(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("from_mean", [True, False])
+def test_more_trees_fit_better_even_past_a_checkpoint_and_a_reload(spark, tmp_path, from_mean):
+    rows = [(1, 1, x, 10.0, x * x) for x in range(20)]
+    train = frame(spark, "store bigint, item bigint, x int, roll_mean_7 double, sales bigint", rows)
+
+    def error(n_trees):
+        settings = replace(STUMPS, n_trees=n_trees, learning_rate=0.5, from_mean=from_mean)
+        BoostedModel.fit(train, ["x", "roll_mean_7"], settings).save(str(tmp_path))
+        model = BoostedModel.load(spark, str(tmp_path))
+        assert (model.n_trees, model.n_train_rows) == (n_trees, 20)
+        return model.predict(train).selectExpr("avg(abs(forecast - sales))").first()[0]
+
+    assert 2 * error(CHECKPOINT_TREES + 2) < error(1) < np.mean([abs(x * x - 10) for x in range(20)])
+
+
 def test_a_booster_needs_train_rows(spark):
     with pytest.raises(NoTrainingData):
         BoostedModel.fit(panel_of(spark, {}), [])
@@ -72,6 +91,57 @@ def test_a_symmetric_tree_sets_one_bit_per_split(spark, monkeypatch):
         SymmetricTrees.from_table(table, "m")
 
 
+def test_contributions_average_the_gains_over_all_orders_of_the_features(spark):
+    leaves = np.random.default_rng(3).normal(size=32).tolist()
+    splits = [("x", 2.0), ("y", 2.5), ("x", 0.5), ("item_2", 0.4), ("unknown", -1.0)]
+    table = frame(spark, SCHEMAS["model_trees"], [(1, "m", splits, leaves), (2, "m", splits[:2], leaves[:3])])
+    model = SymmetricTrees.from_table(table, "m")
+    rows = panel_of(spark, {(1, 1): [0, 1, 5], (1, 2): [4]}).selectExpr("*", "sales AS x", "sales % 5 AS y")
+    means = {"x": 2.5, "y": 1.25, "item_2": 0.25}
+    explained = model.explain(rows, rows).collect()
+    assert len(explained) == 4 * 4
+
+    def worth(row, taking_part):
+        own = {"x": row.x, "y": row.y, "item_2": row.item == 2}
+        return model.output({name: np.array([(own if name in taking_part else means)[name]]) for name in own}, 1)[0]
+
+    for row in explained:
+        before = [order[: order.index(row.feature)] for order in permutations(model.features)]
+        gain = np.mean([worth(row, [*others, row.feature]) - worth(row, others) for others in before])
+        assert (row.contribution, row.base_output) == pytest.approx((gain, worth(row, [])))
+
+
+@pytest.mark.parametrize("data", ["generated_data", "odd_data", "empty_data"])
+def test_contributions_add_up_to_the_forecast(spark, request, data):
+    folder = request.getfixturevalue(data)
+    rows = queries.explain_forecasts(spark, folder).groupBy("series_id", "date")
+    forecasts = rows.agg(F.expr("expm1(max(base_output) + sum(contribution)) AS forecast"))
+    assert_same_table(forecasts.toArrow(), run_sql(folder, SCORE_SAVED_MODEL))
+
+
+@pytest.mark.parametrize("data", ["generated_data", "odd_data", "empty_data"])
+def test_models_per_series_match_least_squares(spark, request, data):
+    folder, cutoff = request.getfixturevalue(data), day("2017-01-01")
+    holidays = USFederalHolidayCalendar().holidays(pd.Timestamp("2012-01-01"), pd.Timestamp("2018-01-01"))
+
+    def design(dates):
+        days = pd.DatetimeIndex(dates)
+        years, angle = (days - pd.Timestamp(cutoff)).days / 365, 2 * np.pi * days.dayofyear / 365
+        columns = [np.ones(len(days)), years, np.eye(7)[days.weekday], np.sin(angle), np.cos(angle)]
+        return np.column_stack([*columns, days.isin(holidays)])
+
+    expected, ahead = [], [cutoff + timedelta(days=step) for step in range(28)]
+    for series, sales in sorted(histories_and_trees(folder)[0].items()):
+        if past := [date for date in sales if date < cutoff]:
+            targets = [math.log1p(sales[date]) for date in past] + [0] * 11
+            fitted = np.linalg.lstsq(np.vstack([design(past), np.eye(12)[1:]]), targets)[0]
+            expected += [
+                (series, date, sales.get(date), *(pytest.approx(x, abs=1e-7) for x in (value, fitted[1])), len(past))
+                for date, value in zip(ahead, np.expm1(design(ahead) @ fitted), strict=True)
+            ]
+    assert rows_of(queries.per_series_models(spark, folder)) == expected
+
+
 def test_ahead_features_see_nothing_of_their_own_block(spark):
     def features(sales):
         wanted = panel_of(spark, {(1, 1): [0], (2, 1): [0]}, "2017-01-11").drop("sales")
