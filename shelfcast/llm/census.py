@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import binary_column, binary_values, offsets_of, owners, run_offsets, sums
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 # Stands for a null ``doc_id`` wherever documents are ordered: after all others.
 LAST_ID = 2**63 - 1

@@ -182,9 +182,8 @@ def _survey(block: pa.Table, settings: RepeatSettings) -> Survey:
         routes[alone] = hash_spans(texts.data, begins[alone], begins[alone] + window) >> 32
         places, n_windows, routes = _join_neighbours(begins, np.where(alone, 1, lengths[segment]), routes)
 
-        sizes = n_windows + window - 1
-        cut_out = [texts.data[place:end].data for place, end in zip(places.tolist(), (places + sizes).tolist())]
-        distinct = pa.array(cut_out, pa.binary()).dictionary_encode()
+        spans = map(slice, places.tolist(), (places + n_windows + window - 1).tolist())
+        distinct = pa.array(map(texts.data.tobytes().__getitem__, spans), pa.binary()).dictionary_encode()
         order = np.argsort(distinct.indices.to_numpy(), kind="stable")
         offsets = run_offsets(distinct.indices.to_numpy()[order])
         earliest = order[offsets[:-1]]
