@@ -17,7 +17,7 @@ def test_planted_cases_are_caught_and_clean_documents_left_alone(spark, tmp_path
     clean += [(150, prose(random, 60_000)), (None, prose(random, 80))]
     own = prose(random, 80)
     rejected = [(200, None), (201, ""), (202, "12 34"), (203, prose(random, 80, "dd"))]
-    copies = [clean[0], (210, clean[1][1].upper()), (211, f"{clean[2][1]} ka")]
+    copies = [clean[0], (210, clean[6][1].upper()), (211, f"{clean[2][1]} ka")]
     quoting = (220, f"{own}.{clean[4][1][:200]}", "bb")
     documents = documents_of(spark, [*clean, *rejected, *copies, quoting])
     documents = with_clashing_columns(documents, "score", "rejected", "size", "kept", "document", "token_ids")
