@@ -6,6 +6,8 @@ the columns that they were given, which include ``doc_id, text, lang, source, n_
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from shelfcast.llm.language import identify_out_of_fold
 from shelfcast.llm.queries import standard_mix
 from shelfcast.llm.repeats import remove_repeats
 from shelfcast.llm.tables import unpack
+from shelfcast.session import session_builder
 from shelfcast.sources.storage import work_folder
 from shelfcast.sources.tables import table_path
 
@@ -80,3 +83,17 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
         docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and show how many documents and tokens each source ends with."""
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the stages' tables")
+    args = parser.parse_args()
+    tokens = run(session_builder("corpus pipeline").getOrCreate(), args.data_dir, args.output)
+    tokens.groupBy("source").agg(F.count("*").alias("n_documents"), F.sum("n_tokens").alias("n_tokens")).show()
+
+
+if __name__ == "__main__":
+    main()
