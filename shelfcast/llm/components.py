@@ -11,7 +11,7 @@ from shelfcast.llm.tables import Store
 
 
 def connected_components(edges: DataFrame, store: Store) -> DataFrame:
-    """``node, label`` for every end of the stored ``edges`` (columns ``a, b``). A component's label is one of its nodes.
+    """``node, label`` for every end of the stored ``edges`` (``a, b``). A component's label is one of its nodes.
 
     In each round every node moves to the first node within two hops, in a fresh random order, and the graph is
     contracted. A star takes one round, and a chain a number that grows with the logarithm of its length.

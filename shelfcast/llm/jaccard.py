@@ -111,8 +111,8 @@ def drop_near_duplicates(documents: DataFrame, settings: JaccardSettings = Jacca
 def similar_pairs(documents: DataFrame, settings: JaccardSettings = JaccardSettings()) -> SimilarPairs:
     """Every link between different sets, which are made as in :func:`similarity_classes`.
 
-    ``members`` also has ``n_links``, the number of other rows that a row is linked with, its copies included. The pairs,
-    and so the work, grow with the square of a group of near copies.
+    ``members`` also has ``n_links``, the number of other rows that a row is linked with, its copies included. The
+    pairs, and so the work, grow with the square of a group of near copies.
     """
     with steps(documents.sparkSession, "similar-pairs") as store:
         members, sets = _distinct_sets(documents, settings, store)

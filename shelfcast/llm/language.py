@@ -195,8 +195,8 @@ def identify_out_of_fold(documents: DataFrame) -> DataFrame:
     """Learn from the documents' own ``lang`` and :meth:`~LanguageIdentifier.identify` every one of them.
 
     A model would recognise a mislabelled or foreign text that it was trained on. The texts are therefore dealt into two
-    halves, copies together, and each half is judged by the other's models. A language with very few documents is learned
-    from all of them.
+    halves, copies together, and each half is judged by the other's models. A language with very few documents is
+    learned from all of them.
     """
     sizes = documents.groupBy("lang").count().filter(f"lang IS NOT NULL AND count >= {_MIN_SPLIT_DOCUMENTS}")
     largest = sizes.orderBy(F.desc("count"), "lang").take(_MAX_SPLIT_LANGUAGES)

@@ -1,8 +1,8 @@
 """Deducing each host's page template from equivalence classes of tokens (Arasu and Garcia-Molina, SIGMOD 2003).
 
 A token is an element's role or a block of text in its role. Its *occurrence vector* says how often each page of its
-host has it. Tokens that one part of a template puts out share a vector, and so form a class. A class is *valid* if it is
-frequent, includes markup, comes in the same order on every page, and nests in the same class without crossing another.
+host has it. Tokens that one part of a template puts out share a vector, and so form a class. A class is *valid* if it
+is frequent, includes markup, has one order on every page, and nests in the same class without crossing another.
 """
 
 from __future__ import annotations

@@ -20,7 +20,7 @@ SYLLABLES = {
     "dd": "жи шо ны цу дра вё ку".split(),
 }
 
-ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "x", "\x00", "😀 naïve text  \x1c 中文", "a\n\na\n \n \na", "w" * 3000]
+ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "x", "\x00", "😀 naïve\xa0a \x1c 中文", "a\n\na\n \n \na", "w" * 3000]
 
 
 def words_of(text: str | None) -> list[str]:

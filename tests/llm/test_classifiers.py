@@ -40,7 +40,7 @@ def test_known_languages_are_named_and_others_rejected(spark, max_ngrams):
     identifier = LanguageIdentifier.fit(documents_of(spark, train), max_ngrams)
     cases = [(prose(random, n_words, language), language, False) for language in known for n_words in (5, 100_000)]
     cases += [(prose(random, 30, "bb").upper().replace(" ", "!! "), "bb", False)] * 2
-    cases += [(text, "und", True) for text in (None, "", " \n", "12 + 3 😀 ́")]
+    cases += [(text, "und", True) for text in (None, "", " \n", "12 + 3 😀 \u0301")]
     foreign = [prose(random, 40, "dd"), "The quick brown fox jumps over the lazy dog by the wharf. " * 3]
     rows = list(enumerate([text for text, *_ in cases] + foreign))
     found = identifier.identify(with_clashing_columns(documents_of(spark, rows), "score")).orderBy("doc_id").collect()
@@ -69,7 +69,8 @@ def test_toxic_words_pairs_and_skipped_pairs_are_learned(spark, settings):
     insults, random = ["Zorp!", "blim blam", "grok {} snarf"], Random(9)
 
     def text(no: int) -> str:
-        planted = insults[no % 3].format(prose(random, 1)) if no % 4 == 0 else random.choice(["blam blim", "snarf grok"])
+        harmless = random.choice(["blam blim", "snarf grok"])
+        planted = insults[no % 3].format(prose(random, 1)) if no % 4 == 0 else harmless
         return f"{prose(random, 20)} {planted} {prose(random, 20)}"
 
     labels = [(no, int(no % 4 == 0)) for no in range(600)] + [(0, 0), (1, None), (None, 1), (9999, 1), (700, 0)]
@@ -105,7 +106,8 @@ def base_counts(text: str | None) -> tuple:
 def test_base_counts_equal_plain_python(spark):
     random = Random(10)
     noise = ["".join(random.choices(["a", "A", "é#", "<>", " ", "\n", "\r\n", "\t"], k=no)) for no in range(300)]
-    rows = list(enumerate([*ODD_TEXTS, *noise, "a b c", "a b c", "x x x x", prose(random, 100_000)])) + [(None, "a")] * 2
+    rows = list(enumerate([*ODD_TEXTS, *noise, "a b c", "a b c", "x x x x", prose(random, 100_000)]))
+    rows += [(None, "a")] * 2
     judged = judge_quality(with_clashing_columns(documents_of(spark, rows), "n_words"), [])
     names = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
     assert ordered(judged.select(names).collect()) == ordered((no, *base_counts(text)) for no, text in rows)

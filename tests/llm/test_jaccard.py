@@ -60,7 +60,7 @@ def test_classes_equal_those_of_all_pairs(spark, settings):
     for i, j in links:
         for member in (joined := groups[i] | groups[j]):
             groups[member] = joined
-    expected = [(row[0], len(own), smallest_id(rows, group)) for row, own, group in zip(rows, sets, groups, strict=True)]
+    expected = [(row[0], len(sets[i]), smallest_id(rows, groups[i])) for i, row in enumerate(rows)]
     documents = with_clashing_columns(documents_of(spark, rows), "n_shingles", "rank_id", "first")
     assert ordered(similarity_classes(documents, settings).collect()) == ordered(expected)
 

@@ -26,9 +26,9 @@ def targets_by_resharing(sizes: dict, weights: dict) -> dict:
 
 
 def test_the_query_meets_each_sources_target(spark, tmp_path):
-    counts = {"": 5, "B": 3000, "a": 900, "null": 2000, "é": 40, "￿": 0, "😀": 1500, None: 700}
+    counts = {"": 5, "B": 3000, "a": 900, "null": 2000, "é": 40, "\uffff": 0, "😀": 1500, None: 700}
     texts = [(source, "w " * (1 + no % 9)) for source, count in counts.items() for no in range(count)]
-    texts += [("￿", None), *(("é", text) for text in [*ODD_TEXTS, "long " * 1000])]
+    texts += [("\uffff", None), *(("é", text) for text in [*ODD_TEXTS, "long " * 1000])]
     rows = [(no, text, None, source) for no, (source, text) in enumerate(texts)]
     documents_of(spark, [*rows, rows[0]]).write.parquet(f"{tmp_path}/documents.parquet")
     sizes = {source: sum(len(words_of(row[1])) for row in [*rows, rows[0]] if row[3] == source) for source in counts}

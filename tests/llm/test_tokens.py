@@ -34,7 +34,7 @@ def expected_ids():
 
 def texts() -> list[str | None]:
     random = Random(5)
-    noise = ["".join(random.choices("ab '\n\t.1é▁中😀\x85\x1f\xa0﻿́slt", k=200)) for _ in range(100)]
+    noise = ["".join(random.choices("ab '\n\t.1é▁中😀\x85\x1f\xa0\ufeff\u0301slt", k=200)) for _ in range(100)]
     tricky = ["<|endoftext|> <unk> <s>", "it's  I'LL   \n\n x ", " " * 500, "=" * 3001, "a" * 70_000, "12345678901"]
     return [*ODD_TEXTS, *tricky, *noise, prose(random, 100_000, "cc")]
 
