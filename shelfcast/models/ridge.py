@@ -25,7 +25,7 @@ _DATE_FEATURES = ["dow", "doy_sin", "doy_cos", "is_holiday"]
 
 
 def fit_per_series(train: DataFrame, origin: date, path: str, penalty: float = 1.0) -> DataFrame:
-    """Save ``store, item, n_train_rows, coefficients`` for each series. The intercept comes first and is not penalised."""
+    """Save ``store, item, n_train_rows, coefficients`` per series. The intercept comes first, unpenalised."""
     inputs = _inputs(origin)
     size = len(inputs)
 

@@ -87,7 +87,8 @@ complete AS (
         stddev_samp(sales) OVER (w ROWS 3 PRECEDING) AS roll_std_4
     FROM weeks WINDOW w AS (PARTITION BY series_id ORDER BY date) QUALIFY row_number() OVER w > 25
 )
-SELECT * FROM complete QUALIFY split = 'train' OR row_number() OVER (PARTITION BY series_id, split ORDER BY date) <= 4"""
+SELECT * FROM complete
+QUALIFY split = 'train' OR row_number() OVER (PARTITION BY series_id, split ORDER BY date) <= 4"""
 
 STRICT_BUILD_REPORT = f"""
 WITH {PANEL}, {gaps_of("panel")}
@@ -113,7 +114,9 @@ cells AS (
     ) ON COLUMNS(* EXCLUDE month_start) INTO NAME feature VALUE value
 ),
 sorted AS (SELECT feature, list(value ORDER BY value) AS train FROM cells WHERE month_start IS NULL GROUP BY feature),
-edges AS (SELECT feature, list_transform(range(1, 10), lambda k: train[(k * len(train) + 9) // 10]) AS cuts FROM sorted),
+edges AS (
+    SELECT feature, list_transform(range(1, 10), lambda k: train[(k * len(train) + 9) // 10]) AS cuts FROM sorted
+),
 shares AS (
     SELECT feature, month_start, bin, count(*) AS n_rows,
         (count(*) FILTER (len(list_filter(cuts, lambda cut: value - cut > 1e-6)) = bin) + 0.5) / (n_rows + 5) AS share
@@ -121,7 +124,8 @@ shares AS (
 )
 SELECT feature, a.month_start, b.n_rows AS n_train_rows, a.n_rows,
     sum((a.share - b.share) * ln(a.share / b.share)) AS psi
-FROM shares a JOIN shares b USING (feature, bin) WHERE a.month_start IS NOT NULL AND b.month_start IS NULL GROUP BY ALL"""
+FROM shares a JOIN shares b USING (feature, bin)
+WHERE a.month_start IS NOT NULL AND b.month_start IS NULL GROUP BY ALL"""
 
 PREVIEW_FEATURES = f"""
 WITH {SPLIT}, {_VOCABULARY}
