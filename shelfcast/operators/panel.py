@@ -23,7 +23,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
     """
     order = version_order(version)
     latest = [F.max_by(name, order).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*latest).select(*rows.columns)
+    return rows.groupBy(*keys).agg(*latest).select(*rows.columns) if latest else rows.distinct()
 
 
 def latest_reports(reports: DataFrame, arrival: str) -> DataFrame:
