@@ -82,8 +82,7 @@ def _main_text(page: Page, template: _Template) -> str:
         if block.element in content and not is_menu:
             blocks.append(block)
             weights[block.element] += (chars - link_chars) / n_blocks * (block.token not in template.fixed)
-    for element in page.elements[:0:-1]:
-        weights[element.parent] += weights[element]
+    _add_to_parents(page, weights)
 
     headlines = [block for block in blocks if block.element.tag == "h1" and block.token not in template.fixed]
     article = _article_of(page, content, weights, headlines)
@@ -100,6 +99,12 @@ def _main_text(page: Page, template: _Template) -> str:
     return "\n\n".join(block.text for block in blocks)
 
 
+def _add_to_parents(page: Page, amounts: Counter[Element]) -> None:
+    """Turn each element's own amount into that of all it encloses."""
+    for element in page.elements[:0:-1]:
+        amounts[element.parent] += amounts[element]
+
+
 def _lineage(elements: list[Element]) -> set[Element]:
     """The given elements and all that enclose them."""
     found: set[Element] = set()
@@ -111,8 +116,18 @@ def _lineage(elements: list[Element]) -> set[Element]:
 
 
 def _content_elements(page: Page, template: _Template) -> set[Element]:
-    """The elements outside all furniture. Whatever its name says, a wrapper around the main part is none."""
+    """The elements outside all furniture.
+
+    Whatever its name says, a wrapper is none: an element around the main part, or around a headline and most text.
+    """
+    chars: Counter[Element] = Counter()
+    for block in page.blocks:
+        chars[block.element] += len(block.text) - block.link_chars
+    _add_to_parents(page, chars)
     wrappers = _lineage([part for part in page.elements if part.tag == "main" or part.tag == "h1" and part.in_article])
+    if not wrappers:
+        headed = _lineage([part for part in page.elements if part.tag == "h1"])
+        wrappers = {part for part in headed if chars[part] > _DOMINANT_SHARE * chars[page.elements[0]]}
     content = {page.elements[0]}
     for element in page.elements:
         is_wrapper = element in wrappers and element.tag not in ("aside", "nav", "footer")

@@ -27,6 +27,8 @@ _FURNITURE_WORDS = frozenset(
     " contentinfo cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice"
     " pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
 )
+# Beside one of these words, "header" names the article's own header, which holds its headline.
+_ARTICLE_WORDS = frozenset({"article", "entry", "post", "story"})
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
@@ -103,6 +105,8 @@ def _describe(tag: str, attributes: str) -> _Tag:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
     words = {word.lower() for word in _WORD.findall(" ".join(names))}
+    if words & _ARTICLE_WORDS:
+        words.discard("header")
     is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
     name = "".join(_WORD.findall(names[0])) if names else ""
     return _Tag(name, tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS), is_hidden)

@@ -31,6 +31,9 @@ LABELLED = """<!DOCTYPE html><title>{title}</title><script>let end = "</p>";</sc
 <form><p>{aside}</p></form><section id=comments><article><p>{aside}</p></article></section></article></main>
 <aside><article><p>{aside}</p></article></aside><footer>{aside}</footer></div>"""
 
+WRAPPED = """<form id=all><div class=header><h1>Example</h1>{links}</div><div class="body has-comments">
+<div class=post-header><h1>{title}</h1></div><div class=text>{paragraphs}</div></div><p class=cookies>{aside}</form>"""
+
 TABLES = "<table><tr><td>{links}<td><h1>{title}</h1>{paragraphs}<td>{aside}<tr><td>All rights reserved</table>"
 
 
@@ -59,6 +62,7 @@ def test_articles_come_out_of_every_layout(spark, monkeypatch, broadcast_bytes):
         *site(random, "b.example", LABELLED, 6),
         *site(random, "b.example", TABLES, 6),
         *site(random, "single.example", LABELLED, 1),
+        *site(random, "wrapped.example", WRAPPED, 2),
         *site(random, "copies.example", LABELLED, 1) * 5,
         (None, "no markup &amp; no host", "no markup & no host"),
         ("not a url", None, ""),
