@@ -7,6 +7,7 @@ the score and no normalisation, it makes exactly the merges of the rank file, an
 from __future__ import annotations
 
 import base64
+import codecs
 import os
 import struct
 from array import array
@@ -32,7 +33,7 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 _LETTER_OF_BYTE = "".join(chr(0x100 + byte) for byte in range(256))
 _BYTE_OF_LETTER = {0x100 + byte: byte for byte in range(256)}
 
-# A task remembers the ids of this many pre-tokens, none longer than the given number of characters.
+# A task remembers the ids of about this many pre-tokens, none longer than the given number of bytes.
 _MAX_REMEMBERED, _MAX_REMEMBERED_LENGTH = 500_000, 64
 
 
@@ -105,29 +106,37 @@ def decode_documents(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return annotate(rows, F.col("token_ids"), "decoded binary", start_task)
 
 
-class _Encoder(dict):
-    """The packed ids of each pre-token, asked of SentencePiece when it is first met."""
+class _Encoder:
+    """Encodes batches of texts. SentencePiece is asked, in one call a batch, only about new pre-tokens."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._model = SentencePieceProcessor(model_proto=tokenizer.model)
         self._split = regex.compile(tokenizer.pattern).findall
-
-    def __missing__(self, pre_token: str) -> bytes:
-        ids = array("i", self._model.encode(_as_letters(pre_token.encode()))).tobytes()
-        if len(self) >= _MAX_REMEMBERED:
-            self.clear()
-        if len(pre_token) <= _MAX_REMEMBERED_LENGTH:
-            self[pre_token] = ids
-        return ids
+        self._remembered: dict[bytes, bytes] = {}
 
     def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text's start."""
-        packed = [b"".join(map(self.__getitem__, self._split(text, concurrent=False))) for text in texts]
-        return binary_values(pa.array(packed, pa.large_binary()), np.int32)
+        split = pa.array([self._split(text, concurrent=False) for text in texts], pa.large_list(pa.large_binary()))
+        pre_tokens = split.values.dictionary_encode()
+        packed = self._packed_ids(pre_tokens.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ids, offsets = binary_values(pa.array(packed, pa.large_binary()).take(pre_tokens.indices), np.int32)
+        return ids, offsets[split.offsets.to_numpy()]
+
+    def _packed_ids(self, pre_tokens: list[bytes]) -> list[bytes]:
+        if len(self._remembered) >= _MAX_REMEMBERED:
+            self._remembered.clear()
+        packed = list(map(self._remembered.get, pre_tokens))
+        new = [no for no, ids in enumerate(packed) if ids is None]
+        encoded = self._model.encode([_as_letters(pre_tokens[no]) for no in new], num_threads=1)
+        for no, ids in zip(new, encoded, strict=True):
+            packed[no] = array("i", ids).tobytes()
+            if len(pre_tokens[no]) <= _MAX_REMEMBERED_LENGTH:
+                self._remembered[pre_tokens[no]] = packed[no]
+        return packed
 
 
 def _as_letters(token: bytes) -> str:
-    return token.decode("latin-1").translate(_LETTER_OF_BYTE)
+    return codecs.charmap_decode(token, "strict", _LETTER_OF_BYTE)[0]
 
 
 def _token_bytes(tokenizer: Tokenizer) -> pa.Array:
