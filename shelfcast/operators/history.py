@@ -5,7 +5,8 @@ All windows count rows, not days, and share one shuffle and one sort by series a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from shelfcast.functions.series import by_date
 from shelfcast.settings import STANDARD, FeatureSettings
 
+_HALVES = {"high": "shiftright(bigint(sales), 32)", "low": "sales & 4294967295"}
+
 
 def row_no() -> Column:
     """The row's place in its series, from 1."""
@@ -26,13 +29,7 @@ def sales_between(first: int, last: int) -> Column:
     any length, and is exact for whole numbers. The high and low 32 bits are totalled apart, so that no series can
     overflow. The frame is cut at both ends of the series.
     """
-
-    def total(half: str) -> Column:
-        frames = (by_date().rowsBetween(Window.unboundedPreceding, n) for n in (last, first - 1))
-        until_end, before = (F.sum(F.expr(half)).over(frame) for frame in frames)
-        return until_end - F.zeroifnull(before)
-
-    return total("shiftright(bigint(sales), 32)") * float(1 << 32) + total("sales & 4294967295")
+    return _difference(_running_total, first, last)
 
 
 def with_lags(panel: DataFrame, lags: Sequence[int] = STANDARD.lags) -> DataFrame:
@@ -42,12 +39,28 @@ def with_lags(panel: DataFrame, lags: Sequence[int] = STANDARD.lags) -> DataFram
 
 def with_rolling(panel: DataFrame, settings: FeatureSettings = STANDARD) -> DataFrame:
     """Add rolling means and sample standard deviations of sales, each null until its window is full."""
-    return panel.withColumns(_rolling(settings))
+    return with_history_features(panel, replace(settings, lags=()))
 
 
 def with_history_features(panel: DataFrame, settings: FeatureSettings = STANDARD) -> DataFrame:
     """Add the lags and the rolling statistics, in a single pass over each series."""
-    return panel.withColumns(_lags(settings.lags) | _rolling(settings))
+    last = 0 if settings.include_current else -1
+    ends = [last, *(last - n for n in settings.rolling_means)]
+    # Spark evaluates a window expression as often as it is written, so each gets a column of its own first.
+    windows = {f"{half}_until_{-end}": _running_total(half, end) for end in ends for half in _HALVES}
+    # A running total of squares would overflow or lose digits, so these short windows do slide.
+    for n in settings.rolling_stds:
+        windows[f"deviation_{n}"] = F.stddev_samp("sales").over(by_date().rowsBetween(last - n + 1, last))
+    windows["n_available"] = row_no() + last
+
+    def stored_total(half: str, end: int) -> Column:
+        return F.col(f"{half}_until_{-end}")
+
+    values = [(n, _difference(stored_total, last - n + 1, last) / n) for n in settings.rolling_means]
+    values += [(n, F.col(f"deviation_{n}")) for n in settings.rolling_stds]
+    when_full = [F.when(F.col("n_available") >= n, value) for n, value in values]
+    rows = panel.withColumns(_lags(settings.lags) | windows)
+    return rows.withColumns(dict(zip(settings.rolling_columns, when_full, strict=True))).drop(*windows)
 
 
 def features_of_latest(settings: FeatureSettings = STANDARD) -> list[Column]:
@@ -84,13 +97,10 @@ def _lags(lags: Sequence[int]) -> dict[str, Column]:
     return {f"lag_{k}": F.lag("sales", k).over(series).cast("double") for k in lags}
 
 
-def _rolling(settings: FeatureSettings) -> dict[str, Column]:
-    last = 0 if settings.include_current else -1
-    available = row_no() + last
-    means = [F.when(available >= n, sales_between(last - n + 1, last) / n) for n in settings.rolling_means]
-    # A running total of squares would overflow or lose digits, so these short windows do slide.
-    deviations = [
-        F.when(available >= n, F.stddev_samp("sales").over(by_date().rowsBetween(last - n + 1, last)))
-        for n in settings.rolling_stds
-    ]
-    return dict(zip(settings.rolling_columns, means + deviations, strict=True))
+def _running_total(half: str, end: int) -> Column:
+    return F.sum(F.expr(_HALVES[half])).over(by_date().rowsBetween(Window.unboundedPreceding, end))
+
+
+def _difference(running_total: Callable[[str, int], Column], first: int, last: int) -> Column:
+    high, low = (running_total(half, last) - F.zeroifnull(running_total(half, first - 1)) for half in _HALVES)
+    return high * float(1 << 32) + low
