@@ -7,6 +7,7 @@ more often. The L1 penalty then leaves a few hundred weights, which travel with
 
 from __future__ import annotations
 
+import math
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -141,6 +142,12 @@ def _logistic(margins: np.ndarray) -> np.ndarray:
 
 def _admit_features(texts: DataFrame, settings: FtrlSettings, store: Store) -> tuple[np.ndarray, np.ndarray]:
     """The features with enough evidence, and as each one's value, the scaled log of its odds ratio."""
+    sizes = dict(texts.groupBy("toxic").agg(F.sum(F.length("text"))).collect())
+    # By chance, a feature falls to each class in proportion to the amount of its text.
+    chance = np.array([[sizes.get(False) or 1], [sizes.get(True) or 1]], float)
+    chance /= chance.sum()
+    # In fewer toxic texts than this, a feature lacks the evidence even if no other text has it.
+    fewest = max(2.0, settings.min_evidence / (-2 * math.log(chance[1, 0])))
 
     def of_toxic_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, np.ndarray]]:
         folding = CharacterTable(_fold)
@@ -150,7 +157,8 @@ def _admit_features(texts: DataFrame, settings: FtrlSettings, store: Store) -> t
             yield (), hashes[order[run_offsets(per_text[order])[:-1]]]
 
     counted = add_up(texts.filter("toxic"), of_toxic_texts, "feature bigint, n bigint").groupBy("feature")
-    commonest = highest(store(counted.agg(F.sum("n").alias("n")).filter("n > 1")), "n", settings.max_features)
+    possible = store(counted.agg(F.sum("n").alias("n")).filter(F.col("n") >= fewest))
+    commonest = highest(possible, "n", settings.max_features)
     candidates = np.sort(commonest.toArrow()["feature"].to_numpy().view(np.uint64))
 
     def of_all_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, np.ndarray]]:
@@ -163,10 +171,6 @@ def _admit_features(texts: DataFrame, settings: FtrlSettings, store: Store) -> t
     toxic, number, n = (column.to_numpy() for column in by_class.toArrow().columns)
     seen = np.zeros((2, len(candidates)))
     seen[toxic.astype(int), number] = n
-    sizes = dict(texts.groupBy("toxic").agg(F.sum(F.length("text"))).collect())
-    # By chance, a feature falls to each class in proportion to the amount of its text.
-    chance = np.array([[sizes.get(False) or 1], [sizes.get(True) or 1]], float)
-    chance /= chance.sum()
     evidence = 2 * np.sum(seen * np.log(np.maximum(seen, 1) / (seen.sum(axis=0) * chance)), axis=0)
     log_odds = np.diff(np.log(seen / chance + 2), axis=0)[0]
     is_admitted = (evidence >= settings.min_evidence) & (log_odds > 0)
