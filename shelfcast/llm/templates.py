@@ -56,7 +56,7 @@ def deduce_templates(pages: DataFrame, settings: TemplateSettings = TemplateSett
     with steps(pages.sparkSession, "templates") as store:
         tokenised = annotate(rows, F.col("html"), fields, lambda: _tokenise).drop("html")
         tokenised = store(tokenised.withColumn("page_no", F.monotonically_increasing_id()))
-        classes = store(_frequent_classes(tokenised, settings))
+        classes = store(_frequent_classes(tokenised, settings, store))
         nested = classes.join(_valid_nesting(tokenised, classes, store), ["host_key", "vector"])
         return materialize(_per_host(nested, "vector", "parent", "repeats", "tokens"), "templates")
 
@@ -90,7 +90,7 @@ def _tokenise(column: pa.Array) -> dict:
     return {"tokens": [page.tokens for page in pages], **dict(zip(_USE_FIELDS, by_field, strict=True))}
 
 
-def _frequent_classes(tokenised: DataFrame, settings: TemplateSettings) -> DataFrame:
+def _frequent_classes(tokenised: DataFrame, settings: TemplateSettings, store: Store) -> DataFrame:
     """``host_key, n_rows, vector, repeats, tokens``. A vector is known by a hash that can be summed in any order."""
     uses = tokenised.select("host_key", "page_no", F.inline(F.arrays_zip(*_USE_FIELDS)))
     tokens = uses.groupBy("host_key", "token", "is_text").agg(
@@ -98,13 +98,11 @@ def _frequent_classes(tokenised: DataFrame, settings: TemplateSettings) -> DataF
         F.expr("bit_xor(xxhash64(page_no, n)) AS vector"),
         *[F.sum(name).alias(name) for name in _USE_FIELDS[2:]],
     )
-    hosts = tokenised.groupBy("host_key").agg(F.expr("count(*) AS n_rows"))
-    frequent = (
-        tokens.filter(f"support >= if(is_text = 1, {settings.min_text_pages}, {settings.min_pages})")
-        .join(hosts, "host_key")
-        .filter(F.col("support") >= F.col("n_rows") * settings.min_share)
-    )
-    classes = frequent.groupBy("host_key", "n_rows", "vector").agg(
+    hosts = store(tokenised.groupBy("host_key").agg(F.expr("count(*) AS n_rows"), F.expr("count(*) AS n_pages")))
+    recurring = tokens.filter(f"support >= if(is_text = 1, {settings.min_text_pages}, {settings.min_pages})")
+    sized = look_up(recurring, hosts, "host_key", F.col("token"), F.lit(64))
+    frequent = sized.filter(F.col("support") >= F.col("n_pages") * settings.min_share)
+    classes = frequent.groupBy("host_key", F.col("n_pages").alias("n_rows"), "vector").agg(
         F.expr("max(n > support) AS repeats"), F.sort_array(F.collect_list(F.struct(*_USE_FIELDS))).alias("tokens")
     )
     return classes.filter("array_contains(tokens.is_text, 0)")
