@@ -1,8 +1,12 @@
 """Telling each document how often its hashed features occur in the whole corpus.
 
 Documents are dealt into blocks of a few megabytes. Each block sends every distinct feature once, packed, to the bucket
-that counts it, and hears back only about those that other blocks have too. However frequent a feature is, its bucket
-gets one entry per block, and nothing is broadcast.
+that counts it, and hears back only about those that other blocks have too. Nothing is broadcast.
+
+Millions of blocks cannot all write to as many buckets: a message would hold one feature, and the bucket of a frequent
+one would get a message from every block. Features therefore travel in *hops*, one for each digit of their bucket's
+number, and the relays between two hops add up what passes through. Whatever the size of the corpus, a group has at most
+:data:`FAN_OUT` messages and about the features of one block. One hop serves 32 GB of text, and two serve 256 TB.
 
 Inside a bucket a feature is known by 32 bits. About one in several thousand shares its count with another, so a count
 can be too high but never too low, and every document learns the same count for the same feature.
@@ -11,6 +15,8 @@ can be too high but never too low, and every document learns the same count for
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass, replace
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -22,11 +28,17 @@ from shelfcast.llm.arrays import binary_column, binary_values, offsets_of, owner
 
 BLOCK_BYTES = 4 << 20
 
+# The most others that a block, relay or bucket exchanges messages with in one hop.
+FAN_OUT = 8192
+
 # Stands for a null ``doc_id`` wherever documents are ordered: after all others.
 LAST_ID = 2**63 - 1
 
 _FIELDS = ("keys", "counts", "labels")
-_MESSAGE = "block int, bucket int, keys binary, counts binary, labels binary"
+_MESSAGE = "sender int, receiver int, keys binary, counts binary, labels binary"
+
+# Keys, with a count and a label for each.
+_Tally = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 class Survey(NamedTuple):
@@ -64,41 +76,106 @@ def block_columns(n_blocks: int) -> list[Column]:
 
 def take_census(blocks: DataFrame, n_blocks: int, survey: Callable[[pa.Table], Survey], schema: str) -> DataFrame:
     """Survey each block, count the features across all blocks, and return what each block concludes."""
+    hop = _Hop.first(n_blocks)
 
-    def keys_of(hashes: np.ndarray) -> np.ndarray:
-        return (hashes >> 32) * np.uint64(n_blocks) >> 32 << 32 | hashes & 0xFFFFFFFF
+    def tally_of(found: Survey) -> tuple[_Tally, np.ndarray]:
+        buckets = (found.hashes >> 32) * np.uint64(hop.n_buckets) >> 32
+        return _tally(buckets << 32 | found.hashes & 0xFFFFFFFF, found.counts, found.labels)
 
     def offer(block: pa.Table) -> pa.Table:
-        found = survey(block)
-        (keys, counts, labels), _ = _tally(keys_of(found.hashes), found.counts, found.labels)
-        offsets = run_offsets(keys >> 32)
-        buckets = keys[offsets[:-1]] >> 32
-        return _messages(np.full(len(buckets), block["block"][0].as_py()), buckets, (keys, counts, labels), offsets)
-
-    def reply(offers: pa.Table) -> pa.Table:
-        (keys, counts, labels), offsets = _contents(offers)
-        (_, totals, smallest), entry = _tally(keys, counts, labels)
-        is_news = totals[entry] != counts
-        n_news, entry = sums(is_news, offsets), entry[is_news]
-        addresses = [offers[name].to_numpy()[n_news > 0] for name in ("block", "bucket")]
-        return _messages(*addresses, (keys[is_news], totals[entry], smallest[entry]), offsets_of(n_news[n_news > 0]))
+        return hop.offer(block["block"][0].as_py(), tally_of(survey(block))[0])
 
     def conclude(block: pa.Table, replies: pa.Table) -> pa.Table:
         found = survey(block)
-        (keys, counts, labels), entry = _tally(keys_of(found.hashes), found.counts, found.labels)
+        (keys, counts, labels), entry = tally_of(found)
+        hop.learn((keys, counts, labels), replies)
+        return found.conclude(counts[entry], labels[entry])
+
+    replies = _replies(blocks.groupBy("block").applyInArrow(offer, _MESSAGE), hop)
+    return blocks.groupBy("block").cogroup(replies.groupBy("sender")).applyInArrow(conclude, schema)
+
+
+@dataclass(frozen=True)
+class _Hop:
+    """One exchange of messages. A key's first digit, in base ``fan``, picks its receiver, and only the rest travels.
+
+    A receiver's number is that digit followed by all but the last digit of the sender's. After the last hop it thus
+    depends on the key alone. ``span`` is the number of values that the rest of a key can have.
+    """
+
+    fan: int
+    n_buckets: int
+    span: int
+
+    @classmethod
+    def first(cls, n_blocks: int) -> _Hop:
+        n_hops = next(n for n in count(1) if FAN_OUT**n >= n_blocks)
+        fan = next(n for n in count(1) if n**n_hops >= n_blocks)
+        return cls(fan, fan**n_hops, fan ** (n_hops - 1) << 32)
+
+    @property
+    def onward(self) -> _Hop | None:
+        """The next hop, if this one ends at relays rather than buckets."""
+        return replace(self, span=self.span // self.fan) if self.span > 1 << 32 else None
+
+    def offer(self, sender: int, tally: _Tally) -> pa.Table:
+        """The messages that carry a sender's distinct keys."""
+        keys, counts, labels = tally
+        offsets = run_offsets(digits := keys // self.span)
+        receivers = digits[offsets[:-1]] * (self.n_buckets // self.fan) + sender // self.fan
+        contents = keys - digits * self.span, counts, labels
+        return self._pack(np.full(len(receivers), sender), receivers, contents, offsets)
+
+    def pass_on(self, offers: pa.Table) -> pa.Table:
+        """A relay's own offers: the sum of those that it got."""
+        return self.onward.offer(offers["receiver"][0].as_py(), _tally(*self._unpack(offers)[0])[0])
+
+    def reply(self, offers: pa.Table, heard: pa.Table | None = None) -> pa.Table:
+        """Tell each sender what it does not know yet. A relay first learns from the replies that it has ``heard``."""
+        (keys, counts, labels), offsets = self._unpack(offers)
+        (distinct, totals, smallest), entry = _tally(keys, counts, labels)
+        if heard is not None:
+            self.onward.learn((distinct, totals, smallest), heard)
+        totals, smallest = totals[entry], smallest[entry]
+        is_news = (totals != counts) | (smallest != labels)
+        n_news = sums(is_news, offsets)
+        addresses = [offers[name].to_numpy()[n_news > 0] for name in ("sender", "receiver")]
+        news = keys[is_news], totals[is_news], smallest[is_news]
+        return self._pack(*addresses, news, offsets_of(n_news[n_news > 0]))
+
+    def learn(self, tally: _Tally, replies: pa.Table) -> None:
+        """Write the replies to a sender's offers into its ``tally``."""
         if replies.num_rows:
-            (short_keys, totals, smallest), offsets = _contents(replies)
-            buckets = np.repeat(replies["bucket"].to_numpy().astype(np.uint64), np.diff(offsets))
-            places = np.searchsorted(keys, buckets << 32 | short_keys)
+            (keys, counts, labels), ((rests, totals, smallest), offsets) = tally, self._unpack(replies)
+            digits = replies["receiver"].to_numpy().astype(np.uint64) // (self.n_buckets // self.fan)
+            places = np.searchsorted(keys, np.repeat(digits * self.span, np.diff(offsets)) + rests)
             counts[places], labels[places] = totals, smallest
-        return found.conclude(counts[entry], labels[entry])
 
-    offers = blocks.groupBy("block").applyInArrow(offer, _MESSAGE)
-    replies = offers.groupBy("bucket").applyInArrow(reply, _MESSAGE)
-    return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(conclude, schema)
+    @property
+    def _kinds(self) -> tuple[type, type, type]:
+        return np.uint64 if self.onward else np.uint32, np.uint32, np.uint32
+
+    def _pack(self, senders: np.ndarray, receivers: np.ndarray, contents: _Tally, offsets: np.ndarray) -> pa.Table:
+        typed = [values.astype(kind) for values, kind in zip(contents, self._kinds, strict=True)]
+        packed = [binary_column(values, offsets) for values in typed]
+        addresses = senders.astype(np.int32), receivers.astype(np.int32)
+        return pa.table([*addresses, *packed], ["sender", "receiver", *_FIELDS])
+
+    def _unpack(self, messages: pa.Table) -> tuple[_Tally, np.ndarray]:
+        values, offsets = zip(*map(binary_values, messages.select(_FIELDS).columns, self._kinds), strict=True)
+        return values, offsets[0]
+
 
+def _replies(offers: DataFrame, hop: _Hop) -> DataFrame:
+    """The replies to all offers of one hop."""
+    received = offers.groupBy("receiver")
+    if hop.onward is None:
+        return received.applyInArrow(lambda group: hop.reply(group), _MESSAGE)
+    heard = _replies(received.applyInArrow(lambda group: hop.pass_on(group), _MESSAGE), hop.onward)
+    return received.cogroup(heard.groupBy("sender")).applyInArrow(lambda group, news: hop.reply(group, news), _MESSAGE)
 
-def _tally(keys: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> tuple[tuple[np.ndarray, ...], np.ndarray]:
+
+def _tally(keys: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> tuple[_Tally, np.ndarray]:
     """The distinct keys in order with their total counts and smallest labels, and each input's place among them."""
     order = np.argsort(keys)
     offsets = run_offsets(keys := keys[order])
@@ -108,13 +185,3 @@ def _tally(keys: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> tuple[tu
     smallest = np.full(len(firsts), 0xFFFFFFFF, np.uint32)
     np.minimum.at(smallest, entry, labels)
     return (keys[firsts], totals, smallest), entry
-
-
-def _messages(blocks: np.ndarray, buckets: np.ndarray, contents: tuple, offsets: np.ndarray) -> pa.Table:
-    packed = [binary_column(values.astype(np.uint32), offsets) for values in contents]
-    return pa.table([blocks.astype(np.int32), buckets.astype(np.int32), *packed], ["block", "bucket", *_FIELDS])
-
-
-def _contents(messages: pa.Table) -> tuple[tuple[np.ndarray, ...], np.ndarray]:
-    values, offsets = zip(*(binary_values(messages[name], np.uint32) for name in _FIELDS), strict=True)
-    return values, offsets[0]
