@@ -24,6 +24,8 @@ TUNING = {
     # Folds and micro-batches repeat the same plans; these two let them reuse the compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # A fit's train rows are checkpointed; a long-running job would otherwise keep every fit's copy.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every column operation makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
