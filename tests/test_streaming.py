@@ -20,7 +20,7 @@ from shelfcast.streaming.monitors import DailyTotals, ErrorMonitor, GapMonitor
 from shelfcast.streaming.panel import FeedValidation, FileIngest, PanelUpsert
 from shelfcast.streaming.replay import append_parquet, waves
 from shelfcast.streaming.serving import LatestFeatures, ModelRefresh, RequestScoring
-from tests.helpers import Stopped, assert_same_table, day, frame, panel_of, rows_of, run_sql
+from tests.helpers import Stopped, assert_same_table, day, frame, panel_of, rows_of, run_sql, stop
 from tests.odd_tables import HEADER
 
 
@@ -66,6 +66,16 @@ def test_a_file_that_arrives_years_late_is_still_read(spark, tmp_path):
     assert rows_of(job.result(), "sales") == [(1,), (2,)]
 
 
+def test_files_beyond_a_given_age_are_ignored(spark, tmp_path):
+    job, inbox = FileIngest(spark, f"{tmp_path}/job"), tmp_path / "inbox"
+    inbox.mkdir()
+    for sales, days in ((1, 400), (2, 350), (3, 300)):
+        (inbox / f"{sales}.csv").write_text(f"{HEADER}\n2017-01-0{sales},1,1,{sales}\n")
+        os.utime(inbox / f"{sales}.csv", (days * 86_400, days * 86_400))
+        job.start(str(inbox), max_file_age="90d").awaitTermination()
+    assert rows_of(job.result(), "sales") == [(1,), (2,)]
+
+
 def test_feed_validation_passes_each_message_on_once(spark, odd_data, tmp_path, survives):
     job, feed = FeedValidation(spark, str(tmp_path)), read_table(spark, odd_data, "sales_feed")
     survives(job, "sales_feed", streams_sql.STREAM_VALIDATE_FEED)
@@ -153,3 +163,25 @@ def test_a_running_stream_switches_to_each_new_model(spark, tmp_path):
         stream.stop()
     assert rows_of(job.forecasts.read(), "sales", "model_version") == [(10, 0), (11, 0), (12, 2)]
     assert rows_of(job.result(), "model_version", "n_train_rows", "n_forecasts") == [(0, 8, 2), (2, 10, 1)]
+
+
+def test_a_model_trained_beside_the_stream_never_scores_a_batch_that_it_has_seen(spark, tmp_path, monkeypatch):
+    features = replace(PAST_ONLY, lags=(1,), rolling_means=(2,), rolling_stds=(), fill_gaps=False)
+    booster, inbox = replace(LIGHT, n_trees=1, max_depth=1), f"{tmp_path}/inbox"
+    job, trainer = (ModelRefresh(spark, f"{tmp_path}/job", booster, 0, features) for _ in range(2))
+    job.store_history(panel_of(spark, {(1, 1): range(10)}))
+
+    def deliver(offset):
+        message = (offset, day("2017-01-01", offset), 1, 1, offset, datetime.now(UTC))
+        append_parquet(frame(spark, SCHEMAS["sales_feed"], [message]).coalesce(1), inbox)
+        job.catch_up(inbox)
+
+    # The stream stops after merging a batch, and the new model is ready before that batch is replayed.
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(job, "_forecast_new_days", stop)
+        deliver(10)
+    trainer.retrain()
+    trainer.retrain()
+    deliver(11)
+    assert rows_of(job.forecasts.read(), "sales", "model_version") == [(10, 0), (11, 1)]
+    assert rows_of(job.result(), "model_version", "n_train_rows") == [(0, 8), (1, 9)]
