@@ -77,9 +77,8 @@ class ToxicityModel:
         Null ids and null labels are passed over, an id with several labels takes the largest, and a null text is
         empty. Without any example, every text scores one half.
         """
-        known = labels.filter("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
-        picked = known.agg(F.expr("max(int(toxic)) > 0 AS toxic")).orderBy(F.xxhash64("doc_id"))
-        labelled = documents.select("doc_id", "text").join(F.broadcast(picked.limit(settings.max_examples)), "doc_id")
+        picked = _pick_labels(labels, settings.max_examples)
+        labelled = documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
         with steps(documents.sparkSession, "toxicity") as store:
             texts = store(labelled.selectExpr("toxic", "make_valid_utf8(text) AS text", "xxhash64(doc_id) AS lot"))
             features, scales = _admit_features(texts, settings, store)
@@ -124,6 +123,15 @@ class _FeatureFinder:
         return pairs.astype(np.int32), np.searchsorted(pairs >> 32, np.arange(len(column) + 1))
 
 
+def _pick_labels(labels: DataFrame, count: int) -> DataFrame:
+    """``doc_id, toxic`` of the ``count`` labelled ids with the smallest hashes."""
+    known = labels.filter("doc_id IS NOT NULL AND toxic IS NOT NULL")
+    lot, (n_ids,) = F.xxhash64("doc_id"), known.agg(F.approx_count_distinct("doc_id")).first()
+    # The limit gathers the best of every partition in one task, so only about twice the wanted ids may reach it.
+    likely = known.filter((lot / 2.0**64 + 0.5) * n_ids < 2 * count + 50)
+    return likely.groupBy("doc_id").agg(F.expr("max(int(toxic)) > 0 AS toxic")).orderBy(lot).limit(count)
+
+
 def _fold(character: str) -> int:
     """Words are runs of letters, marks and digits, in lower case."""
     return ord(character.lower()[0] if unicodedata.category(character)[0] in "LMN" else " ")

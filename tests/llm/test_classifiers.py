@@ -7,11 +7,12 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.llm.language import CharacterModel, LanguageIdentifier
 from shelfcast.llm.quality import jensen_shannon, judge_quality, learn_profiles
 from shelfcast.llm.queries import language_predictions, quality_verdicts, toxicity_scores
-from shelfcast.llm.toxicity import FtrlSettings, ToxicityModel
+from shelfcast.llm.toxicity import FtrlSettings, ToxicityModel, _pick_labels
 from tests.helpers import data_folder, frame, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents_of, ordered, prose, with_clashing_columns, words_of
 
@@ -83,6 +84,13 @@ def test_toxic_words_pairs_and_skipped_pairs_are_learned(spark, settings):
     assert [(no, score >= 0.7) for no, score in scores] == [(no, no % 4 == 0) for no, _ in rows]
 
 
+@pytest.mark.parametrize("count", [1, 300, 9000])
+def test_the_sample_has_the_ids_with_the_smallest_hashes_however_often_they_repeat(spark, count):
+    labels = spark.range(50_000).selectExpr("id % 5000 AS doc_id", "int(id % 2) AS toxic")
+    expected = labels.selectExpr("doc_id", "toxic = 1").distinct().orderBy(F.xxhash64("doc_id")).limit(count)
+    assert _pick_labels(labels, count).collect() == expected.collect()
+
+
 def test_without_examples_every_text_scores_one_half(spark):
     model = ToxicityModel.fit(documents_of(spark, []), frame(spark, LABELS, []))
     assert rows_of(model.score(documents_of(spark, [(1, "any text")])), "score") == [(0.5,)]
