@@ -18,7 +18,7 @@ from shelfcast.operators.evaluation import current_forecasts
 from shelfcast.operators.panel import latest_reports
 from shelfcast.plans.incremental import HISTORY_LOAD, StoredPanel
 from shelfcast.schemas import SALES_SCHEMA
-from shelfcast.sources.upsert_table import BY_QUARTER, UpsertTable, by_series
+from shelfcast.sources.upsert_table import BY_QUARTER, BY_YEAR, UpsertTable, by_series
 from shelfcast.streaming.job import StreamJob
 
 STORE_DAY = ["store", "date"]
@@ -31,7 +31,7 @@ class DailyTotals(StreamJob):
         super().__init__(spark, output)
         self.panel = StoredPanel(spark, output, BY_QUARTER)
         schema = "store bigint, date date, total_sales bigint, n_items bigint, load int"
-        self.totals = UpsertTable(spark, f"{output}/totals", schema, STORE_DAY, ["load"], partitioning=BY_QUARTER)
+        self.totals = UpsertTable(spark, f"{output}/totals", schema, STORE_DAY, ["load"], partitioning=BY_YEAR)
 
     def process(self, batch: DataFrame, load: int) -> None:
         """Merge the messages, then add up the store days that they touch."""
