@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import binary_column, binary_values, offsets_of, owners, run_offsets, sums
+from shelfcast.sources.storage import materialize
 
 BLOCK_BYTES = 4 << 20
 
@@ -57,21 +58,29 @@ class Survey(NamedTuple):
     conclude: Callable[[np.ndarray, np.ndarray], pa.Table]
 
 
-def count_blocks(documents: DataFrame, block_bytes: int) -> int:
-    """How many blocks the texts need."""
-    size = documents.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0
-    return max(size // block_bytes + 1, 2 * documents.sparkSession.sparkContext.defaultParallelism)
-
-
 def rank_id() -> Column:
     """A document's id, with null last."""
     return F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST_ID)).alias("rank_id")
 
 
-def block_columns(n_blocks: int) -> list[Column]:
-    """A document's ``block``, its ``rank_id``, and its ``text`` as bytes."""
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")
-    return [block.alias("block"), rank_id(), F.col("text").cast("binary").alias("text")]
+def deal_into_blocks(documents: DataFrame, block_bytes: int, *carried: Column) -> tuple[DataFrame, int]:
+    """Each row's ``block``, ``rank_id``, ``text`` as bytes and ``carried`` columns, and the number of blocks.
+
+    Every pass must find a row in the same block, so rows are dealt by a hash of id and text. Where the repeats of one
+    row would overfill its block, rows are dealt by their position instead, and stored so that the deal holds.
+    """
+    content, size = F.xxhash64("doc_id", "text"), F.coalesce(F.octet_length("text"), F.lit(0)) + 64
+    alike = documents.groupBy(content).agg(F.sum(size).alias("total"), F.max(size).alias("single"))
+    total, repeated = alike.selectExpr("coalesce(sum(total), 0)", "coalesce(max(total - single), 0)").first()
+    n_blocks = max(total // block_bytes + 1, 2 * documents.sparkSession.sparkContext.defaultParallelism)
+
+    def dealt_by(lot: Column) -> DataFrame:
+        block = F.pmod(lot, F.lit(n_blocks)).cast("int")
+        return documents.select(block.alias("block"), rank_id(), F.col("text").cast("binary").alias("text"), *carried)
+
+    if repeated <= block_bytes:
+        return dealt_by(content), n_blocks
+    return materialize(dealt_by(F.xxhash64(F.monotonically_increasing_id())), "blocks"), n_blocks
 
 
 def take_census(blocks: DataFrame, n_blocks: int, survey: Callable[[pa.Table], Survey], schema: str) -> DataFrame:

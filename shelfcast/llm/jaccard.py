@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from shelfcast.llm.arrays import list_column, list_values, mix, offsets_of, owners, ranges, run_offsets, sums
-from shelfcast.llm.census import BLOCK_BYTES, LAST_ID, Survey, block_columns, count_blocks, rank_id, take_census
+from shelfcast.llm.census import BLOCK_BYTES, LAST_ID, Survey, deal_into_blocks, rank_id, take_census
 from shelfcast.llm.components import connected_components, relabel
 from shelfcast.llm.tables import Store, steps, unpack
 from shelfcast.llm.texts import Texts, pieces
@@ -169,8 +169,7 @@ def _with_sets(members: DataFrame, by_set: DataFrame) -> DataFrame:
 
 def _distinct_sets(documents: DataFrame, settings: JaccardSettings, store: Store) -> tuple[DataFrame, DataFrame]:
     """A table of all documents, and one of the distinct sets that share enough shingles to have a link."""
-    n_blocks = count_blocks(documents, settings.block_bytes)
-    blocks = documents.select(*block_columns(n_blocks), F.xxhash64("text").alias("text_hash"))
+    blocks, n_blocks = deal_into_blocks(documents, settings.block_bytes, F.xxhash64("text").alias("text_hash"))
     schema = (
         "rank_id bigint, text_hash bigint, n_shingles bigint, fingerprint binary, shared array<bigint>,"
         " n_prefix bigint, strangers bigint, rarity float"

@@ -39,7 +39,7 @@ from shelfcast.llm.arrays import (
     sums,
     true_runs,
 )
-from shelfcast.llm.census import BLOCK_BYTES, Survey, block_columns, count_blocks, take_census
+from shelfcast.llm.census import BLOCK_BYTES, Survey, deal_into_blocks, take_census
 from shelfcast.llm.run_length_index import RunLengthIndex
 from shelfcast.llm.tables import steps, unpack
 from shelfcast.llm.texts import Texts
@@ -91,11 +91,10 @@ def find_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSettings
     among rows with the same id, is not removed. A null id counts as larger than any other. The input is read more than
     once, so it must not change meanwhile.
     """
-    n_blocks = count_blocks(documents, settings.block_bytes)
+    rows, n_blocks = deal_into_blocks(documents, settings.block_bytes, F.struct("*").dropFields("text").alias("row"))
     with steps(documents.sparkSession, "repeats") as store:
         schema = "block int, route bigint, passage binary, first_id bigint, places array<bigint>"
-        blocks = documents.select(*block_columns(n_blocks))
-        found = take_census(blocks, n_blocks, lambda block: _survey(block, settings), schema)
+        found = take_census(rows.drop("row"), n_blocks, lambda block: _survey(block, settings), schema)
         sightings = store(found.withColumn("digest", F.unhex(F.sha2("passage", 256))))
         passages = store(sightings.groupBy("digest", "route", "passage").agg(F.min("first_id").alias("first_id")))
         size = passages.agg(F.sum(F.octet_length("passage"))).first()[0] or 0
@@ -107,7 +106,6 @@ def find_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSettings
         marks = sightings.select("digest", "block", "places").join(store(verdicts), "digest").drop("digest")
         marks = materialize(marks, "repeat-marks")
 
-    rows = documents.select(*block_columns(n_blocks), F.struct("*").dropFields("text").alias("row"))
     fields = StructType.fromDDL("n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary")
     marked = rows.groupBy("block").cogroup(marks.groupBy("block"))
     return unpack(marked.applyInArrow(_cut_block, StructType([rows.schema["row"], *fields])), *fields.names)

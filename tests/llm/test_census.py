@@ -11,11 +11,11 @@ import pytest
 
 from shelfcast.llm import census
 from shelfcast.llm.arrays import mix
-from shelfcast.llm.census import Survey, take_census
-from shelfcast.llm.jaccard import similarity_classes
-from shelfcast.llm.repeats import find_repeats
+from shelfcast.llm.census import Survey, deal_into_blocks, take_census
+from shelfcast.llm.jaccard import JaccardSettings, similarity_classes
+from shelfcast.llm.repeats import RepeatSettings, find_repeats
 from tests.helpers import frame, rows_of
-from tests.llm.corpora import documents_of, prose
+from tests.llm.corpora import documents_of, ordered, prose, with_clashing_columns
 
 N_BLOCKS, LARGEST_COUNT = 23, 2**32 - 1
 
@@ -58,3 +58,20 @@ def test_copies_are_found_through_relays(spark, monkeypatch):
     documents = documents_of(spark, [*enumerate(texts), *((30 + no, f"{text} !") for no, text in enumerate(texts))])
     assert rows_of(similarity_classes(documents), "doc_id", "component_id") == [(no, no % 30) for no in range(60)]
     assert rows_of(find_repeats(documents), "doc_id", "kept") == list(enumerate(map(str.encode, texts + [" !"] * 30)))
+
+
+@pytest.mark.parametrize("hot_row", [(7, "the same row again " * 10), (None, None)])
+def test_a_row_that_is_half_of_the_table_fills_no_block(spark, hot_row):
+    rows = [(no, prose(Random(no), 30)) for no in range(1000)] + [hot_row] * 1000
+    blocks, n_blocks = deal_into_blocks(documents_of(spark, rows), 10_000)
+    sizes = Counter(row.block for row in blocks.collect())
+    assert sizes.total() == len(rows) and max(sizes.values()) < 2 * len(rows) / n_blocks
+
+
+def test_repeats_of_a_row_agree_when_they_lie_in_many_blocks(spark):
+    first, hot = prose(Random(1), 80), prose(Random(2), 80)
+    documents = with_clashing_columns(documents_of(spark, [(1, first), *[(2, hot)] * 60, (3, f"{hot} !"), (4, first)]))
+    classes = similarity_classes(documents, JaccardSettings(block_bytes=5000))
+    assert rows_of(classes, "doc_id", "component_id") == [(1, 1), *[(2, 2)] * 60, (3, 2), (4, 1)]
+    cut = find_repeats(documents, RepeatSettings(block_bytes=5000)).selectExpr("doc_id", "string(kept)").collect()
+    assert ordered(cut) == [(1, first), *[(2, hot)] * 60, (3, " !"), (4, "")]
