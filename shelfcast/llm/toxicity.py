@@ -75,12 +75,13 @@ class ToxicityModel:
         """Learn from the whole ``text`` of the documents that have a ``toxic`` label, joined by ``doc_id``.
 
         Null ids and null labels are passed over, an id with several labels takes the largest, and a null text is
-        empty. Without any example, every text scores one half.
+        empty. An id with several texts gives the one with the smallest hash, and copies of a text with the same label
+        count once. Without any example, every text scores one half.
         """
         picked = _pick_labels(labels, settings.max_examples)
         labelled = documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
         with steps(documents.sparkSession, "toxicity") as store:
-            texts = store(labelled.selectExpr("toxic", "make_valid_utf8(text) AS text", "xxhash64(doc_id) AS lot"))
+            texts = _distinct_examples(labelled, store)
             features, scales = _admit_features(texts, settings, store)
 
             def start_task() -> Kernel:
@@ -132,6 +133,18 @@ def _pick_labels(labels: DataFrame, count: int) -> DataFrame:
     return likely.groupBy("doc_id").agg(F.expr("max(int(toxic)) > 0 AS toxic")).orderBy(lot).limit(count)
 
 
+def _distinct_examples(labelled: DataFrame, store: Store) -> DataFrame:
+    """``toxic, text`` and the id's hash ``lot``, for one row per id and of those one per text and label.
+
+    Copies of a toxic text would otherwise pass for evidence against each of its words. Only hashes are shuffled.
+    """
+    marks = "xxhash64(doc_id) AS lot", "xxhash64(text) AS digest", "monotonically_increasing_id() AS row_no"
+    rows = store(labelled.selectExpr("toxic", "make_valid_utf8(text) AS text", *marks))
+    per_id = rows.groupBy("lot", "toxic").agg(F.expr("min(struct(digest, row_no)) AS first"))
+    chosen = per_id.groupBy("first.digest", "toxic").agg(F.expr("min_by(first.row_no, lot) AS row_no"))
+    return rows.join(F.broadcast(store(chosen.select("row_no"))), "row_no", "left_semi").select("toxic", "text", "lot")
+
+
 def _fold(character: str) -> int:
     """Words are runs of letters, marks and digits, in lower case."""
     return ord(character.lower()[0] if unicodedata.category(character)[0] in "LMN" else " ")
@@ -187,7 +200,7 @@ def _admit_features(texts: DataFrame, settings: FtrlSettings, store: Store) -> t
 
 def _train(examples: DataFrame, values: np.ndarray, settings: FtrlSettings) -> np.ndarray:
     """What each feature adds to the margin, the bias last. Shards train side by side from a shared state."""
-    n_shards = min(examples.count(), settings.max_examples) // settings.shard_examples + 1
+    n_shards = examples.count() // settings.shard_examples + 1
     shards = examples.withColumn("shard", F.pmod("lot", F.lit(n_shards))).repartition(n_shards, "shard")
 
     def advanced(state: np.ndarray, round_no: int) -> np.ndarray:

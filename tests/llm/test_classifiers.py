@@ -91,6 +91,18 @@ def test_the_sample_has_the_ids_with_the_smallest_hashes_however_often_they_repe
     assert _pick_labels(labels, count).collect() == expected.collect()
 
 
+def test_repeated_rows_and_copies_do_not_change_the_model(spark):
+    # The insult is made up for the test.
+    random = Random(14)
+    rows = [(no, prose(random, 30) + " zorp" * (no % 4 == 0)) for no in range(200)]
+    labels = spark.range(400).selectExpr("id AS doc_id", "int(id % 4 = 0 OR id >= 200) AS toxic")
+    plain = ToxicityModel.fit(documents_of(spark, rows), labels)
+    repeated = ToxicityModel.fit(documents_of(spark, rows + [rows[0]] * 200), labels)
+    copied = ToxicityModel.fit(documents_of(spark, rows + [(no, rows[0][1]) for no in range(200, 400)]), labels)
+    assert (list(repeated.weights), repeated.bias) == (list(plain.weights), plain.bias)
+    assert list(copied.features) == list(repeated.features) == list(plain.features) != []
+
+
 def test_without_examples_every_text_scores_one_half(spark):
     model = ToxicityModel.fit(documents_of(spark, []), frame(spark, LABELS, []))
     assert rows_of(model.score(documents_of(spark, [(1, "any text")])), "score") == [(0.5,)]
