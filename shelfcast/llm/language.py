@@ -13,11 +13,12 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import find_sorted, list_column, mix, offsets_of, sums
 from shelfcast.llm.counting import add_up
+from shelfcast.llm.model_tables import read_model, write_model
 from shelfcast.llm.tables import highest, steps
 from shelfcast.llm.texts import CharacterTable, Kernel, Texts, annotate, pieces
 
@@ -36,6 +37,12 @@ _MIN_CALIBRATION_SYMBOLS = 100
 # A language needs this many documents to spare half of them. Only so many of the largest languages are asked to.
 _MIN_SPLIT_DOCUMENTS, _MAX_SPLIT_LANGUAGES = 20, 1000
 
+# A saved identifier has one row per language and order.
+_SAVED = (
+    "lang string, max_bits double, slack double,"
+    " gram_keys array<bigint>, probabilities array<double>, context_keys array<bigint>, backoffs array<double>"
+)
+
 
 @dataclass(frozen=True)
 class _Level:
@@ -156,6 +163,23 @@ class LanguageIdentifier:
         fields = "lang_pred string, score double, cross_entropy double, rejected boolean"
         return annotate(documents, F.make_valid_utf8(F.coalesce("text", F.lit(""))), fields, start_task)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the models and their limits to a new folder."""
+        rows = [
+            (language, limit, self.slack, level.gram_keys, level.probabilities, level.context_keys, level.backoffs)
+            for language, model, limit in zip(self.languages, self.models, self.limits, strict=True)
+            for level in model.levels
+        ]
+        write_model(spark, path, _SAVED, rows)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageIdentifier:
+        """Read what :meth:`save` wrote."""
+        levels, limits, slack = {}, {}, cls.slack
+        for language, limit, slack, *arrays in read_model(spark, path, _SAVED):
+            levels[language], limits[language] = (*levels.get(language, ()), _Level(*arrays)), limit
+        return cls(tuple(levels), tuple(map(CharacterModel, levels.values())), np.array([*limits.values()]), slack)
+
     @classmethod
     def _of(cls, counts: pa.Table, column: str) -> LanguageIdentifier:
         counts = counts.filter(pc.field(column) > 0)

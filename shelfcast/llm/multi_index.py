@@ -16,14 +16,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import list_column, list_values, mix, offsets_of, owners, ranges, run_offsets, sums
+from shelfcast.llm.model_tables import read_model, write_model
 from shelfcast.llm.texts import annotate, pieces
 from shelfcast.sources.storage import materialize
 
 _FOUND = "query_id bigint, vec_id bigint, score double, cell int"
+_SAVED_HALF = "n_centroids int, components array<double>"
 
 # The most centroids per half, which bounds the table of cell sizes at about a million.
 _MAX_CENTROIDS = 1024
@@ -116,6 +118,23 @@ class MultiIndex:
             return {"cell": grid.of(_matrix(column))}
 
         entries = materialize(annotate(vectors, F.col("vector"), "cell int", lambda: place), "multi-index")
+        return cls._of(grid, entries, settings)
+
+    def save(self, path: str) -> None:
+        """Write the ``entries`` and then the ``centroids`` under a new folder."""
+        self.entries.write.parquet(f"{path}/entries")
+        halves = [(len(half), half.ravel()) for half in (self.cells.first, self.cells.second)]
+        write_model(self.entries.sparkSession, f"{path}/centroids", _SAVED_HALF, halves)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, settings: IndexSettings = IndexSettings()) -> MultiIndex:
+        """Open what :meth:`save` wrote, to be searched under ``settings``."""
+        halves = read_model(spark, f"{path}/centroids", _SAVED_HALF)
+        grid = Cells(*(components.reshape(n, len(components) // n) for n, components in halves))
+        return cls._of(grid, spark.read.parquet(f"{path}/entries"), settings)
+
+    @classmethod
+    def _of(cls, grid: Cells, entries: DataFrame, settings: IndexSettings) -> MultiIndex:
         filled, counts = (column.to_numpy() for column in entries.groupBy("cell").count().toArrow().columns)
         sizes = np.bincount(filled, counts, len(grid.first) * len(grid.second)).astype(np.int64)
         return cls(Cells(grid.first, grid.second, sizes), entries, settings)

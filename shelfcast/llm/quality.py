@@ -8,16 +8,17 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import HashSet, hash_spans, mix, owners, ranges, sums
 from shelfcast.llm.counting import add_up
+from shelfcast.llm.model_tables import read_model, write_model
 from shelfcast.llm.tables import steps
 from shelfcast.llm.texts import CharacterTable, Kernel, Texts, Words, annotate, histograms, pieces
 
@@ -27,6 +28,8 @@ SYMBOLS = b"#*$%&|<>"
 # The punctuation of ordinary sentences.
 _PROSE_MARKS = ".,;:'\"()-‘’“”«»–—、。，"
 
+_SAVED = "lang string, class_shares array<double>, common_words array<bigint>, word_shares array<double>"
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -98,6 +101,16 @@ def learn_profiles(documents: DataFrame, n_common_words: int = 16, max_languages
     return [profile(language) for language in named or n_words]
 
 
+def save_profiles(spark: SparkSession, path: str, profiles: list[LanguageProfile]) -> None:
+    """Write the references to a new folder, so that a trusted corpus can set the standard for others."""
+    write_model(spark, path, _SAVED, map(astuple, profiles))
+
+
+def load_profiles(spark: SparkSession, path: str) -> list[LanguageProfile]:
+    """Read what :func:`save_profiles` wrote."""
+    return [LanguageProfile(*row) for row in read_model(spark, path, _SAVED)]
+
+
 def judge_quality(
     documents: DataFrame, profiles: list[LanguageProfile], rules: QualityRules = QualityRules()
 ) -> DataFrame:

@@ -15,11 +15,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import HashSet, list_column, list_values, owners, ranges, run_offsets, sums
 from shelfcast.llm.counting import add_up
+from shelfcast.llm.model_tables import read_model, write_model
 from shelfcast.llm.tables import Store, highest, steps
 from shelfcast.llm.texts import CharacterTable, Kernel, Texts, annotate, pieces
 
@@ -27,6 +28,7 @@ from shelfcast.llm.texts import CharacterTable, Kernel, Texts, annotate, pieces
 PATTERNS = ((0,), (0, 1), (0, 2))
 
 _BATCH_ROWS = 16
+_SAVED = "features array<bigint>, weights array<double>, bias double"
 
 
 @dataclass(frozen=True)
@@ -108,6 +110,15 @@ class ToxicityModel:
 
         return annotate(documents, F.make_valid_utf8("text"), "score double", start_task)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder."""
+        write_model(spark, path, _SAVED, [(self.features, self.weights, self.bias)])
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        """Read what :meth:`save` wrote."""
+        return cls(*read_model(spark, path, _SAVED)[0])
+
 
 class _FeatureFinder:
     """Finds which of some features each text has."""
