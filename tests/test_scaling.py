@@ -9,7 +9,8 @@ from shelfcast.operators.encoding import Vocabulary
 from shelfcast.queries import evaluation, exploration, features, quality, scoring, streams
 from shelfcast.queries.catalog import sql_of
 from shelfcast.sources import upsert_table
-from tests.helpers import assert_same_table, run_sql
+from shelfcast.streaming.panel import FeedValidation
+from tests.helpers import assert_same_table, rows_of, run_sql
 
 
 def plan_of(table: DataFrame) -> str:
@@ -93,3 +94,16 @@ def test_a_batch_with_too_many_keys_to_broadcast_gives_the_same_totals(spark, od
     monkeypatch.setattr(upsert_table, "MAX_BROADCAST_KEYS", 0)
     query = streams.stream_daily_totals
     assert_same_table(query(spark, odd_data).toArrow(), run_sql(odd_data, sql_of(query)))
+
+
+def test_a_very_old_message_does_not_make_a_batch_read_all_ids_since(spark, tmp_path):
+    def messages(*range_numbers: int) -> DataFrame:
+        report = "DATE'2018-01-01' AS date", "1L AS store", "1L AS item", "5L AS sales"
+        chosen = spark.range(10).filter(f"id IN {range_numbers}")
+        return chosen.selectExpr("shiftleft(id, 30) AS msg_id", *report, "TIMESTAMP'2018-01-02' AS sent_at")
+
+    job = FeedValidation(spark, str(tmp_path))
+    job.process(messages(0, 1, 2, 3), load=1)
+    judged = job._messages(messages(0, 4), load=2)
+    assert rows_of(judged, "msg_id", "is_new") == [(0, False), (4 << 30, True)]
+    assert {re.search(r"piece=(\d+)", path)[1] for path in judged.inputFiles()} == {"0"}
