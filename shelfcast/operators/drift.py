@@ -2,37 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.history import after_warmup, with_history_features
-from shelfcast.operators.ordering import ranked_values, value_at
-from shelfcast.operators.panel import cluster_by_series
+from shelfcast.functions.series import SERIES_DAY
+from shelfcast.operators.blocks import SeriesBlocks, numbers, places
+from shelfcast.operators.history import history_arrays, is_before_cutoff
+from shelfcast.operators.ordering import rank_rows
+from shelfcast.session import ship_with_tasks
 from shelfcast.settings import STANDARD, FeatureSettings
 from shelfcast.sources.storage import materialize
 
+ship_with_tasks(__name__)
+
 # A value passes a bin's edge only by more than this, so that rounding cannot move it.
 _EDGE_TOLERANCE = 1e-6
 
+# A cell holds the doubles that agree in these leading bits: 256 cells from one power of two to the next.
+_CELL_MASK = -1 << 44
+
+_ByFeature = dict[str, np.ndarray]
+
 
 def feature_drift(panel: DataFrame, settings: FeatureSettings = STANDARD, n_bins: int = 10) -> DataFrame:
     """The population stability index ``psi`` per ``feature`` and month from the cutoff on, with both row counts.
 
     Bins are cut at the exact quantiles of the train rows, and every count is raised by one half so that an empty bin
     stays finite. A common rule is to retrain above 0.25. There are no rows if nothing precedes the cutoff.
+
+    The features are derived three times rather than stored, and only counts leave a task. The first pass finds the
+    narrow cell of values in which each quantile lies, the second the quantile within it, and the third fills the bins.
     """
-    names = ["sales", *settings.history_columns]
-    rows = after_warmup(with_history_features(cluster_by_series(panel), settings), settings.warmup_rows)
-    month = F.when(F.col("date") >= settings.cutoff, F.trunc("date", "month")).alias("month_start")
-    values = materialize(rows.select(month, *names), "drift").unpivot("month_start", names, "feature", "value")
-
-    train = ranked_values(values.filter("month_start IS NULL"), ["feature"], "value").groupBy("feature", "n")
-    cuts = [value_at(f"({k} * n - 1) DIV {n_bins}") for k in range(1, n_bins)]
-    edges = dict(train.agg(F.array(cuts)).drop("n").collect())
-    bins = [F.when(F.col("feature") == name, _edges_passed(edges.get(name, []))) for name in names]
-    histogram = F.array([F.count_if(F.col("bin") == no) for no in range(n_bins)])
-    binned = values.withColumn("bin", F.coalesce(*bins)).groupBy("feature", "month_start")
-    counted = binned.agg(F.count("*").alias("n_rows"), histogram.alias("counts"))
+    series = SeriesBlocks.of(panel.select(*SERIES_DAY, "sales"))
+    cells = _quantiles(series, settings, n_bins, {})
+    counted = _histograms(series, settings, n_bins, _quantiles(series, settings, n_bins, cells))
     shares = F.expr(f"transform(counts, n -> (n + 0.5D) / (n_rows + {n_bins / 2}D))")
     counted = materialize(counted.withColumn("shares", shares), "drift-counts")
     expected = counted.filter("month_start IS NULL").selectExpr("feature", "n_rows AS n_train_rows", "shares AS usual")
@@ -41,5 +46,59 @@ def feature_drift(panel: DataFrame, settings: FeatureSettings = STANDARD, n_bins
     return months.selectExpr("feature", "month_start", "n_train_rows", "n_rows", psi)
 
 
-def _edges_passed(edges: list[float]) -> Column:
-    return sum(((F.col("value") - edge > _EDGE_TOLERANCE).cast("int") for edge in edges), F.lit(0))
+def _quantiles(series: SeriesBlocks, settings: FeatureSettings, n_bins: int, exact_cells: _ByFeature) -> _ByFeature:
+    """Each feature's train quantiles, where a value outside ``exact_cells`` counts as the start of its cell."""
+
+    def tally(bucket: pa.Table) -> pa.Table:
+        tables = []
+        for name, values in _feature_values(bucket, settings, is_before_cutoff(bucket, settings))[1].items():
+            cells = (values.view(np.int64) & _CELL_MASK).view(np.float64)
+            is_exact = np.isin(cells, exact_cells.get(name, []))
+            distinct, counts = np.unique(np.where(is_exact, values, cells), return_counts=True)
+            tables.append(pa.table({"feature": pa.repeat(name, len(counts)), "value": distinct, "n": counts}))
+        return pa.concat_tables(tables)
+
+    tallies = series.map(tally, "feature string, value double, n bigint").groupBy("feature", "value")
+    ranked, n_values = rank_rows(tallies.agg(F.sum("n").alias("n")), ["feature", "value"], "n")
+    names = ["sales", *settings.history_columns]
+    n_train = max(1, n_values // len(names))
+    ranks = F.array([F.lit((k * n_train - 1) // n_bins) for k in range(1, n_bins)]).cast("array<bigint>")
+    first_rank = F.col("offset") % n_train
+    held = F.filter(ranks, lambda rank: rank.between(first_rank, first_rank + F.col("n") - 1))
+    found = ranked.select("feature", "value", F.explode(held)).collect()
+    return {name: np.sort([row.value for row in found if row.feature == name]) for name in names}
+
+
+def _histograms(series: SeriesBlocks, settings: FeatureSettings, n_bins: int, edges: _ByFeature) -> DataFrame:
+    """``n_rows`` and the bins' ``counts`` per ``feature`` and ``month_start``, which is null for the train rows."""
+
+    def tally(bucket: pa.Table) -> pa.Table:
+        rows, features = _feature_values(bucket, settings, True)
+        months = bucket["date"].to_numpy()[rows].astype("datetime64[M]").astype("datetime64[D]")
+        months[is_before_cutoff(bucket, settings)[rows]] = np.datetime64("NaT")
+        distinct, month_no = np.unique(months.view(np.int64), return_inverse=True)
+        labels = {
+            "month_start": pa.array(np.repeat(distinct, n_bins).view(months.dtype), from_pandas=True),
+            "bin": np.tile(np.arange(n_bins), len(distinct)),
+        }
+        tables = []
+        for name, values in features.items():
+            slots = month_no * n_bins
+            for edge in edges[name]:
+                slots += values - edge > _EDGE_TOLERANCE
+            counts = np.bincount(slots, minlength=len(distinct) * n_bins)
+            tables.append(pa.table({"feature": pa.repeat(name, len(counts)), **labels, "n": counts}))
+        return pa.concat_tables(tables)
+
+    tallies = series.map(tally, "feature string, month_start date, bin bigint, n bigint")
+    histogram = F.array([F.expr(f"sum(n) FILTER (WHERE bin = {no})") for no in range(n_bins)])
+    return tallies.groupBy("feature", "month_start").agg(F.sum("n").alias("n_rows"), histogram.alias("counts"))
+
+
+def _feature_values(
+    bucket: pa.Table, settings: FeatureSettings, is_wanted: np.ndarray | bool
+) -> tuple[np.ndarray, _ByFeature]:
+    """The wanted rows that are past the warm-up, and their sales and features."""
+    sales, place = numbers(bucket, "sales"), places(bucket)
+    rows = np.flatnonzero((place >= settings.warmup_rows) & is_wanted)
+    return rows, {"sales": sales[rows].astype(np.float64), **history_arrays(sales, place, rows, settings)}

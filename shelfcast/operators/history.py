@@ -1,6 +1,8 @@
 """Features from a series' own past: lags and rolling statistics.
 
-All windows count rows, not days, and share one shuffle and one sort by series and date.
+All windows count rows, not days, and share one shuffle and one sort by series and date. The window functions combine
+freely with other windows by series. Jobs that derive all features of a whole panel use :func:`history_rows`, which
+gives the same values from arrays.
 """
 
 from __future__ import annotations
@@ -8,12 +10,25 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.series import by_date
+from shelfcast.operators.blocks import SeriesBlocks, numbers, places, with_arrays
+from shelfcast.session import ship_with_tasks
 from shelfcast.settings import STANDARD, FeatureSettings
 
+ship_with_tasks(__name__)
+ship_with_tasks(FeatureSettings.__module__)
+
+# Given a bucket and its rows' places in their series, which of the rows are wanted.
+RowChoice = Callable[[pa.Table, np.ndarray], np.ndarray]
+
+# The arrays of this many rows stay in a core's cache.
+_ROWS_PER_SLICE = 16_384
+
 _HALVES = {"high": "shiftright(bigint(sales), 32)", "low": "sales & 4294967295"}
 
 
@@ -63,6 +78,43 @@ def with_history_features(panel: DataFrame, settings: FeatureSettings = STANDARD
     return rows.withColumns(dict(zip(settings.rolling_columns, when_full, strict=True))).drop(*windows)
 
 
+def history_rows(panel: SeriesBlocks, settings: FeatureSettings, choose: RowChoice | None = None) -> DataFrame:
+    """The chosen rows, or all, with the columns of :func:`with_history_features`."""
+
+    def derive(bucket: pa.Table) -> pa.Table:
+        place = places(bucket)
+        rows = np.flatnonzero(choose(bucket, place)) if choose else np.arange(len(bucket))
+        features = history_arrays(numbers(bucket, "sales"), place, rows, settings)
+        return with_arrays(bucket.take(rows), {name: pa.array(x, from_pandas=True) for name, x in features.items()})
+
+    return panel.map(derive, panel.schema_with(f"{name} double" for name in settings.history_columns))
+
+
+def history_arrays(
+    sales: np.ndarray, place: np.ndarray, rows: np.ndarray, settings: FeatureSettings
+) -> dict[str, np.ndarray]:
+    """The lags and rolling statistics of some ``rows`` of a bucket, by name; NaN where history is too short."""
+    last = 0 if settings.include_current else -1
+    amounts, ends, n_earlier = sales.astype(np.float64), rows + last + 1, place[rows]
+    totals = [np.concatenate([[0], np.cumsum(half)]) for half in (sales >> 32, sales & 0xFFFFFFFF)]
+
+    def mean(n: int) -> np.ndarray:
+        high, low = (total[ends] - total.take(ends - n, mode="clip") for total in totals)
+        return (high * float(1 << 32) + low) / n
+
+    features = [(k, amounts.take(rows - k, mode="clip")) for k in settings.lags]
+    features += [(n - last - 1, mean(n)) for n in settings.rolling_means]
+    features += [(n - last - 1, _deviations(amounts, ends, n)) for n in settings.rolling_stds]
+    for n_needed, values in features:
+        values[n_earlier < n_needed] = np.nan
+    return {name: values for name, (_, values) in zip(settings.history_columns, features, strict=True)}
+
+
+def is_before_cutoff(bucket: pa.Table, settings: FeatureSettings) -> np.ndarray:
+    """Which rows of a bucket lie in the train period."""
+    return bucket["date"].to_numpy() < np.datetime64(settings.cutoff)
+
+
 def features_of_latest(settings: FeatureSettings = STANDARD) -> list[Column]:
     """The features of just a series' newest row, as aggregates over its rows by ``age``, 0 being the newest."""
     skipped = 0 if settings.include_current else 1
@@ -97,6 +149,19 @@ def _lags(lags: Sequence[int]) -> dict[str, Column]:
     return {f"lag_{k}": F.lag("sales", k).over(series).cast("double") for k in lags}
 
 
+def _deviations(amounts: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
+    """The sample deviation of the ``n`` amounts before each end, by Welford's update, which loses no digits."""
+    squares = np.zeros(len(ends))
+    for start in range(0, len(ends), _ROWS_PER_SLICE):
+        part, mean = slice(start, start + _ROWS_PER_SLICE), 0.0
+        for count in range(1, n + 1):
+            delta = amounts.take(ends[part] + (count - n - 1), mode="clip") - mean
+            step = delta / count
+            mean += step
+            squares[part] += delta * (delta - step)
+    return np.sqrt(squares / (n - 1))
+
+
 def _running_total(half: str, end: int) -> Column:
     return F.sum(F.expr(_HALVES[half])).over(by_date().rowsBetween(Window.unboundedPreceding, end))
 

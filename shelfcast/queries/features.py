@@ -19,7 +19,7 @@ from shelfcast.plans import features
 from shelfcast.settings import PAST_ONLY, STANDARD, WEEKLY, FeatureSettings
 from shelfcast.sources.sinks import write_json
 from shelfcast.sources.storage import work_folder
-from shelfcast.sources.tables import empty_table, read_as_stored, read_panel, read_table
+from shelfcast.sources.tables import empty_table, read_as_stored, read_panel, read_table, read_whole_panel
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +112,7 @@ def strict_build_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure, month by month, how far sales and their lag and rolling features have moved from the train rows."""
-    return drift.feature_drift(read_panel(spark, data_dir))
+    return drift.feature_drift(read_whole_panel(spark, data_dir))
 
 
 def preview_features(spark: SparkSession, data_dir: str) -> DataFrame:
