@@ -4,15 +4,18 @@ from datetime import UTC, datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.operators import blocks
 from shelfcast.operators.blocks import SeriesBlocks
 from shelfcast.operators.history import history_rows, with_history_features
 from shelfcast.operators.panel import to_panel, to_stored_panel
+from shelfcast.plans import ingest
 from shelfcast.queries.catalog import all_queries, sql_of
 from shelfcast.settings import PAST_ONLY, STANDARD
+from shelfcast.streaming.panel import FileIngest
 from tests.helpers import assert_same_table, day, frame, panel_of, rows_of, run_sql
-from tests.odd_tables import odd_rows, write_tables
+from tests.odd_tables import HEADER, odd_rows, write_tables
 
 N_SERIES, N_DAYS = 40, 1_500
 N_ROWS = N_SERIES * N_DAYS
@@ -70,3 +73,34 @@ def test_relays_bring_each_series_together_and_leave_the_session_as_it_was(spark
 
 def test_drift_shuffles_counts_rather_than_values(shuffled):
     assert shuffled("feature_drift") < 16
+
+
+@pytest.fixture
+def small_files(configure, tmp_path):
+    """A folder of 100 one-line files, which need not be spread over the cores."""
+    configure("spark.sql.files.minPartitionNum", 1)
+    (tmp_path / "inbox").mkdir()
+    for no in range(100):
+        (tmp_path / "inbox" / f"{no}.csv").write_text(f"{HEADER}\n2017-01-01,1,{no + 1},5\n")
+    return f"{tmp_path}/inbox"
+
+
+@pytest.fixture
+def scan_tasks(spark, configure, monkeypatch):
+    """The number of tasks of each scan of delivered files, in a session that is not tuned for them."""
+    configure("spark.sql.files.openCostInBytes", 0)
+    spark.conf.unset("spark.sql.files.openCostInBytes")
+    counts, lines_of_files = [], ingest.lines_of_files
+
+    def counted(scanned, *names, **per_file):
+        counts.append(scanned.select(F.spark_partition_id()).distinct().count())
+        return lines_of_files(scanned, *names, **per_file)
+
+    monkeypatch.setattr(ingest, "lines_of_files", counted)
+    return counts
+
+
+def test_a_stream_reads_many_small_files_in_one_task(spark, small_files, scan_tasks, tmp_path):
+    job = FileIngest(spark, f"{tmp_path}/job")
+    job.catch_up(small_files)
+    assert (job.result().count(), scan_tasks) == (100, [1])
