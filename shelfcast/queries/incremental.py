@@ -9,7 +9,7 @@ from shelfcast.operators.panel import keyed
 from shelfcast.plans.incremental import HISTORY_LOAD, PublishedForecasts, StoredFeatures, StoredPanel
 from shelfcast.settings import STANDARD
 from shelfcast.sources.storage import work_folder
-from shelfcast.sources.tables import read_panel, read_table
+from shelfcast.sources.tables import read_panel, read_table, read_whole_panel
 from shelfcast.streaming.replay import waves
 
 
@@ -26,7 +26,7 @@ def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
     output = work_folder(spark, "stored-features")
     panel = StoredPanel(spark, output)
     features = StoredFeatures(panel, output)
-    panel.store_history(read_panel(spark, data_dir))
+    panel.store_history(read_whole_panel(spark, data_dir))
     features.refresh()
     panel.merge(read_table(spark, data_dir, "sales_feed"))
     return features.refresh().select(series_id(), "date", "sales", *STANDARD.history_columns)

@@ -10,7 +10,7 @@ from shelfcast.operators import blocks
 from shelfcast.operators.blocks import SeriesBlocks
 from shelfcast.operators.history import history_rows, with_history_features
 from shelfcast.operators.panel import to_panel, to_stored_panel
-from shelfcast.plans import ingest
+from shelfcast.plans import incremental, ingest
 from shelfcast.queries.catalog import all_queries, sql_of
 from shelfcast.settings import PAST_ONLY, STANDARD
 from shelfcast.streaming.panel import FileIngest
@@ -75,6 +75,16 @@ def test_drift_shuffles_counts_rather_than_values(shuffled):
     assert shuffled("feature_drift") < 16
 
 
+def test_refreshed_features_are_written_where_they_are_derived(shuffled):
+    assert shuffled("refresh_features") < 12
+
+
+def test_a_refresh_of_too_many_series_to_broadcast_gives_the_same_rows(spark, odd_data, monkeypatch):
+    monkeypatch.setattr(incremental, "MAX_BROADCAST_KEYS", 0)
+    query = all_queries()["refresh_features"]
+    assert_same_table(query(spark, odd_data).toArrow(), run_sql(odd_data, sql_of(query)))
+
+
 @pytest.fixture
 def small_files(configure, tmp_path):
     """A folder of 100 one-line files, which need not be spread over the cores."""
