@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators import blocks
 from shelfcast.operators.blocks import SeriesBlocks
 from shelfcast.operators.history import history_rows, with_history_features
+from shelfcast.operators.packed import packed_series, unpacked
 from shelfcast.operators.panel import to_panel, to_stored_panel
 from shelfcast.plans import incremental, ingest
 from shelfcast.queries.catalog import all_queries, sql_of
@@ -85,6 +86,16 @@ def test_a_refresh_of_too_many_series_to_broadcast_gives_the_same_rows(spark, od
     assert_same_table(query(spark, odd_data).toArrow(), run_sql(odd_data, sql_of(query)))
 
 
+def test_a_packed_series_comes_back_exactly(spark):
+    panel = panel_of(spark, {(1, 1): [0, None, 2**63 - 1, 300]}, "1969-12-30")
+    (series,) = unpacked(packed_series(SeriesBlocks.of(panel)).toArrow()).to_pylist()
+    assert (series["days"], series["sales"]) == ([-2, 0, 1], [0, 2**63 - 1, 300])
+
+
+def test_neighbours_are_searched_among_compressed_series(shuffled):
+    assert shuffled("nearest_series") < 12
+
+
 @pytest.fixture
 def small_files(configure, tmp_path):
     """A folder of 100 one-line files, which need not be spread over the cores."""
