@@ -96,6 +96,10 @@ def test_neighbours_are_searched_among_compressed_series(shuffled):
     assert shuffled("nearest_series") < 12
 
 
+def test_days_reported_once_are_not_shuffled_as_rows(shuffled):
+    assert shuffled("duplicate_keys") < 12
+
+
 @pytest.fixture
 def small_files(configure, tmp_path):
     """A folder of 100 one-line files, which need not be spread over the cores."""
