@@ -100,6 +100,10 @@ def test_days_reported_once_are_not_shuffled_as_rows(shuffled):
     assert shuffled("duplicate_keys") < 12
 
 
+def test_the_panel_file_is_ordered_series_by_series(shuffled):
+    assert shuffled("clean_panel") < 12
+
+
 @pytest.fixture
 def small_files(configure, tmp_path):
     """A folder of 100 one-line files, which need not be spread over the cores."""
