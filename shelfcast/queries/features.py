@@ -127,9 +127,9 @@ def preview_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the feature build in one saved JSON object: settings, counts, dates and ordered columns."""
-    panel, output = read_panel(spark, data_dir), work_folder(spark, "manifest")
+    panel, output = read_whole_panel(spark, data_dir), work_folder(spark, "manifest")
     vocabulary = Vocabulary.fit(panel, f"{output}/vocabulary")
-    return write_json(manifest.feature_manifest(cluster_by_series(panel), vocabulary), f"{output}/manifest")
+    return write_json(manifest.feature_manifest(panel, vocabulary), f"{output}/manifest")
 
 
 def _built(spark: SparkSession, data_dir: str, settings: FeatureSettings) -> DataFrame:
