@@ -22,12 +22,12 @@ from shelfcast.settings import STANDARD
 from shelfcast.sources.feature_tables import write_feature_table
 from shelfcast.sources.sinks import write_csv, write_parquet
 from shelfcast.sources.storage import work_folder
-from shelfcast.sources.tables import read_panel, read_table, table_path
+from shelfcast.sources.tables import read_panel, read_table, read_whole_panel, table_path
 
 
 def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the stored holdout features with the saved model ``daily_log`` and write the result as CSV."""
-    panel, output = read_panel(spark, data_dir), work_folder(spark, "scoring")
+    panel, output = read_whole_panel(spark, data_dir), work_folder(spark, "scoring")
     test = write_feature_table(holdout_features(panel, calendar_of(panel)), f"{output}/test")
     model = scoring.load_model(spark, table_path(data_dir, "model_trees"), "daily_log")
     return scoring.score_table(model, test, output)
@@ -35,7 +35,7 @@ def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def actual_vs_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set actual sales against the forecasts of ``daily_log`` for the first three holdout series."""
-    panel = read_panel(spark, data_dir)
+    panel = read_whole_panel(spark, data_dir)
     chosen = panel.join(F.broadcast(first_series(holdout_series(panel))), SERIES, "left_semi")
     scored = _saved_model(spark, data_dir, "daily_log").predict(holdout_features(chosen, calendar_of(panel)), "pred")
     return scored.select(series_id(), "date", "sales", "pred")
@@ -55,7 +55,7 @@ def per_series_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the saved log-scale and raw-scale models on the holdout and write their reports."""
-    panel = read_panel(spark, data_dir)
+    panel = read_whole_panel(spark, data_dir)
     models = [_saved_model(spark, data_dir, "daily_log"), _saved_model(spark, data_dir, "daily_raw", log_target=False)]
     test = holdout_features(panel, calendar_of(panel))
     return evaluate_on_holdout(test, models, work_folder(spark, "saved-models")).metrics

@@ -108,6 +108,10 @@ def test_a_build_that_fills_gaps_shuffles_only_blocks(shuffled):
     assert shuffled("build_features_past_only") < 12
 
 
+def test_the_standard_build_shuffles_only_blocks(shuffled):
+    assert shuffled("build_features") < 12
+
+
 @pytest.fixture
 def small_files(configure, tmp_path):
     """A folder of 100 one-line files, which need not be spread over the cores."""
