@@ -9,14 +9,14 @@ from shelfcast.operators.panel import keyed
 from shelfcast.plans.incremental import HISTORY_LOAD, PublishedForecasts, StoredFeatures, StoredPanel
 from shelfcast.settings import STANDARD
 from shelfcast.sources.storage import work_folder
-from shelfcast.sources.tables import read_panel, read_table, read_whole_panel
+from shelfcast.sources.tables import read_table, read_whole_panel
 from shelfcast.streaming.replay import waves
 
 
 def upsert_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the panel, merge the feed's new days and corrections into it, and mark what changed."""
     panel = StoredPanel(spark, work_folder(spark, "stored-panel"))
-    panel.store_history(read_panel(spark, data_dir))
+    panel.store_history(read_whole_panel(spark, data_dir))
     panel.merge(read_table(spark, data_dir, "sales_feed"))
     return keyed(panel.changes_since(HISTORY_LOAD), "status")
 
