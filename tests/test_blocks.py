@@ -116,6 +116,10 @@ def test_a_stored_panel_is_loaded_and_compared_in_blocks(shuffled):
     assert shuffled("upsert_panel") < 12
 
 
+def test_the_design_matrix_shuffles_only_blocks(shuffled):
+    assert shuffled("assemble_features") < 12
+
+
 @pytest.fixture
 def small_files(configure, tmp_path):
     """A folder of 100 one-line files, which need not be spread over the cores."""
