@@ -120,6 +120,10 @@ def test_the_design_matrix_shuffles_only_blocks(shuffled):
     assert shuffled("assemble_features") < 12
 
 
+def test_the_exported_panel_is_settled_in_blocks(shuffled):
+    assert shuffled("exploration_report") < 8
+
+
 @pytest.fixture
 def small_files(configure, tmp_path):
     """A folder of 100 one-line files, which need not be spread over the cores."""
