@@ -15,7 +15,7 @@ from shelfcast.plans.intervals import write_intervals
 from shelfcast.settings import DEEP, LIGHT
 from shelfcast.sources.sinks import write_csv
 from shelfcast.sources.storage import work_folder
-from shelfcast.sources.tables import read_panel, read_table
+from shelfcast.sources.tables import read_panel, read_table, read_whole_panel
 
 
 def backtest_folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,12 +25,12 @@ def backtest_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def naive_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the 1-, 7- and 28-day naive forecasts on the holdout: the bar that a model has to clear."""
-    return evaluation.naive_holdout(split_at_cutoff(baseline_rows(read_panel(spark, data_dir))).test)
+    return evaluation.naive_holdout(split_at_cutoff(baseline_rows(read_whole_panel(spark, data_dir))).test)
 
 
 def naive_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the 1-, 7- and 28-day naive forecasts at each quarterly cutoff."""
-    return evaluation.naive_backtest(baseline_rows(read_panel(spark, data_dir)))
+    return evaluation.naive_backtest(baseline_rows(read_whole_panel(spark, data_dir)))
 
 
 def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def series_mae_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the backtest report of the logged forecasts: model and naive errors per model and cutoff."""
-    rows = baseline_rows(read_panel(spark, data_dir))
+    rows = baseline_rows(read_whole_panel(spark, data_dir))
     report = evaluation.fold_report(read_table(spark, data_dir, "forecast_log"), rows)
     return write_csv(report.orderBy("model", "cutoff"), work_folder(spark, "fold-report"), multi_line=True)
 

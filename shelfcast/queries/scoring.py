@@ -74,7 +74,8 @@ def recursive_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mean_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the series mean and the series-weekday mean, and forecast the holdout with both."""
-    split, output = split_at_cutoff(baseline_rows(read_panel(spark, data_dir))), work_folder(spark, "mean-models")
+    output = work_folder(spark, "mean-models")
+    split = split_at_cutoff(baseline_rows(read_whole_panel(spark, data_dir)))
     MeanModel.fit(split.train, f"{output}/series_weekday").without_weekdays().save(f"{output}/series")
     models = [MeanModel.load(spark, f"{output}/{name}") for name in MeanTrainer.names]
     return score(split.test, models).select("model", series_id(), "date", "sales", "forecast")
@@ -83,7 +84,7 @@ def mean_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
 def resumable_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest the two mean models, saving each fold so that a stopped run could go on from there."""
     output = work_folder(spark, "mean-backtest")
-    rows = write_parquet(baseline_rows(read_panel(spark, data_dir)), f"{output}/rows")
+    rows = write_parquet(baseline_rows(read_whole_panel(spark, data_dir)), f"{output}/rows")
     return run_backtest(rows, MeanTrainer(), output, resume=True)
 
 

@@ -124,6 +124,10 @@ def test_the_exported_panel_is_settled_in_blocks(shuffled):
     assert shuffled("exploration_report") < 8
 
 
+def test_the_mean_models_settle_the_panel_once(shuffled):
+    assert shuffled("mean_forecaster") < 12
+
+
 @pytest.fixture
 def small_files(configure, tmp_path):
     """A folder of 100 one-line files, which need not be spread over the cores."""
