@@ -117,7 +117,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the train and test tables, and show their shapes and first five rows."""
-    panel, output = read_panel(spark, data_dir), work_folder(spark, "features")
+    panel, output = read_whole_panel(spark, data_dir), work_folder(spark, "features")
     n_indicators = Vocabulary.fit(panel, f"{output}/vocabulary").width
     width = len(manifest.KEY_COLUMNS) + len(STANDARD.feature_columns) + n_indicators
     return manifest.preview(features.store_features(panel, output), width).select(

@@ -128,6 +128,10 @@ def test_the_mean_models_settle_the_panel_once(shuffled):
     assert shuffled("mean_forecaster") < 12
 
 
+def test_previewed_features_shuffle_only_blocks(shuffled):
+    assert shuffled("preview_features") < 12
+
+
 @pytest.fixture
 def small_files(configure, tmp_path):
     """A folder of 100 one-line files, which need not be spread over the cores."""
