@@ -132,6 +132,10 @@ def test_previewed_features_shuffle_only_blocks(shuffled):
     assert shuffled("preview_features") < 12
 
 
+def test_explained_features_shuffle_only_blocks(shuffled):
+    assert shuffled("explain_forecasts") < 12
+
+
 @pytest.fixture
 def small_files(configure, tmp_path):
     """A folder of 100 one-line files, which need not be spread over the cores."""
