@@ -165,3 +165,9 @@ def test_a_stream_reads_many_small_files_in_one_task(spark, small_files, scan_ta
     job = FileIngest(spark, f"{tmp_path}/job")
     job.catch_up(small_files)
     assert (job.result().count(), scan_tasks) == (100, [1])
+
+
+def test_a_panel_is_prepared_from_many_small_files_in_one_task(spark, small_files, scan_tasks, tmp_path):
+    panel = ingest.prepare_panel(spark, small_files, f"{tmp_path}/out")
+    assert (panel.count(), scan_tasks) == (100, [1])
+    assert panel.sparkSession is spark
