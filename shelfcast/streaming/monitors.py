@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from shelfcast.functions.metrics import absolute_error
 from shelfcast.functions.series import SERIES, SERIES_DAY, is_valid_report, series_id
 from shelfcast.operators.continuity import merge_runs
-from shelfcast.operators.evaluation import current_forecasts
-from shelfcast.operators.panel import latest_reports
+from shelfcast.operators.evaluation import usable_forecasts
+from shelfcast.operators.pairing import latest_in_buckets, pairs_in_buckets
 from shelfcast.plans.incremental import HISTORY_LOAD, StoredPanel
 from shelfcast.schemas import SALES_SCHEMA
 from shelfcast.sources.upsert_table import BY_QUARTER, BY_YEAR, UpsertTable, by_series
@@ -88,7 +88,7 @@ class ErrorMonitor(StreamJob):
     """Keeps each model's error per store current while actual sales arrive and are restated.
 
     Errors are summed per model, store and day first. A batch renews the sums of the store days it touches, and
-    the small table of sums then gives the totals.
+    the small table of sums then gives the totals. Forecasts and sales cross a shuffle only as compressed blocks.
     """
 
     table_name = "daily_sales"
@@ -97,7 +97,7 @@ class ErrorMonitor(StreamJob):
         super().__init__(spark, output)
         forecasts = "model string, cutoff date, date date, store bigint, item bigint, forecast double"
         forecast_key = ["model", "cutoff", *SERIES_DAY]
-        by_day = partial(UpsertTable, spark, partitioning=BY_QUARTER)
+        by_day = partial(UpsertTable, spark, partitioning=BY_QUARTER, from_buckets=True)
         self.forecasts = by_day(f"{output}/forecasts", forecasts, forecast_key, ["forecast"])
         self.days = UpsertTable(spark, f"{output}/days", "date date", ["date"], ["date"])
         self.actuals = by_day(f"{output}/actuals", f"{SALES_SCHEMA}, row_id bigint", SERIES_DAY, ["row_id"])
@@ -108,22 +108,27 @@ class ErrorMonitor(StreamJob):
 
     def store_forecasts(self, log: DataFrame) -> None:
         """Store the current forecasts of a log, before the stream starts. Does nothing the second time."""
-        self.forecasts.upsert(current_forecasts(log), HISTORY_LOAD)
+        if self.forecasts.last_load() < HISTORY_LOAD:
+            usable = usable_forecasts(log).select(*self.forecasts.keys, "forecast", "forecast_id")
+            with latest_in_buckets(usable, "forecast_id", ["model", "cutoff"]) as current:
+                self.forecasts.upsert(current, HISTORY_LOAD)
         self.days.upsert(self.forecasts.read().select("date").distinct(), HISTORY_LOAD)
 
     def process(self, batch: DataFrame, load: int) -> None:
         """Store the sales of forecast days, then renew the sums and totals that they affect."""
         forecast_days = F.broadcast(self.days.read())
-        self.actuals.upsert(latest_reports(batch.join(forecast_days, "date", "left_semi"), "row_id"), load)
+        reports = batch.filter(is_valid_report()).join(forecast_days, "date", "left_semi")
+        with latest_in_buckets(reports.select(*SERIES_DAY, "sales", "row_id"), "row_id") as latest:
+            self.actuals.upsert(latest, load)
         touched = self.actuals.written_since(load - 1).select(*STORE_DAY)
-        pairs = self.forecasts.read(only=touched).join(self.actuals.read(only=touched), SERIES_DAY)
-        sums = pairs.groupBy("model", *STORE_DAY).agg(
-            F.count("*").alias("n_pairs"),
-            F.sum(absolute_error()).alias("absolute"),
-            F.sum(F.pow(absolute_error(), 2)).alias("squared"),
-            F.lit(load).alias("load"),
-        )
-        self.sums.upsert(sums, load)
+        with pairs_in_buckets(self.forecasts.read(only=touched), self.actuals.read_versions(touched)) as pairs:
+            sums = pairs.groupBy("model", *STORE_DAY).agg(
+                F.count("*").alias("n_pairs"),
+                F.sum(absolute_error()).alias("absolute"),
+                F.sum(F.pow(absolute_error(), 2)).alias("squared"),
+                F.lit(load).alias("load"),
+            )
+            self.sums.upsert(sums, load)
         errors = self.sums.read_touched(["store"], load).groupBy("model", "store")
         totals = errors.agg(
             F.sum("n_pairs").alias("n_pairs"),
